@@ -44,19 +44,18 @@ def typed_order(value: Column) -> Column:
     return F.from_json(_json_text(value), ORDER_SCHEMA, _JSON_OPTIONS)
 
 
+def order_field(typed: Column, value: Column, name: str) -> Column:
+    """One decoded field from a typed struct column and the raw value it came from."""
+    field = typed[name]
+    if name in STRING_FIELDS:
+        looks_structured = field.startswith("{") | field.startswith("[") | field.isin("true", "false")
+        field = F.when(looks_structured, _string_field_exact(_json_text(value), name)).otherwise(field)
+    return field.alias(name)
+
+
 def order_fields(typed: Column, value: Column) -> list[Column]:
     """The 16 decoded fields from a typed struct column and the raw value it came from."""
-    text = _json_text(value)
-    fields = []
-    for name in ORDER_COLUMNS:
-        field = typed[name]
-        if name in STRING_FIELDS:
-            looks_structured = (
-                field.startswith("{") | field.startswith("[") | field.isin("true", "false")
-            )
-            field = F.when(looks_structured, _string_field_exact(text, name)).otherwise(field)
-        fields.append(field.alias(name))
-    return fields
+    return [order_field(typed, value, name) for name in ORDER_COLUMNS]
 
 
 def decode_order(value: Column) -> Column:

@@ -1,0 +1,20 @@
+"""Joins against dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension side (rows) that is shipped to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast when its row count is within ``max_rows``.
+
+    The count runs on the already projected dimension side. Above the bound
+    the side is returned unchanged and Spark plans a shuffle join, where
+    adaptive execution can still split a skewed key.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim

@@ -41,13 +41,19 @@ def _duckdb_field(name: str) -> str:
             f"THEN TRY_CAST(json_extract(obj, '$.{name}') AS INTEGER) END AS {name}")
 
 
-# DuckDB: the bronze rows of order_messages, keeping topic and partition in front.
+# DuckDB: each message with its JSON object (NULL when the value is not an object).
+MESSAGE_OBJECTS_SQL = (
+    "SELECT topic, \"partition\", \"offset\", timezone('UTC', \"timestamp\") AS kafka_timestamp, value, "
+    "CASE WHEN json_valid(decode(value)) THEN CASE WHEN json_type(decode(value)) = 'OBJECT' "
+    "THEN decode(value) END END AS obj FROM order_messages"
+)
+
+# DuckDB: the bronze rows of order_messages, with topic and partition in front
+# and the raw value and its object behind.
 BRONZE_SQL = (
     "SELECT topic, \"partition\", \"offset\", kafka_timestamp, "
     + ", ".join(_duckdb_field(n) for n in ORDER_COLUMNS)
-    + " FROM (SELECT topic, \"partition\", \"offset\", timezone('UTC', \"timestamp\") AS kafka_timestamp, "
-    "CASE WHEN json_valid(decode(value)) THEN CASE WHEN json_type(decode(value)) = 'OBJECT' "
-    "THEN decode(value) END END AS obj FROM order_messages)"
+    + f", value, obj FROM ({MESSAGE_OBJECTS_SQL})"
 )
 
 _ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
