@@ -46,3 +46,16 @@ SILVER_COLUMNS: tuple[str, ...] = (*ORDER_COLUMNS, "kafka_timestamp", "ingested_
 # Status and payment domains the producer promises.
 ORDER_STATUSES: tuple[str, ...] = ("PLACED", "CONFIRMED", "CANCELLED")
 PAYMENT_METHODS: tuple[str, ...] = ("UPI", "Cash", "Credit Card", "Debit Card")
+
+BRONZE_SCHEMA = T.StructType(
+    [T.StructField("offset", T.LongType(), True), T.StructField("kafka_timestamp", T.TimestampType(), True)]
+    + list(ORDER_SCHEMA.fields)
+    + [T.StructField("ingested_at", T.TimestampType(), True)]
+)
+
+SILVER_SCHEMA = T.StructType(
+    [f if f.name != "event_timestamp" else T.StructField("event_timestamp", T.TimestampType(), True)
+     for f in ORDER_SCHEMA.fields]
+    + [T.StructField("kafka_timestamp", T.TimestampType(), True),
+       T.StructField("ingested_at", T.TimestampType(), True)]
+)
