@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.operators.forecast import forecast_next_day
 from orderflow.operators.sales import sales_by_category, sales_by_payment, sales_by_store, stack_gold
 from orderflow.plans.layers import SILVER_SQL, silver
 
@@ -52,3 +53,8 @@ GOLD_STACKED_SQL = (
     "SELECT 'payment_method', event_hour, payment_method, total_revenue, total_orders, "
     f"CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT) FROM ({GOLD_PAYMENT_METHOD_SUMMARY_SQL})"
 )
+
+
+def forecast_store_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day hourly revenue per store: the same hour's mean over the last seven days of gold history."""
+    return forecast_next_day(gold_sales_by_store(spark, data_dir))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.merge import merge_messages
+from orderflow.plans.layers import BRONZE_SQL
 from orderflow.sources.messages import Transport
 from orderflow.sources.tables import read_messages
-from orderflow.streaming import medallion
+from orderflow.streaming import medallion, windowed
 from orderflow.streaming.workspace import Layout, new_run_root
 
 TOPIC = "order-events"
@@ -66,3 +67,37 @@ def bronze_merge_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "offset", "kafka_timestamp", "order_id", "customer_id", "store_id",
         "product_id", "quantity", "total_amount", "order_status", "event_timestamp",
     )
+
+
+def gold_changes_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh with change capture; return every gold key each micro-batch touched, old and new values."""
+    layout = Layout(new_run_root(spark, "changes"), "dev")
+    medallion.refresh(spark, topic_folder(data_dir), layout, changes=True)
+    parts = []
+    for name, (dim, full) in medallion.GOLD.items():
+        ch = medallion.read_changes(spark, layout, name)
+        parts.append(ch.select(
+            "batch_id", F.lit(name).alias("table"), "event_hour", F.col(dim).alias("dimension_value"), "change",
+            "old_total_revenue", "new_total_revenue", "old_total_orders", "new_total_orders",
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stream_windowed_sales_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic to silver, then into hourly store sales that close under a 2-hour watermark."""
+    layout = Layout(new_run_root(spark, "windowed"), "dev")
+    medallion.ensure_tables(spark, layout)
+    medallion.run_bronze(spark, topic_folder(data_dir), layout)
+    medallion.run_silver(spark, layout)
+    windowed.run_closed_sales(spark, layout)
+    return spark.read.parquet(layout.table(windowed.TABLE))
+
+
+# DuckDB: one bronze row per topic position.
+BRONZE_MERGE_BY_OFFSET_SQL = (
+    "SELECT DISTINCT topic, \"partition\", \"offset\", kafka_timestamp, order_id, customer_id, store_id, "
+    f"product_id, quantity, total_amount, order_status, event_timestamp FROM ({BRONZE_SQL})"
+)

@@ -128,12 +128,14 @@ def run_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SI
 
 
 def run_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: int | None = None,
-             state_partitions: int | None = None) -> StreamingQuery:
+             state_partitions: int | None = None, changes: bool = False) -> StreamingQuery:
     """Update the gold table's versions from new silver rows.
 
     ``state_partitions`` sets the number of state-store partitions of a new
     checkpoint (later runs keep the number the checkpoint recorded); gold
     has few keys per hour, so it needs far fewer than a raw-data shuffle.
+    With ``changes``, each micro-batch also appends its change rows (old
+    and new values of every key it touched) to ``<name>_changes``.
     """
     dim, full = GOLD[name]
     reader = spark.readStream.schema(SILVER_SCHEMA)
@@ -143,7 +145,11 @@ def run_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: in
                          full_measures() if full else revenue_measures())
     path = layout.table(name)
 
+    keys = ["event_hour", dim]
+
     def append_version(batch: DataFrame, batch_id: int) -> None:
+        if changes:
+            write_changes(spark, batch, path, keys, batch_id, layout.table(f"{name}_changes"))
         versioned.write_version(batch, path, batch_id)
 
     writer = (sales.writeStream.outputMode("update").foreachBatch(append_version)
@@ -162,7 +168,7 @@ def run_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: in
 
 def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
             max_per_trigger: int | None = None, ingested_at: dt.datetime | None = None,
-            state_partitions: int | None = None) -> RefreshReport:
+            state_partitions: int | None = None, changes: bool = False) -> RefreshReport:
     """Carry new messages through bronze, silver and gold, in that order; resume from the checkpoints.
 
     Rule pass and fail counts of every silver micro-batch are returned and
@@ -183,11 +189,42 @@ def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tu
         spark.createDataFrame(report.rule_counts, "batch_id long, rule string, action string, passed long, failed long") \
             .write.mode("append").parquet(layout.table("silver_rule_metrics"))
     for name in GOLD:
-        q = run_gold(spark, layout, name, max_per_trigger, state_partitions)
+        q = run_gold(spark, layout, name, max_per_trigger, state_partitions, changes)
         report.batches[name] = len(q.recentProgress)
     return report
 
 
+def write_changes(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], batch_id: int,
+                  target: str) -> None:
+    """Append the change rows of one micro-batch: key, old and new values, insert or update.
+
+    Old values come from versions before this batch only, so a replayed
+    batch yields the same rows again (identical duplicates, which
+    ``read_changes`` removes).
+    """
+    values = [c for c in batch.columns if c not in keys]
+    before = versioned.resolve(versioned.read_versions(spark, path).where(F.col(versioned.VERSION) < batch_id), keys)
+    old = before.select(*[F.col(k).alias(f"old_{k}") for k in keys], *[F.col(v).alias(f"old_{v}") for v in values])
+    cond = None
+    for k in keys:
+        c = batch[k].eqNullSafe(old[f"old_{k}"])
+        cond = c if cond is None else cond & c
+    joined = batch.join(old, cond, "left")
+    found = F.lit(False)
+    for v in values:
+        found = found | F.col(f"old_{v}").isNotNull()
+    change = F.when(found, F.lit("update")).otherwise(F.lit("insert"))
+    rows = joined.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), *keys, change.alias("change"),
+        *[F.col(f"old_{v}") for v in values], *[F.col(v).alias(f"new_{v}") for v in values],
+    )
+    rows.write.mode("append").parquet(target)
+
+
+def read_changes(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    return spark.read.parquet(layout.table(f"{name}_changes")).distinct()
+
+
 def read_gold(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     """The current rows of one gold table."""
     return versioned.read_current(spark, layout.table(name), ["event_hour", GOLD[name][0]])
