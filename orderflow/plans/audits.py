@@ -16,7 +16,7 @@ from orderflow.operators.sales import gold_tables
 from orderflow.operators.silver import standardise, to_silver, with_status
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, STANDARDISED_SQL, bronze, silver
 from orderflow.schemas import ORDER_COLUMNS, ORDER_STATUSES, PAYMENT_METHODS
-from orderflow.sources.tables import read_messages, read_table
+from orderflow.sources.tables import read_messages_spread, read_table
 
 _VALID_STATUSES = "('PLACED', 'CONFIRMED', 'CANCELLED')"
 
@@ -53,7 +53,7 @@ DROPPED_ROWS_QUARANTINE_SQL = (
 
 def poison_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose decoded product_id is NULL: they would make the silver update fail."""
-    m = read_messages(spark, data_dir)
+    m = read_messages_spread(spark, data_dir)
     b = to_bronze(m.select("topic", "partition", "offset", "timestamp", "value", F.col("value").alias("raw")),
                   keep=("topic", "partition", "raw"))
     poison = b.where(F.col("product_id").isNull())
@@ -73,7 +73,7 @@ POISON_MESSAGE_REPORT_SQL = (
 
 def field_type_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order field: messages carrying the key with a non-null value, those decoded to NULL, and misses."""
-    m = read_messages(spark, data_dir)
+    m = read_messages_spread(spark, data_dir)
     text = F.col("value").cast("string")
     variant_schema = T.StructType([T.StructField(n, T.VariantType(), True) for n in ORDER_COLUMNS])
     rows = m.select(

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.silver import to_silver
 from orderflow.schemas import DOUBLE_FIELDS, ORDER_COLUMNS, STRING_FIELDS
-from orderflow.sources.tables import read_messages
+from orderflow.sources.tables import read_messages_spread
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_bronze(read_messages(spark, data_dir))
+    return to_bronze(read_messages_spread(spark, data_dir))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ from orderflow.operators.silver import with_status
 from orderflow.plans.layers import SILVER_SQL, silver
 from orderflow.sources.tables import read_table
 
-_EVENT = F.col("event_timestamp")
+def _event() -> F.Column:
+    return F.col("event_timestamp")
+
 _CONFIRMED = f"(SELECT * FROM ({SILVER_SQL}) WHERE order_status = 'CONFIRMED')"
 
 
@@ -68,9 +70,9 @@ STORE_REVENUE_RANK_BY_DAY_SQL = (
 def top_products_by_units_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the most confirmed units on each UTC day."""
     rows = with_status(silver(spark, data_dir)).where(
-        _EVENT.isNotNull() & F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+        _event().isNotNull() & F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
     )
-    units = rows.groupBy(utc_day(_EVENT).alias("event_day"), "product_id").agg(
+    units = rows.groupBy(utc_day(_event()).alias("event_day"), "product_id").agg(
         F.sum("quantity").alias("units"), F.count("order_id").alias("orders")
     )
     w = Window.partitionBy("event_day").orderBy(F.col("units").desc(), F.col("product_id").asc())
@@ -91,7 +93,7 @@ def sales_by_city_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly confirmed revenue, orders and active stores per region and city."""
     stores = bounded_broadcast(read_table(spark, data_dir, "store_directory").select("store_id", "city", "region"))
     rows = with_status(silver(spark, data_dir)).join(stores, "store_id", "inner")
-    return rows.groupBy(utc_hour(_EVENT).alias("event_hour"), "region", "city").agg(
+    return rows.groupBy(utc_hour(_event()).alias("event_hour"), "region", "city").agg(
         F.sum("total_amount").alias("total_revenue"),
         F.count("order_id").alias("total_orders"),
         F.count_distinct("store_id").alias("stores"),
@@ -109,7 +111,7 @@ SALES_BY_CITY_HOUR_SQL = (
 def payment_mix_by_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's share of a store's confirmed revenue per UTC day."""
     rows = with_status(silver(spark, data_dir)).where(F.col("total_amount").isNotNull())
-    mix = rows.groupBy(utc_day(_EVENT).alias("event_day"), "store_id", "payment_method").agg(
+    mix = rows.groupBy(utc_day(_event()).alias("event_day"), "store_id", "payment_method").agg(
         F.sum("total_amount").alias("revenue")
     )
     store_day = Window.partitionBy("event_day", "store_id")
@@ -134,7 +136,7 @@ def discount_impact_by_category_day(spark: SparkSession, data_dir: str) -> DataF
         F.col("unit_price").isNotNull() & F.col("quantity").isNotNull() & F.col("discount").isNotNull()
     )
     gross_row = F.col("unit_price") * F.col("quantity")
-    out = rows.groupBy(utc_day(_EVENT).alias("event_day"), "category").agg(
+    out = rows.groupBy(utc_day(_event()).alias("event_day"), "category").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(gross_row).alias("gross"),
         F.sum(gross_row * F.col("discount")).alias("discount_given"),
@@ -161,8 +163,8 @@ def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("total_amount").alias("total_spend"),
         F.count_distinct("store_id").alias("stores"),
-        F.min(_EVENT).alias("first_order"),
-        F.max(_EVENT).alias("last_order"),
+        F.min(_event()).alias("first_order"),
+        F.max(_event()).alias("last_order"),
     )
 
 
@@ -176,7 +178,7 @@ CUSTOMER_SPEND_SUMMARY_SQL = (
 def status_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placed, confirmed and cancelled silver orders per event hour and store."""
     status = F.col("order_status")
-    out = silver(spark, data_dir).groupBy(utc_hour(_EVENT).alias("event_hour"), "store_id").agg(
+    out = silver(spark, data_dir).groupBy(utc_hour(_event()).alias("event_hour"), "store_id").agg(
         F.count_if(status == "PLACED").alias("placed"),
         F.count_if(status == "CONFIRMED").alias("confirmed"),
         F.count_if(status == "CANCELLED").alias("cancelled"),
@@ -199,7 +201,7 @@ STATUS_MIX_BY_HOUR_SQL = (
 def distinct_customers_by_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct customers with confirmed orders per store and UTC day."""
     rows = with_status(silver(spark, data_dir))
-    return rows.groupBy(utc_day(_EVENT).alias("event_day"), "store_id").agg(
+    return rows.groupBy(utc_day(_event()).alias("event_day"), "store_id").agg(
         F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("rows")
     )
 
@@ -218,7 +220,7 @@ def approx_distinct_customers_by_store_hour(spark: SparkSession, data_dir: str)
     which is a hard upper bound.
     """
     rows = with_status(silver(spark, data_dir))
-    out = rows.groupBy(utc_hour(_EVENT).alias("event_hour"), "store_id").agg(
+    out = rows.groupBy(utc_hour(_event()).alias("event_hour"), "store_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("customer_id", 0.01).alias("estimate"),
         F.count("customer_id").alias("with_customer"),
@@ -230,7 +232,7 @@ def approx_distinct_customers_by_store_hour(spark: SparkSession, data_dir: str)
 def order_value_quantiles_by_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of confirmed order value per store and UTC day."""
     rows = with_status(silver(spark, data_dir)).where(F.col("total_amount").isNotNull())
-    out = rows.groupBy(utc_day(_EVENT).alias("event_day"), "store_id").agg(
+    out = rows.groupBy(utc_day(_event()).alias("event_day"), "store_id").agg(
         F.count(F.lit(1)).alias("values"),
         F.min("total_amount").alias("min_value"),
         F.percentile_approx("total_amount", [0.25, 0.5, 0.75, 0.9], 10000).alias("q"),
@@ -247,8 +249,8 @@ def _lag_micros() -> F.Column:
 
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of delivery lag (seconds) per store and day."""
-    rows = silver(spark, data_dir).where(_EVENT.isNotNull()).withColumn("lag_seconds", _lag_micros() / 1e6)
-    out = rows.groupBy(utc_day(_EVENT).alias("event_day"), "store_id").agg(
+    rows = silver(spark, data_dir).where(_event().isNotNull()).withColumn("lag_seconds", _lag_micros() / 1e6)
+    out = rows.groupBy(utc_day(_event()).alias("event_day"), "store_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("lag_seconds", [0.5, 0.95, 0.99], 10000).alias("p"),
     )
@@ -259,8 +261,8 @@ def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event hour: orders that reached the broker over an hour late, or ahead of their event time."""
     lag = _lag_micros()
-    rows = silver(spark, data_dir).where(_EVENT.isNotNull()).withColumn("lag", lag)
-    out = rows.groupBy(utc_hour(_EVENT).alias("event_hour")).agg(
+    rows = silver(spark, data_dir).where(_event().isNotNull()).withColumn("lag", lag)
+    out = rows.groupBy(utc_hour(_event()).alias("event_hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("lag") > 3_600_000_000).alias("late_rows"),
         F.count_if(F.col("lag") < 0).alias("ahead_rows"),
@@ -304,7 +306,7 @@ def rule_failures_by_store_hour(spark: SparkSession, data_dir: str) -> DataFrame
     warn = {r.name: r for r in SILVER_RULES if r.action == "warn"}
     names = {"valid_order_id": "order_id_failures", "valid_customer_id": "customer_id_failures",
              "valid_total_amount": "total_amount_failures", "valid_quantity": "quantity_failures"}
-    return silver(spark, data_dir).groupBy(utc_hour(_EVENT).alias("event_hour"), "store_id").agg(
+    return silver(spark, data_dir).groupBy(utc_hour(_event()).alias("event_hour"), "store_id").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(~warn[rule].holds()).alias(col) for rule, col in names.items()],
     )

@@ -19,3 +19,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order topic's delivered messages (``topic, partition, offset, timestamp, ..., value``)."""
     return read_table(spark, data_dir, "order_messages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A small topic dump is often one Parquet row group, which Spark reads as a
+    single task; JSON decoding is the costly step, so spreading it pays for
+    the extra exchange. Large inputs already have many splits and are left
+    as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_messages_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_messages``, spread over the cores for decoding."""
+    return spread(read_messages(spark, data_dir))
