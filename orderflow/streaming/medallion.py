@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.bronze import to_bronze
@@ -94,8 +95,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _run(query: StreamingQuery) -> StreamingQuery:
-    query.awaitTermination()
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
+    """Wait for an available-now query; a failed batch surfaces as RuntimeError."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as exc:
+        raise RuntimeError(f"stream {query.name} failed: {exc}") from exc
     if query.exception() is not None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
     return query
@@ -104,7 +109,7 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 def run_bronze(spark: SparkSession, transport: Transport, layout: Layout,
                max_per_trigger: int | None = None, ingested_at: dt.datetime | None = None) -> StreamingQuery:
     bronze = to_bronze(read_message_stream(spark, transport, max_per_trigger), ingested_at)
-    return _run(
+    return run_to_end(
         bronze.writeStream.format("parquet")
         .option("path", layout.table("bronze_orders"))
         .option("checkpointLocation", layout.checkpoint("bronze_orders"))
@@ -119,7 +124,7 @@ def run_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SI
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     standard = standardise(reader.parquet(layout.table("bronze_orders")))
     checked = enforce(standard.observe(RULE_METRICS, *rule_metrics(rules)), rules)
-    return _run(
+    return run_to_end(
         checked.writeStream.format("parquet")
         .option("path", layout.table("silver_orders"))
         .option("checkpointLocation", layout.checkpoint("silver_orders"))
@@ -156,14 +161,14 @@ def run_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: in
               .option("checkpointLocation", layout.checkpoint(name))
               .queryName(f"{layout.env}_{name}").trigger(availableNow=True))
     if state_partitions is None:
-        return _run(writer.start())
+        return run_to_end(writer.start())
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         query = writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    return _run(query)
+    return run_to_end(query)
 
 
 def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators.sales import full_measures
 from orderflow.operators.silver import with_status
 from orderflow.schemas import SILVER_SCHEMA
+from orderflow.streaming.medallion import run_to_end
 from orderflow.streaming.workspace import Layout
 
 TABLE = "gold_sales_by_store_closed"
@@ -40,7 +41,4 @@ def run_closed_sales(spark: SparkSession, layout: Layout, delay: str = "2 hours"
     query = (sales.writeStream.outputMode("append").format("parquet")
              .option("path", layout.table(TABLE)).option("checkpointLocation", layout.checkpoint(TABLE))
              .queryName(f"{layout.env}_{TABLE}").trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
-    return query
+    return run_to_end(query)
