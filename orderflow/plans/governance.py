@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.masks import mask_email, mask_phone
 from orderflow.operators.joins import bounded_broadcast
-from orderflow.operators.policies import is_admin_column, mask_contacts
+from orderflow.operators.policies import admin_logins, for_each_admin, is_admin_column, mask_contacts
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, bronze, silver
 from orderflow.schemas import SILVER_COLUMNS
 from orderflow.sources.tables import read_table
 
-# Largest number of admin logins expanded per silver row.
-ADMIN_LIMIT = 10_000
-
-
 def _principals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "principals").select("user_name", is_admin_column(F.col("groups")).alias("is_admin"))
 
@@ -49,13 +45,10 @@ def governed_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
     managed = s.join(readers, s.store_id == readers.user_name, "inner")
     managed = mask_contacts(managed, True).select("user_name", *SILVER_COLUMNS)
 
-    admins = [r.user_name for r in principals.where("is_admin").select("user_name").limit(ADMIN_LIMIT + 1).collect()]
-    if len(admins) > ADMIN_LIMIT:
-        raise ValueError(f"more than {ADMIN_LIMIT} admin logins")
+    admins = admin_logins(read_table(spark, data_dir, "principals"))
     if not admins:
         return managed
-    admin_rows = s.select(F.explode(F.array(*[F.lit(a) for a in sorted(admins)])).alias("user_name"), *SILVER_COLUMNS)
-    return managed.unionByName(admin_rows)
+    return managed.unionByName(for_each_admin(s.select(*SILVER_COLUMNS), admins))
 
 
 _ADMIN = "coalesce(list_contains(p.groups, 'admins'), false)"
@@ -74,20 +67,18 @@ GOVERNED_ORDERS_VIEW_SQL = (
 def principal_visible_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per principal: admin flag, masking, and how many silver rows and stores the row filter lets through."""
     per_store = silver(spark, data_dir).groupBy("store_id").agg(F.count(F.lit(1)).alias("rows"))
-    totals = per_store.agg(
-        F.sum("rows").alias("all_rows"), F.count("store_id").alias("all_stores")
-    ).withColumn("one", F.lit(1))
-    principals = _principals(spark, data_dir).withColumn("one", F.lit(1))
+    # One aggregated row: what an admin sees.
+    totals = per_store.agg(F.sum("rows").alias("all_rows"), F.count("store_id").alias("all_stores")).first()
+    principals = _principals(spark, data_dir)
     own = principals.join(bounded_broadcast(per_store), principals.user_name == per_store.store_id, "left")
-    # ``totals`` is a single aggregated row.
-    joined = own.join(F.broadcast(totals), "one", "inner")
-    visible_rows = F.when(F.col("is_admin"), F.col("all_rows")).otherwise(F.coalesce(F.col("rows"), F.lit(0)))
-    visible_stores = F.when(F.col("is_admin"), F.col("all_stores")).otherwise(
-        F.when(F.col("rows") > 0, F.lit(1)).otherwise(F.lit(0)))
-    return joined.select(
+    own_rows = F.coalesce(F.col("rows"), F.lit(0))
+    visible_rows = F.when(F.col("is_admin"), F.lit(totals.all_rows or 0)).otherwise(own_rows)
+    visible_stores = F.when(F.col("is_admin"), F.lit(totals.all_stores or 0)).otherwise(
+        F.when(own_rows > 0, F.lit(1)).otherwise(F.lit(0)))
+    return own.select(
         "user_name", "is_admin", (~F.col("is_admin")).alias("masked"),
-        F.coalesce(visible_rows, F.lit(0)).cast("bigint").alias("visible_rows"),
-        F.coalesce(visible_stores, F.lit(0)).cast("bigint").alias("visible_stores"),
+        visible_rows.cast("bigint").alias("visible_rows"),
+        visible_stores.cast("bigint").alias("visible_stores"),
     )
 
 
