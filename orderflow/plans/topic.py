@@ -115,8 +115,11 @@ def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.inline(F.array(F.struct(typed_order(F.col("value")).alias("typed"), F.col("value")))),
     )
     order_id = order_field(F.col("typed"), F.col("value"), "order_id")
+    # Copies at a position are identical, so grouping by position, order id and
+    # fingerprint yields one row per position with every key hash-aggregatable.
     per_pos = decoded.select(*POSITION, "timestamp", "fp1", "fp2", order_id).where(
-        F.col("order_id").isNotNull()).dropDuplicates(list(POSITION))
+        F.col("order_id").isNotNull()).groupBy(*POSITION, "order_id", "fp1", "fp2").agg(
+        F.min("timestamp").alias("timestamp"))
     out = per_pos.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("positions"),
         F.count_distinct("fp1", "fp2").alias("distinct_payloads"),
