@@ -13,7 +13,7 @@ from orderflow.operators.bronze import to_bronze
 from orderflow.operators.joins import bounded_broadcast
 from orderflow.operators.quality import SILVER_RULES, keep_condition, quality_report, replace_action
 from orderflow.operators.sales import gold_tables
-from orderflow.operators.silver import standardise, to_silver, with_status
+from orderflow.operators.silver import quarantined, standardise, to_silver, with_status
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, STANDARDISED_SQL, bronze, silver
 from orderflow.schemas import ORDER_COLUMNS, ORDER_STATUSES, PAYMENT_METHODS
 from orderflow.sources.tables import read_messages_spread, read_table
@@ -35,13 +35,7 @@ QUALITY_RULE_REPORT_SQL = " UNION ALL ".join(
 
 def dropped_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows the order-status rule removes from silver, with the status that caused it."""
-    b = bronze(spark, data_dir)
-    upper_status = F.upper("order_status")
-    status_ok = F.coalesce(upper_status.isin(*ORDER_STATUSES), F.lit(False))
-    return b.where(~status_ok).select(
-        "offset", "kafka_timestamp", "order_id", "store_id", "product_id",
-        F.col("order_status").alias("raw_status"), upper_status.alias("upper_status"), "event_timestamp",
-    )
+    return quarantined(bronze(spark, data_dir))
 
 
 DROPPED_ROWS_QUARANTINE_SQL = (

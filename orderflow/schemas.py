@@ -59,3 +59,14 @@ SILVER_SCHEMA = T.StructType(
     + [T.StructField("kafka_timestamp", T.TimestampType(), True),
        T.StructField("ingested_at", T.TimestampType(), True)]
 )
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("offset", T.LongType(), True),
+    T.StructField("kafka_timestamp", T.TimestampType(), True),
+    T.StructField("order_id", T.StringType(), True),
+    T.StructField("store_id", T.StringType(), True),
+    T.StructField("product_id", T.StringType(), True),
+    T.StructField("raw_status", T.StringType(), True),
+    T.StructField("upper_status", T.StringType(), True),
+    T.StructField("event_timestamp", T.StringType(), True),
+])

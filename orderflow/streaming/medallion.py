@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.quality import SILVER_RULES, Rule, enforce, report_from_metrics, rule_metrics
 from orderflow.operators.sales import hourly_sales, full_measures, revenue_measures, stack_gold
-from orderflow.operators.silver import standardise, to_silver
-from orderflow.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from orderflow.operators.silver import quarantined, standardise, to_silver
+from orderflow.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from orderflow.sources.messages import Transport, read_message_batch, read_message_stream
 from orderflow.streaming import versioned
 from orderflow.streaming.workspace import Layout
@@ -36,6 +36,7 @@ TABLES = {
     "gold_sales_by_store": ("Hourly confirmed sales per store", "gold"),
     "gold_sales_by_category": ("Hourly confirmed sales per product category", "gold"),
     "gold_payment_method_summary": ("Hourly confirmed revenue and orders per payment method", "gold"),
+    "dropped_orders": ("Bronze rows the order-status rule kept out of silver", "silver"),
 }
 
 # Gold table -> (dimension column, full measures?).
@@ -64,13 +65,15 @@ def _gold_schema(name: str):
 def ensure_tables(spark: SparkSession, layout: Layout) -> None:
     """Create the environment's schema, its tables (with comment and quality property) and gold views."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.schema}")
-    for name, schema in (("bronze_orders", BRONZE_SCHEMA), ("silver_orders", SILVER_SCHEMA)):
+    for name, schema in (("bronze_orders", BRONZE_SCHEMA), ("silver_orders", SILVER_SCHEMA),
+                         ("dropped_orders", QUARANTINE_SCHEMA)):
         comment, quality = TABLES[name]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {layout.qualified(name)} ({cols}) USING parquet "
             f"LOCATION '{layout.table(name)}' COMMENT '{comment}' TBLPROPERTIES ('quality' = '{quality}')"
         )
+        spark.sql(f"ALTER TABLE {layout.qualified(name)} SET LOCATION '{layout.table(name)}'")
     for name in GOLD:
         path = layout.table(name)
         if not _exists(spark, path):
@@ -132,6 +135,21 @@ def run_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SI
     )
 
 
+def run_quarantine(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
+                   max_per_trigger: int | None = None) -> StreamingQuery:
+    """Stream the bronze rows a drop rule removes into the ``dropped_orders`` table."""
+    reader = spark.readStream.schema(BRONZE_SCHEMA)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    rows = quarantined(reader.parquet(layout.table("bronze_orders")), rules)
+    return run_to_end(
+        rows.writeStream.format("parquet")
+        .option("path", layout.table("dropped_orders"))
+        .option("checkpointLocation", layout.checkpoint("dropped_orders"))
+        .queryName(f"{layout.env}_dropped_orders").trigger(availableNow=True).start()
+    )
+
+
 def run_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: int | None = None,
              state_partitions: int | None = None, changes: bool = False) -> StreamingQuery:
     """Update the gold table's versions from new silver rows.
@@ -193,6 +211,8 @@ def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tu
     if report.rule_counts:
         spark.createDataFrame(report.rule_counts, "batch_id long, rule string, action string, passed long, failed long") \
             .write.mode("append").parquet(layout.table("silver_rule_metrics"))
+    q = run_quarantine(spark, layout, rules, max_per_trigger)
+    report.batches["dropped_orders"] = len(q.recentProgress)
     for name in GOLD:
         q = run_gold(spark, layout, name, max_per_trigger, state_partitions, changes)
         report.batches[name] = len(q.recentProgress)
@@ -263,5 +283,33 @@ def backfill(spark: SparkSession, transport: Transport, layout: Layout,
     return version
 
 
+def reprocess_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...]) -> tuple[Layout, RefreshReport]:
+    """Rebuild silver from every bronze row under new rules, with gold rebuilt from fresh checkpoints.
+
+    Typical use is turning ``valid_product_id`` from fail into drop to get
+    past a poison message. The rebuild goes to the next generation of the
+    environment, then the catalog names are pointed at it and the generation
+    is published; the old generation's files are left in place. Returns the
+    new layout (use it for later refreshes) and the rule counts.
+    """
+    new = layout.next_generation()
+    report = RefreshReport()
+    q = run_silver(spark, new, rules)
+    for progress in q.recentProgress:
+        metrics = progress.observedMetrics.get(RULE_METRICS)
+        if metrics is not None and progress.numInputRows > 0:
+            for rule, action, passed, failed in report_from_metrics(metrics.asDict(), rules):
+                report.rule_counts.append((progress.batchId, rule, action, passed, failed))
+    run_quarantine(spark, new, rules)
+    for name in GOLD:
+        path = new.table(name)
+        if not _exists(spark, path):
+            versioned.create(spark, path, spark.createDataFrame([], _gold_schema(name)).schema)
+        run_gold(spark, new, name)
+    ensure_tables(spark, new)
+    spark.createDataFrame([(new.generation,)], "generation int").write.mode("append").json(new.generations)
+    return new, report
+
+
 def compact_gold(spark: SparkSession, layout: Layout, name: str) -> int:
     return versioned.compact(spark, layout.table(name), ["event_hour", GOLD[name][0]])

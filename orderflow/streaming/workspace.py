@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 ENVIRONMENTS = ("dev", "prod")
+# Tables every generation of an environment shares.
+SHARED = ("bronze_orders",)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,6 +40,7 @@ class Layout:
 
     root: str
     env: str = "dev"
+    generation: int = 0
 
     def __post_init__(self) -> None:
         if self.env not in ENVIRONMENTS:
@@ -47,11 +50,36 @@ class Layout:
     def schema(self) -> str:
         return f"{self.env}_retail"
 
+    def _base(self, name: str) -> str:
+        if name in SHARED or self.generation == 0:
+            return os.path.join(self.root, self.env)
+        return os.path.join(self.root, self.env, f"generation={self.generation}")
+
     def table(self, name: str) -> str:
-        return os.path.join(self.root, self.env, "tables", name)
+        return os.path.join(self._base(name), "tables", name)
 
     def checkpoint(self, name: str) -> str:
-        return os.path.join(self.root, self.env, "checkpoints", name)
+        return os.path.join(self._base(name), "checkpoints", name)
+
+    def next_generation(self) -> "Layout":
+        """The same environment with fresh silver and downstream tables and checkpoints; bronze is shared."""
+        return Layout(self.root, self.env, self.generation + 1)
+
+    @property
+    def generations(self) -> str:
+        return os.path.join(self.root, self.env, "_generations")
 
     def qualified(self, name: str) -> str:
         return f"{self.schema}.{name}"
+
+
+def current_layout(spark: SparkSession, root: str, env: str = "dev") -> Layout:
+    """The environment's layout at its latest published generation."""
+    layout = Layout(root, env)
+    try:
+        row = spark.read.schema("generation int").json(layout.generations).agg({"generation": "max"}).first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return layout
+        raise
+    return Layout(root, env, int(row[0])) if row and row[0] is not None else layout

@@ -148,3 +148,38 @@ def test_watermark_closes_hours_and_drops_late_events(spark):
 
     assert run([("10:05", 100.0), ("13:30", 10.0)]) == {10: 100.0}
     assert run([("10:30", 7.0), ("16:00", 5.0)]) == {10: 100.0, 13: 10.0}
+
+
+def test_reprocess_with_drop_recovers_from_a_poison_message(spark):
+    from orderflow.operators.quality import SILVER_RULES, replace_action
+    from orderflow.streaming.workspace import current_layout
+    root = new_run_root(spark, "reprocess")
+    layout = Layout(root, "dev")
+    transport = Transport(topic="orders", folder=f"{root}/topic")
+    publish_events(spark, transport, [("10:05", 100.0), ("10:40", 50.0)])
+    medallion.refresh(spark, transport, layout)
+    publish_events(spark, transport, [("11:00", 1.0), ("11:20", 3.0, None)])
+    with pytest.raises(RuntimeError, match="valid_product_id"):
+        medallion.refresh(spark, transport, layout)
+    relaxed = replace_action(SILVER_RULES, "valid_product_id", "drop")
+    new, report = medallion.reprocess_silver(spark, layout, relaxed)
+    assert current_layout(spark, root, "dev") == new
+    assert revenue_by_hour(spark, new) == {10: 150.0, 11: 1.0} and silver_rows(spark, new) == 3
+    assert sum(r[4] for r in report.rule_counts if r[1] == "valid_product_id") == 1
+    assert spark.table("dev_retail.silver_orders").count() == 3
+    publish_events(spark, transport, [("12:00", 5.0)])
+    medallion.refresh(spark, transport, new, rules=relaxed)
+    assert revenue_by_hour(spark, new) == {10: 150.0, 11: 1.0, 12: 5.0}
+    assert revenue_by_hour(spark, layout) == {10: 150.0}
+
+
+def test_quarantine_table_holds_dropped_rows(spark):
+    root = new_run_root(spark, "quarantine")
+    layout = Layout(root, "dev")
+    transport = Transport(topic="orders", folder=f"{root}/topic")
+    payloads = [event(order_status=s, order_id=f"q{i}") for i, s in enumerate(["CONFIRMED", " CONFIRMED", None, "returned", "placed"])]
+    write_messages(messages(spark, payloads).select("value").coalesce(1), transport)
+    medallion.refresh(spark, transport, layout)
+    rows = spark.read.parquet(layout.table("dropped_orders")).collect()
+    assert sorted((r.raw_status, r.upper_status) for r in rows if r.raw_status) == [(" CONFIRMED", " CONFIRMED"), ("returned", "RETURNED")]
+    assert len(rows) == 3 and silver_rows(spark, layout) == 2
