@@ -36,3 +36,11 @@ def spread(df: DataFrame) -> DataFrame:
 def read_messages_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """``read_messages``, spread over the cores for decoding."""
     return spread(read_messages(spark, data_dir))
+
+
+def read_table_stream(spark: SparkSession, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows newly added to a catalog table, as a stream (file-sink tables are read through their log)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.table(name)

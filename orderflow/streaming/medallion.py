@@ -26,6 +26,7 @@ from orderflow.operators.sales import hourly_sales, full_measures, revenue_measu
 from orderflow.operators.silver import quarantined, standardise, to_silver
 from orderflow.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from orderflow.sources.messages import Transport, read_message_batch, read_message_stream
+from orderflow.sources.tables import read_table_stream
 from orderflow.streaming import versioned
 from orderflow.streaming.workspace import Layout
 
@@ -122,10 +123,7 @@ def run_bronze(spark: SparkSession, transport: Transport, layout: Layout,
 
 def run_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
                max_per_trigger: int | None = None) -> StreamingQuery:
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    standard = standardise(reader.parquet(layout.table("bronze_orders")))
+    standard = standardise(read_table_stream(spark, layout.qualified("bronze_orders"), max_per_trigger))
     checked = enforce(standard.observe(RULE_METRICS, *rule_metrics(rules)), rules)
     return run_to_end(
         checked.writeStream.format("parquet")
