@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.bronze import to_bronze
+from orderflow.streaming.workspace import shared_root
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -19,6 +20,7 @@ def merge_messages(spark: SparkSession, messages: DataFrame, path: str) -> int:
     same messages split differently, leaves the table unchanged. Returns the
     number of rows appended.
     """
+    shared_root(spark)
     fresh = messages.dropDuplicates(POSITION)
     if _has_table(spark, path):
         stored = spark.read.parquet(path).select(*POSITION)

@@ -14,6 +14,7 @@ from orderflow.operators.joins import bounded_broadcast
 from orderflow.operators.quality import SILVER_RULES, keep_condition, quality_report, replace_action
 from orderflow.operators.sales import gold_tables
 from orderflow.operators.silver import quarantined, standardise, to_silver, with_status
+from orderflow.plans.gold import GOLD_PAYMENT_METHOD_SUMMARY_SQL, GOLD_SALES_BY_CATEGORY_SQL, GOLD_SALES_BY_STORE_SQL
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, STANDARDISED_SQL, bronze, silver
 from orderflow.schemas import ORDER_COLUMNS, ORDER_STATUSES, PAYMENT_METHODS
 from orderflow.sources.tables import read_messages_spread, read_table
@@ -169,6 +170,29 @@ def gold_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+GOLD_CONSISTENCY_CHECK_SQL = (
+    "SELECT event_hour, store_revenue, category_revenue, payment_revenue, store_orders, category_orders, "
+    "payment_orders, (store_orders IS NOT DISTINCT FROM category_orders) "
+    "AND (store_orders IS NOT DISTINCT FROM payment_orders) "
+    "AND coalesce((store_revenue IS NULL AND category_revenue IS NULL) OR abs(store_revenue - category_revenue) "
+    "<= 1e-9 * greatest(abs(store_revenue), abs(category_revenue)), false) "
+    "AND coalesce((store_revenue IS NULL AND payment_revenue IS NULL) OR abs(store_revenue - payment_revenue) "
+    "<= 1e-9 * greatest(abs(store_revenue), abs(payment_revenue)), false) "
+    "AND coalesce((category_revenue IS NULL AND payment_revenue IS NULL) OR abs(category_revenue - payment_revenue) "
+    "<= 1e-9 * greatest(abs(category_revenue), abs(payment_revenue)), false) AS consistent FROM ("
+    "SELECT event_hour, sum(total_revenue) FILTER (WHERE t = 'store') AS store_revenue, "
+    "sum(total_revenue) FILTER (WHERE t = 'category') AS category_revenue, "
+    "sum(total_revenue) FILTER (WHERE t = 'payment') AS payment_revenue, "
+    "CAST(sum(total_orders) FILTER (WHERE t = 'store') AS BIGINT) AS store_orders, "
+    "CAST(sum(total_orders) FILTER (WHERE t = 'category') AS BIGINT) AS category_orders, "
+    "CAST(sum(total_orders) FILTER (WHERE t = 'payment') AS BIGINT) AS payment_orders FROM ("
+    f"SELECT 'store' AS t, event_hour, total_revenue, total_orders FROM ({GOLD_SALES_BY_STORE_SQL}) UNION ALL "
+    f"SELECT 'category', event_hour, total_revenue, total_orders FROM ({GOLD_SALES_BY_CATEGORY_SQL}) UNION ALL "
+    f"SELECT 'payment', event_hour, total_revenue, total_orders FROM ({GOLD_PAYMENT_METHOD_SUMMARY_SQL})"
+    ") GROUP BY event_hour)"
+)
+
+
 def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose sent total differs from price x quantity x (1 - discount) by more than half a cent."""
     s = silver(spark, data_dir)

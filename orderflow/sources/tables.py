@@ -29,8 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     the extra exchange. Large inputs already have many splits and are left
     as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_messages_spread(spark: SparkSession, data_dir: str) -> DataFrame:

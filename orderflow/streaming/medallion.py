@@ -28,7 +28,7 @@ from orderflow.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from orderflow.sources.messages import Transport, read_message_batch, read_message_stream
 from orderflow.sources.tables import read_table_stream
 from orderflow.streaming import versioned
-from orderflow.streaming.workspace import Layout
+from orderflow.streaming.workspace import Layout, shared_root
 
 # Table name -> (comment, quality layer).
 TABLES = {
@@ -47,6 +47,9 @@ GOLD = {
     "gold_payment_method_summary": ("payment_method", False),
 }
 RULE_METRICS = "silver_rules"
+PROGRESS_RETENTION = "spark.sql.streaming.numRecentProgressUpdates"
+# Micro-batches whose progress one refresh keeps; a run draining more should set a per-trigger limit.
+MAX_BATCHES_PER_RUN = 100_000
 
 
 @dataclass
@@ -125,12 +128,18 @@ def run_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SI
                max_per_trigger: int | None = None) -> StreamingQuery:
     standard = standardise(read_table_stream(spark, layout.qualified("bronze_orders"), max_per_trigger))
     checked = enforce(standard.observe(RULE_METRICS, *rule_metrics(rules)), rules)
-    return run_to_end(
-        checked.writeStream.format("parquet")
-        .option("path", layout.table("silver_orders"))
-        .option("checkpointLocation", layout.checkpoint("silver_orders"))
-        .queryName(f"{layout.env}_silver_orders").trigger(availableNow=True).start()
-    )
+    writer = (checked.writeStream.format("parquet")
+              .option("path", layout.table("silver_orders"))
+              .option("checkpointLocation", layout.checkpoint("silver_orders"))
+              .queryName(f"{layout.env}_silver_orders").trigger(availableNow=True))
+    # Keep the progress (and so the rule counts) of every batch this run drains.
+    previous = spark.conf.get(PROGRESS_RETENTION)
+    spark.conf.set(PROGRESS_RETENTION, str(MAX_BATCHES_PER_RUN))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(PROGRESS_RETENTION, previous)
+    return run_to_end(query)
 
 
 def run_quarantine(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
@@ -268,6 +277,7 @@ def backfill(spark: SparkSession, transport: Transport, layout: Layout,
     and the gold tables are unchanged. Returns the snapshot version.
     """
     ensure_tables(spark, layout)
+    shared_root(spark)
     silver = to_silver(to_bronze(read_message_batch(spark, transport))).checkpoint(eager=True)
     staged = {}
     for name, (dim, full) in GOLD.items():

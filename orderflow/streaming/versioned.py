@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.streaming.workspace import shared_root
+
 VERSION = "batch_id"
 SEQ = "seq"
 DELTA, SNAPSHOT = 0, 1
@@ -81,6 +83,7 @@ def compact(spark: SparkSession, path: str, keys: list[str]) -> int:
     Readers see the same rows before and after. A stream that keeps writing
     continues with higher batch ids, and its checkpoint is untouched.
     """
+    shared_root(spark)
     version = max(latest_version(spark, path), 0)
     current = resolve(read_versions(spark, path).where(F.col(VERSION) <= version), keys)
     stage = current.checkpoint(eager=True)
