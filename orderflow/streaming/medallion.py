@@ -142,24 +142,27 @@ def run_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SI
     return run_to_end(query)
 
 
-def run_quarantine(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
-                   max_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream the bronze rows a drop rule removes into the ``dropped_orders`` table."""
+def start_quarantine(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
+                     max_per_trigger: int | None = None) -> StreamingQuery:
+    """Start streaming the bronze rows a drop rule removes into the ``dropped_orders`` table."""
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     rows = quarantined(reader.parquet(layout.table("bronze_orders")), rules)
-    return run_to_end(
-        rows.writeStream.format("parquet")
-        .option("path", layout.table("dropped_orders"))
-        .option("checkpointLocation", layout.checkpoint("dropped_orders"))
-        .queryName(f"{layout.env}_dropped_orders").trigger(availableNow=True).start()
-    )
+    return (rows.writeStream.format("parquet")
+            .option("path", layout.table("dropped_orders"))
+            .option("checkpointLocation", layout.checkpoint("dropped_orders"))
+            .queryName(f"{layout.env}_dropped_orders").trigger(availableNow=True).start())
 
 
-def run_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: int | None = None,
-             state_partitions: int | None = None, changes: bool = False) -> StreamingQuery:
-    """Update the gold table's versions from new silver rows.
+def run_quarantine(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
+                   max_per_trigger: int | None = None) -> StreamingQuery:
+    return run_to_end(start_quarantine(spark, layout, rules, max_per_trigger))
+
+
+def start_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: int | None = None,
+               state_partitions: int | None = None, changes: bool = False) -> StreamingQuery:
+    """Start updating the gold table's versions from new silver rows.
 
     ``state_partitions`` sets the number of state-store partitions of a new
     checkpoint (later runs keep the number the checkpoint recorded); gold
@@ -186,14 +189,31 @@ def run_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: in
               .option("checkpointLocation", layout.checkpoint(name))
               .queryName(f"{layout.env}_{name}").trigger(availableNow=True))
     if state_partitions is None:
-        return run_to_end(writer.start())
+        return writer.start()
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
-        query = writer.start()
+        return writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    return run_to_end(query)
+
+
+def run_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: int | None = None,
+             state_partitions: int | None = None, changes: bool = False) -> StreamingQuery:
+    return run_to_end(start_gold(spark, layout, name, max_per_trigger, state_partitions, changes))
+
+
+def run_all_to_end(queries: list[StreamingQuery]) -> list[StreamingQuery]:
+    """Wait for independent available-now queries that run side by side; raise the first failure."""
+    failures = []
+    for query in queries:
+        try:
+            run_to_end(query)
+        except RuntimeError as exc:
+            failures.append(exc)
+    if failures:
+        raise failures[0]
+    return queries
 
 
 def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
@@ -218,10 +238,13 @@ def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tu
     if report.rule_counts:
         spark.createDataFrame(report.rule_counts, "batch_id long, rule string, action string, passed long, failed long") \
             .write.mode("append").parquet(layout.table("silver_rule_metrics"))
-    q = run_quarantine(spark, layout, rules, max_per_trigger)
-    report.batches["dropped_orders"] = len(q.recentProgress)
+    # Once silver has committed, the quarantine and the three gold tables are
+    # independent of each other and run side by side.
+    started = {"dropped_orders": start_quarantine(spark, layout, rules, max_per_trigger)}
     for name in GOLD:
-        q = run_gold(spark, layout, name, max_per_trigger, state_partitions, changes)
+        started[name] = start_gold(spark, layout, name, max_per_trigger, state_partitions, changes)
+    run_all_to_end(list(started.values()))
+    for name, q in started.items():
         report.batches[name] = len(q.recentProgress)
     return report
 
