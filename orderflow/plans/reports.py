@@ -14,7 +14,8 @@ from orderflow.functions.eventtime import utc_day, utc_hour
 from orderflow.functions.contact import email_is_malformed, phone_is_malformed
 from orderflow.operators.joins import bounded_broadcast
 from orderflow.operators.quality import SILVER_RULES
-from orderflow.operators.sales import daily_sales
+from orderflow.operators.forecast import hour_of_day
+from orderflow.operators.sales import daily_sales, sales_by_store
 from orderflow.operators.silver import with_status
 from orderflow.plans.layers import SILVER_SQL, silver
 from orderflow.sources.tables import read_table
@@ -320,3 +321,71 @@ RULE_FAILURES_BY_STORE_HOUR_SQL = (
     "count(*) FILTER (WHERE (quantity > 0 AND quantity <= 100) IS NOT TRUE) AS quantity_failures "
     f"FROM ({SILVER_SQL}) GROUP BY ALL"
 )
+
+
+def sales_rollup_by_region_category_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue and orders per UTC day, region and category, with region and day subtotals.
+
+    Grouping sets (day, region, category), (day, region) and (day): ``level``
+    is the grouping bitmask of (region, category), so 0 for a region and
+    category row, 1 for a region subtotal and 3 for the day's total. Orders
+    of store ids the directory does not know are left out.
+    """
+    stores = bounded_broadcast(read_table(spark, data_dir, "store_directory").select("store_id", "region"))
+    rows = with_status(silver(spark, data_dir)).join(stores, "store_id", "inner").withColumn(
+        "event_day", utc_day(_event()))
+    sets = [["event_day", "region", "category"], ["event_day", "region"], ["event_day"]]
+    out = rows.groupingSets(sets, "event_day", "region", "category").agg(
+        F.sum("total_amount").alias("total_revenue"),
+        F.count("order_id").alias("total_orders"),
+        (F.grouping("region") * 2 + F.grouping("category")).alias("level"),
+    )
+    return out.select("event_day", "region", "category", F.col("level").cast("int").alias("level"),
+                      "total_revenue", "total_orders")
+
+
+SALES_ROLLUP_BY_REGION_CATEGORY_DAY_SQL = (
+    "SELECT event_day, region, category, CAST(grouping(region, category) AS INTEGER) AS level, "
+    "sum(total_amount) AS total_revenue, count(order_id) AS total_orders FROM ("
+    "SELECT CAST(s.event_timestamp AS DATE) AS event_day, d.region, s.category, s.total_amount, s.order_id "
+    f"FROM {_CONFIRMED} s JOIN store_directory d ON s.store_id = d.store_id) "
+    "GROUP BY event_day, ROLLUP (region, category)"
+)
+
+
+def store_hour_revenue_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Store hours whose confirmed revenue departs from that store's usual revenue at the same hour of day.
+
+    For every store and hour of day, the mean and standard deviation of
+    hourly revenue are taken over the days with sales at that hour; an hour
+    is reported when its z-score exceeds ``threshold`` in absolute value.
+    """
+    hourly = store_hours(silver(spark, data_dir))
+    stats = hourly.groupBy("store_id", "hour_of_day").agg(
+        F.avg("total_revenue").alias("mean_revenue"), F.stddev_samp("total_revenue").alias("std_revenue"),
+        F.count(F.lit(1)).alias("days"))
+    scored = hourly.join(stats, ["store_id", "hour_of_day"]).withColumn(
+        "z_score", (F.col("total_revenue") - F.col("mean_revenue")) / F.col("std_revenue"))
+    return scored.where((F.col("std_revenue") > 0) & (F.abs(F.col("z_score")) > threshold)).select(
+        "event_hour", "store_id", "total_revenue", "mean_revenue", "std_revenue", "days", "z_score")
+
+
+def store_hours(silver_df: DataFrame) -> DataFrame:
+    """Confirmed revenue per store and UTC hour, with the hour of day, leaving out NULL keys and revenue."""
+    g = sales_by_store(silver_df).where(
+        F.col("event_hour").isNotNull() & F.col("store_id").isNotNull() & F.col("total_revenue").isNotNull())
+    return g.select("event_hour", "store_id", "total_revenue", hour_of_day(F.col("event_hour")).alias("hour_of_day"))
+
+
+STORE_HOUR_REVENUE_ANOMALIES_SQL = (
+    "SELECT event_hour, store_id, total_revenue, mean_revenue, std_revenue, days, z_score FROM ("
+    "SELECT h.*, s.mean_revenue, s.std_revenue, s.days, (h.total_revenue - s.mean_revenue) / s.std_revenue AS z_score "
+    "FROM (SELECT date_trunc('hour', event_timestamp) AS event_hour, store_id, sum(total_amount) AS total_revenue, "
+    f"hour(date_trunc('hour', event_timestamp)) AS hour_of_day FROM {_CONFIRMED} GROUP BY ALL) h JOIN ("
+    "SELECT store_id, hour_of_day, avg(total_revenue) AS mean_revenue, stddev_samp(total_revenue) AS std_revenue, "
+    "count(*) AS days FROM (SELECT date_trunc('hour', event_timestamp) AS event_hour, store_id, "
+    f"sum(total_amount) AS total_revenue, hour(date_trunc('hour', event_timestamp)) AS hour_of_day FROM {_CONFIRMED} "
+    "GROUP BY ALL) WHERE event_hour IS NOT NULL AND store_id IS NOT NULL AND total_revenue IS NOT NULL "
+    "GROUP BY ALL) s ON h.store_id = s.store_id AND h.hour_of_day = s.hour_of_day "
+    "WHERE h.event_hour IS NOT NULL AND h.total_revenue IS NOT NULL) WHERE std_revenue > 0 AND abs(z_score) > 3.0"
+)
