@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.codec import order_fields, typed_order
-from orderflow.schemas import BRONZE_COLUMNS, ORDER_COLUMNS
 
 
 def _ingest_time(ingested_at: dt.datetime | Column | None) -> Column:
@@ -46,7 +45,3 @@ def to_bronze(
         *order_fields(F.col("typed"), F.col("value")),
         "ingested_at",
     )
-
-
-def bronze_columns() -> tuple[str, ...]:
-    return BRONZE_COLUMNS
