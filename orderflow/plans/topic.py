@@ -14,8 +14,6 @@ from orderflow.plans.layers import BRONZE_SQL
 from orderflow.sources.tables import read_messages, read_messages_spread
 
 POSITION = ("topic", "partition", "offset")
-# Offsets per bucket when looking for gaps: bounds the rows one window task sorts.
-GAP_BUCKET = 1 << 16
 
 
 def _fingerprint(*cols: str) -> list[F.Column]:
@@ -53,16 +51,31 @@ REDELIVERED_MESSAGES_SQL = (
 )
 
 
-def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic partition: rows, distinct offsets, offset range and broker time range."""
-    return read_messages(spark, data_dir).groupBy("topic", "partition").agg(
+def offset_buckets(messages: DataFrame) -> DataFrame:
+    """Per topic partition and bucket of 32,768 offsets: messages, distinct offsets, and offset and time ranges.
+
+    Distinct offsets are counted exactly with a bitmap per bucket, built
+    map-side, so only one small bitmap per bucket and task is shuffled,
+    not every offset.
+    """
+    return messages.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("offset").alias("positions"),
-        F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("offset"))).alias("positions"),
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"),
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
     )
 
 
+def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: rows, distinct offsets, offset range and broker time range."""
+    buckets = offset_buckets(read_messages(spark, data_dir))
+    return buckets.groupBy("topic", "partition").agg(
+        F.sum("rows").alias("rows"), F.sum("positions").alias("positions"),
+        F.min("lo").alias("min_offset"), F.max("hi").alias("max_offset"),
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+    )
+
+
 PARTITION_OFFSET_SUMMARY_SQL = (
     "SELECT topic, \"partition\", count(*) AS rows, count(DISTINCT \"offset\") AS positions, "
     "min(\"offset\") AS min_offset, max(\"offset\") AS max_offset, "
@@ -74,17 +87,23 @@ PARTITION_OFFSET_SUMMARY_SQL = (
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offset ranges between present offsets of each topic partition.
 
-    Offsets are cut into fixed buckets so no window task holds more than
-    ``GAP_BUCKET`` rows however large a partition grows; gaps that straddle
-    bucket edges are found from the (small) per-bucket minimum and maximum.
+    Offsets are summarised per bucket of 32,768 (see ``offset_buckets``).
+    Gaps between buckets come from the small per-bucket minimum and maximum.
+    A bucket whose distinct offsets do not fill its own range holds a gap
+    inside; only the offsets of such buckets are sorted, one bucket per
+    window task, so no task sorts more than one bucket however large a
+    partition grows, and gap-free buckets are never sorted at all.
     """
-    pos = read_messages(spark, data_dir).select("topic", "partition", "offset").distinct()
-    pos = pos.withColumn("bucket", F.floor(F.col("offset") / F.lit(GAP_BUCKET)))
-    inside = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
-    within = pos.select("topic", "partition", F.lag("offset").over(inside).alias("a"), F.col("offset").alias("b"))
-    edges = pos.groupBy("topic", "partition", "bucket").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    m = read_messages(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    buckets = offset_buckets(m)
     across = Window.partitionBy("topic", "partition").orderBy("bucket")
-    between = edges.select("topic", "partition", F.lag("hi").over(across).alias("a"), F.col("lo").alias("b"))
+    between = buckets.select("topic", "partition", F.lag("hi").over(across).alias("a"), F.col("lo").alias("b"))
+    holey = buckets.where(F.col("positions") < F.col("hi") - F.col("lo") + 1).select("topic", "partition", "bucket")
+    inside_rows = (m.select("topic", "partition", "offset", F.bitmap_bucket_number("offset").alias("bucket"))
+                   .join(holey, ["topic", "partition", "bucket"], "left_semi")
+                   .distinct())
+    inside = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
+    within = inside_rows.select("topic", "partition", F.lag("offset").over(inside).alias("a"), F.col("offset").alias("b"))
     pairs = within.unionByName(between).where(F.col("a").isNotNull() & (F.col("b") > F.col("a") + 1))
     return pairs.select(
         "topic", "partition",

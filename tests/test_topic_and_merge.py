@@ -6,18 +6,36 @@ from orderflow.plans import topic
 from orderflow.streaming.workspace import new_run_root
 
 
-def test_gap_report_across_small_buckets(spark, monkeypatch, tmp_path):
-    # Offsets with gaps inside and across buckets of four, plus a repeated position.
-    offsets = [0, 1, 2, 5, 6, 7, 8, 13, 14, 30, 30, 31]
-    df = spark.createDataFrame(
-        [("t", 0, o, dt.datetime(2024, 1, 1), 0, None, b"{}") for o in offsets]
-        + [("t", 1, o, dt.datetime(2024, 1, 1), 0, None, b"{}") for o in (100, 104)],
-        "topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int, key binary, value binary")
+def _envelopes(spark, parts):
+    rows = [("t", p, o, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i), 0, None, b"{}")
+            for p, offsets in parts.items() for i, o in enumerate(offsets)]
+    return spark.createDataFrame(
+        rows, "topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int, key binary, value binary")
+
+
+def _brute_force_gaps(parts):
+    out = []
+    for p, offsets in parts.items():
+        present = sorted(set(offsets))
+        out += [("t", p, a + 1, b - 1, b - a - 1) for a, b in zip(present, present[1:]) if b > a + 1]
+    return sorted(out)
+
+
+def test_gap_report_inside_and_across_bitmap_buckets(spark, tmp_path):
+    # Offsets around the 32,768-offset bucket edges, a repeated position, and offset 0.
+    parts = {
+        0: [1, 2, 5, 32767, 32768, 32771, 65540, 65541, 100000, 100000],
+        1: [100, 104, 105],
+        2: [0, 1, 3],
+        3: [7],
+    }
     folder = tmp_path / "msgs"
-    df.write.parquet(str(folder / "order_messages.parquet"))
-    monkeypatch.setattr(topic, "GAP_BUCKET", 4)
+    _envelopes(spark, parts).write.parquet(str(folder / "order_messages.parquet"))
     got = sorted(tuple(r) for r in topic.offset_gap_report(spark, str(folder)).collect())
-    assert got == [("t", 0, 3, 4, 2), ("t", 0, 9, 12, 4), ("t", 0, 15, 29, 15), ("t", 1, 101, 103, 3)]
+    assert got == _brute_force_gaps(parts)
+    summary = {r.partition: r for r in topic.partition_offset_summary(spark, str(folder)).collect()}
+    assert (summary[0].rows, summary[0].positions, summary[0].min_offset, summary[0].max_offset) == (10, 9, 1, 100000)
+    assert (summary[2].rows, summary[2].positions) == (3, 3)
 
 
 def test_redelivery_and_retries(spark, tmp_path):
