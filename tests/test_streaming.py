@@ -183,3 +183,47 @@ def test_quarantine_table_holds_dropped_rows(spark):
     rows = spark.read.parquet(layout.table("dropped_orders")).collect()
     assert sorted((r.raw_status, r.upper_status) for r in rows if r.raw_status) == [(" CONFIRMED", " CONFIRMED"), ("returned", "RETURNED")]
     assert len(rows) == 3 and silver_rows(spark, layout) == 2
+
+
+def test_per_batch_rule_counts_add_up_to_the_batch_report(spark, small_dir):
+    from orderflow.operators.quality import SILVER_RULES, quality_report
+    from orderflow.operators.silver import standardise
+    root = new_run_root(spark, "metrics")
+    layout = Layout(root, "dev")
+    transport = Transport(topic="orders", folder=f"{root}/topic")
+    source = read_messages(spark, small_dir)
+    for group in ([0, 1], [2, 3], [4, 5], [6, 7]):
+        write_messages(source.where(F.col("partition").isin(group)).select("value"), transport)
+    report = medallion.refresh(spark, transport, layout, max_per_trigger=1)
+    assert len({r[0] for r in report.rule_counts}) == 4
+    totals = {}
+    for _, rule, _, passed, failed in report.rule_counts:
+        p, f = totals.get(rule, (0, 0))
+        totals[rule] = (p + passed, f + failed)
+    batch = quality_report(standardise(to_bronze(read_message_batch(spark, transport))), SILVER_RULES).collect()
+    assert {r.rule: (r.passed, r.failed) for r in batch} == totals
+    stored = spark.read.parquet(layout.table("silver_rule_metrics")).count()
+    assert stored == len(report.rule_counts)
+
+
+def test_change_feed_matches_gold_before_and_after_each_batch(spark):
+    root = new_run_root(spark, "feed")
+    layout = Layout(root, "dev")
+    transport = Transport(topic="orders", folder=f"{root}/topic")
+    snapshots = {}
+    for rows in ([("10:05", 100.0), ("11:00", 5.0)], [("10:30", 7.0)], [("12:00", 1.0), ("11:10", 2.0)]):
+        publish_events(spark, transport, rows)
+        medallion.refresh(spark, transport, layout, changes=True)
+        batch = spark.read.parquet(layout.table("gold_sales_by_store")).agg(F.max("batch_id")).first()[0]
+        snapshots[batch] = revenue_by_hour(spark, layout)
+    changes = medallion.read_changes(spark, layout, "gold_sales_by_store").collect()
+    batches = sorted(snapshots)
+    for r in changes:
+        after = snapshots[r.batch_id]
+        i = batches.index(r.batch_id)
+        before = snapshots[batches[i - 1]] if i else {}
+        hour = r.event_hour.hour
+        assert r.new_total_revenue == after[hour]
+        assert r.old_total_revenue == before.get(hour)
+        assert r.change == ("update" if hour in before else "insert")
+    assert {(r.batch_id, r.event_hour.hour) for r in changes} == {(0, 10), (0, 11), (1, 10), (2, 11), (2, 12)}
