@@ -16,7 +16,7 @@ from orderflow.operators.sales import gold_tables
 from orderflow.operators.silver import quarantined, standardise, to_silver, with_status
 from orderflow.plans.gold import GOLD_PAYMENT_METHOD_SUMMARY_SQL, GOLD_SALES_BY_CATEGORY_SQL, GOLD_SALES_BY_STORE_SQL
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, STANDARDISED_SQL, bronze, silver
-from orderflow.schemas import ORDER_COLUMNS, ORDER_STATUSES, PAYMENT_METHODS
+from orderflow.schemas import ORDER_COLUMNS, PAYMENT_METHODS
 from orderflow.sources.tables import read_messages_spread, read_table
 
 _VALID_STATUSES = "('PLACED', 'CONFIRMED', 'CANCELLED')"

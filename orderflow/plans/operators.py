@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderflow.functions.codec import decode_order, encode_order
 from orderflow.functions.eventtime import parse_event_time, utc_hour
 from orderflow.functions.money import order_total as price_order
-from orderflow.operators.bronze import to_bronze
 from orderflow.operators.policies import admin_logins, for_each_admin, is_admin_column
 from orderflow.operators.sales import hourly_sales
 from orderflow.operators.silver import with_status

@@ -1,5 +1,4 @@
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
@@ -50,7 +49,6 @@ def test_folder_transport_round_trip(spark, small_dir):
 
 
 def test_republish_restores_silver(spark, small_dir):
-    from orderflow.operators.silver import standardise
     out = publish.republish_orders(spark, small_dir)
     assert out.count() == silver(spark, small_dir).count()
 

@@ -1,14 +1,10 @@
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import event, messages
-from orderflow.functions.codec import encode_order
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.sales import sales_by_category, sales_by_payment, sales_by_store, stack_gold
 from orderflow.operators.silver import to_silver
-from orderflow.schemas import ORDER_COLUMNS
 from orderflow.sources.messages import Transport, read_message_batch, write_messages
 from orderflow.sources.tables import read_messages
 from orderflow.streaming import medallion, windowed
