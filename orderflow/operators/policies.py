@@ -85,3 +85,34 @@ def admin_logins(principals: DataFrame, limit: int = ADMIN_LIMIT) -> list[str]:
 def for_each_admin(df: DataFrame, admins: list[str], column: str = "user_name") -> DataFrame:
     """Every row of ``df`` once per admin login (admins see everything)."""
     return df.select(F.explode(F.array(*[F.lit(a) for a in admins])).alias(column), *df.columns)
+
+
+def _session_is_admin(principals_table: str) -> str:
+    return (f"(SELECT coalesce(max(array_contains(groups, '{ADMIN_GROUP}')), false) "
+            f"FROM {principals_table} WHERE user_name = current_user())")
+
+
+def secure_view_sql(silver_table: str, principals_table: str) -> str:
+    """SELECT over silver that filters and masks for the session user (``current_user()``).
+
+    The user's admin flag comes from a scalar subquery on the principals
+    table, evaluated once per query.
+    """
+    admin = _session_is_admin(principals_table)
+    return (
+        "SELECT order_id, customer_id, customer_name, "
+        f"CASE WHEN {admin} THEN customer_email ELSE regexp_replace(customer_email, '^[^@]+', '***') END "
+        "AS customer_email, "
+        f"CASE WHEN {admin} THEN customer_phone ELSE concat(repeat('*', greatest(char_length(customer_phone) - 2, 0)), "
+        "right(customer_phone, 2)) END AS customer_phone, "
+        "store_id, product_id, product_name, category, quantity, unit_price, discount, total_amount, "
+        "payment_method, order_status, event_timestamp, kafka_timestamp, ingested_at "
+        f"FROM {silver_table} WHERE {admin} OR store_id = current_user()"
+    )
+
+
+def create_secure_view(spark: SparkSession, view: str, silver_table: str, principals_table: str) -> str:
+    """A catalog view over silver that applies the row filter and masks for whoever queries it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT 'Silver orders under the store row filter and contact masks' "
+              f"TBLPROPERTIES ('quality' = 'silver') AS {secure_view_sql(silver_table, principals_table)}")
+    return view

@@ -21,6 +21,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.bronze import to_bronze
+from orderflow.operators.policies import create_secure_view
 from orderflow.operators.quality import SILVER_RULES, Rule, enforce, report_from_metrics, rule_metrics
 from orderflow.operators.sales import hourly_sales, full_measures, revenue_measures, stack_gold
 from orderflow.operators.silver import quarantined, standardise, to_silver
@@ -342,5 +343,18 @@ def reprocess_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...
     return new, report
 
 
+def bind_policies(spark: SparkSession, layout: Layout, principals_location: str) -> str:
+    """Register the environment's principals and a ``silver_orders_governed`` view over silver.
+
+    Plain SQL on the view gets the store row filter and the contact masks for
+    the session user (``current_user()``); gold keeps reading unfiltered silver.
+    """
+    ensure_tables(spark, layout)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {layout.qualified('principals')} USING parquet "
+              f"LOCATION '{principals_location}'")
+    return create_secure_view(spark, layout.qualified("silver_orders_governed"),
+                              layout.qualified("silver_orders"), layout.qualified("principals"))
+
+
 def compact_gold(spark: SparkSession, layout: Layout, name: str) -> int:
     return versioned.compact(spark, layout.table(name), ["event_hour", GOLD[name][0]])

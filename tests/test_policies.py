@@ -55,3 +55,26 @@ def test_governed_principals(spark):
     assert governed(rows, Principal("x", ("Admins", " admins"))).count() == 0
     governed_view(spark, rows, Principal("S2", ()), "silver_for_s2")
     assert spark.sql("SELECT customer_phone FROM silver_for_s2").first()[0] == "******78"
+
+
+def test_secure_view_follows_the_session_user(spark, tmp_path):
+    from orderflow.operators.policies import create_secure_view
+    from orderflow.schemas import SILVER_SCHEMA
+    me = spark.sql("SELECT current_user()").first()[0]
+    # Made-up silver rows and principals; the session user manages store S1 first, then is an admin.
+    silver_rows = [(f"o{i}", "C1", "n", f"u{i}@example.com", "+910000000012", store, "P1", "p", "c", 1, 1.0, 0.0, 1.0,
+                    "UPI", "CONFIRMED", None, None, None) for i, store in enumerate([me, me, "S2", None])]
+    spark.createDataFrame(silver_rows, SILVER_SCHEMA).write.parquet(str(tmp_path / "silver"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS policy_test")
+    spark.sql(f"CREATE TABLE policy_test.silver USING parquet LOCATION '{tmp_path / 'silver'}'")
+    for version, groups in (("manager", ["store_managers"]), ("admin", ["admins"])):
+        path = tmp_path / f"principals_{version}"
+        spark.createDataFrame([(me, groups), ("other", ["admins"])], "user_name string, groups array<string>") \
+            .write.parquet(str(path))
+        spark.sql(f"CREATE TABLE policy_test.principals_{version} USING parquet LOCATION '{path}'")
+        create_secure_view(spark, f"policy_test.silver_{version}", "policy_test.silver", f"policy_test.principals_{version}")
+    manager = spark.sql("SELECT customer_email, customer_phone FROM policy_test.silver_manager").collect()
+    assert [r.customer_email for r in manager] == ["***@example.com", "***@example.com"]
+    assert manager[0].customer_phone == "***********12"
+    admin = spark.sql("SELECT customer_email FROM policy_test.silver_admin").collect()
+    assert len(admin) == 4 and admin[0].customer_email.startswith("u")

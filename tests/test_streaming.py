@@ -223,3 +223,16 @@ def test_change_feed_matches_gold_before_and_after_each_batch(spark):
         assert r.old_total_revenue == before.get(hour)
         assert r.change == ("update" if hour in before else "insert")
     assert {(r.batch_id, r.event_hour.hour) for r in changes} == {(0, 10), (0, 11), (1, 10), (2, 11), (2, 12)}
+
+
+def test_bound_policies_give_plain_sql_the_filter(spark, small_dir):
+    import os
+    root = new_run_root(spark, "bind")
+    layout = Layout(root, "dev")
+    transport = Transport(topic="orders", folder=f"{root}/topic")
+    write_messages(read_messages(spark, small_dir).select("value"), transport)
+    medallion.refresh(spark, transport, layout)
+    view = medallion.bind_policies(spark, layout, os.path.join(small_dir, "principals.parquet"))
+    me = spark.sql("SELECT current_user()").first()[0]
+    expected = spark.read.parquet(layout.table("silver_orders")).where(F.col("store_id") == me).count()
+    assert spark.sql(f"SELECT count(*) FROM {view}").first()[0] == expected
