@@ -25,20 +25,24 @@ def topic_folder(data_dir: str) -> Transport:
     return Transport(topic=TOPIC, folder=data_dir, glob="order_messages.parquet")
 
 
+def _state(spark: SparkSession) -> int:
+    """State-store partitions for a new checkpoint: one per core (gold keys are few per hour)."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through bronze, silver and gold; run again with no new input; return gold stacked."""
     layout = Layout(new_run_root(spark, "medallion"), "dev")
     transport = topic_folder(data_dir)
-    state = spark.sparkContext.defaultParallelism
-    medallion.refresh(spark, transport, layout, state_partitions=state)
-    medallion.refresh(spark, transport, layout, state_partitions=state)
+    medallion.refresh(spark, transport, layout, state_partitions=_state(spark))
+    medallion.refresh(spark, transport, layout, state_partitions=_state(spark))
     return medallion.read_gold_stacked(spark, layout)
 
 
 def stream_rule_metrics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass and fail counts of each expectation for every silver micro-batch of a refresh."""
     layout = Layout(new_run_root(spark, "rule-metrics"), "dev")
-    medallion.refresh(spark, topic_folder(data_dir), layout)
+    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=_state(spark))
     return spark.read.parquet(layout.table("silver_rule_metrics"))
 
 
@@ -52,7 +56,7 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_gold_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, fold the store table's versions into one snapshot, and return its current rows."""
     layout = Layout(new_run_root(spark, "compact"), "dev")
-    medallion.refresh(spark, topic_folder(data_dir), layout)
+    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=_state(spark))
     medallion.compact_gold(spark, layout, "gold_sales_by_store")
     return medallion.read_gold(spark, layout, "gold_sales_by_store")
 
@@ -72,7 +76,7 @@ def bronze_merge_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_changes_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh with change capture; return every gold key each micro-batch touched, old and new values."""
     layout = Layout(new_run_root(spark, "changes"), "dev")
-    medallion.refresh(spark, topic_folder(data_dir), layout, changes=True)
+    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=_state(spark), changes=True)
     parts = []
     for name, (dim, full) in medallion.GOLD.items():
         ch = medallion.read_changes(spark, layout, name)
@@ -92,7 +96,7 @@ def stream_windowed_sales_watermark(spark: SparkSession, data_dir: str) -> DataF
     medallion.ensure_tables(spark, layout)
     medallion.run_bronze(spark, topic_folder(data_dir), layout)
     medallion.run_silver(spark, layout)
-    windowed.run_closed_sales(spark, layout)
+    windowed.run_closed_sales(spark, layout, state_partitions=_state(spark))
     return spark.read.parquet(layout.table(windowed.TABLE))
 
 

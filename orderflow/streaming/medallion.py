@@ -103,6 +103,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start a stateful stream; a new checkpoint records ``state_partitions`` (None: the session's setting)."""
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query; a failed batch surfaces as RuntimeError."""
     try:
@@ -189,14 +201,7 @@ def start_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger:
     writer = (sales.writeStream.outputMode("update").foreachBatch(append_version)
               .option("checkpointLocation", layout.checkpoint(name))
               .queryName(f"{layout.env}_{name}").trigger(availableNow=True))
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def run_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger: int | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators.sales import full_measures
 from orderflow.operators.silver import with_status
 from orderflow.schemas import SILVER_SCHEMA
-from orderflow.streaming.medallion import run_to_end
+from orderflow.streaming.medallion import run_to_end, start_with_partitions
 from orderflow.streaming.workspace import Layout
 
 TABLE = "gold_sales_by_store_closed"
@@ -32,13 +32,16 @@ def closed_hourly_sales(silver: DataFrame, delay: str = "2 hours") -> DataFrame:
 
 
 def run_closed_sales(spark: SparkSession, layout: Layout, delay: str = "2 hours",
-                     max_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream silver into the closed-hours table (file sink, append mode, own checkpoint)."""
+                     max_per_trigger: int | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Stream silver into the closed-hours table (file sink, append mode, own checkpoint).
+
+    ``state_partitions`` sets the state-store partitions of a new checkpoint.
+    """
     reader = spark.readStream.schema(SILVER_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     sales = closed_hourly_sales(reader.parquet(layout.table("silver_orders")), delay)
-    query = (sales.writeStream.outputMode("append").format("parquet")
-             .option("path", layout.table(TABLE)).option("checkpointLocation", layout.checkpoint(TABLE))
-             .queryName(f"{layout.env}_{TABLE}").trigger(availableNow=True).start())
-    return run_to_end(query)
+    writer = (sales.writeStream.outputMode("append").format("parquet")
+              .option("path", layout.table(TABLE)).option("checkpointLocation", layout.checkpoint(TABLE))
+              .queryName(f"{layout.env}_{TABLE}").trigger(availableNow=True))
+    return run_to_end(start_with_partitions(spark, writer, state_partitions))
