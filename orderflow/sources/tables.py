@@ -21,20 +21,26 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_messages")
 
 
+# Scans with at most this many splits may be spread over the cores; each
+# split is at most spark.sql.files.maxPartitionBytes, so the exchange stays small.
+SPREAD_MAX_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it yields fewer splits than cores.
+    """Round-robin a small scan over the cluster's cores before costly per-row work.
 
     A small topic dump is often one Parquet row group, which Spark reads as a
     single task; JSON decoding is the costly step, so spreading it pays for
-    the extra exchange. Large inputs already have many splits and are left
-    as they are.
+    the extra exchange. Only scans of a few splits (and fewer than the
+    cores) are spread; anything larger is decoded where it is read, so a big
+    input is never shuffled just to use more cores.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if splits < cores and splits <= SPREAD_MAX_SPLITS else df
 
 
 def read_messages_spread(spark: SparkSession, data_dir: str) -> DataFrame:
