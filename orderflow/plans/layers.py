@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.functions.eventtime import ISO_DATETIME, ZONE_SUFFIX
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.silver import to_silver
 from orderflow.schemas import DOUBLE_FIELDS, ORDER_COLUMNS, STRING_FIELDS
@@ -56,16 +57,14 @@ BRONZE_SQL = (
     + f", value, obj FROM ({MESSAGE_OBJECTS_SQL})"
 )
 
-_ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 # DuckDB: bronze standardised as in silver, before any rule is applied.
 STANDARDISED_SQL = (
     "SELECT topic, \"partition\", \"offset\", order_id, customer_id, customer_name, customer_email, "
     "customer_phone, store_id, product_id, product_name, category, quantity, unit_price, discount, "
     "total_amount, payment_method, upper(order_status) AS order_status, "
-    f"CASE WHEN regexp_matches(event_timestamp, '{_ISO}') THEN timezone('UTC', TRY_CAST("
-    f"CASE WHEN regexp_matches(event_timestamp, '{_ZONE}') THEN event_timestamp "
+    f"CASE WHEN regexp_matches(event_timestamp, '{ISO_DATETIME}') THEN timezone('UTC', TRY_CAST("
+    f"CASE WHEN regexp_matches(event_timestamp, '{ZONE_SUFFIX}') THEN event_timestamp "
     "ELSE event_timestamp || 'Z' END AS TIMESTAMPTZ)) END AS event_timestamp, "
     "kafka_timestamp, event_timestamp AS raw_event_timestamp "
     f"FROM ({BRONZE_SQL})"

@@ -71,12 +71,13 @@ def test_gold_by_store_edge_values(spark):
 def test_event_time_formats(spark):
     from orderflow.functions.eventtime import parse_event_time
     texts = ["2026-03-01T10:07:08", "2026-03-01 10:07:08.5", "2026-03-01T10:07:08Z",
-             "2026-03-01T15:37:08+05:30", "01/03/2026 10:07", "", None, "2026-03-01", "2026-02-30T10:00:00"]
+             "2026-03-01T15:37:08+05:30", "01/03/2026 10:07", "", None, "2026-03-01", "2026-02-30T10:00:00",
+             "2026-03-01T10:07", "2026-03-01T24:00:00", " 2026-03-01T10:07:08"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_event_time(F.col("t"))).collect()]
     assert got[:4] == [dt.datetime(2026, 3, 1, 10, 7, 8), dt.datetime(2026, 3, 1, 10, 7, 8, 500000),
                        dt.datetime(2026, 3, 1, 10, 7, 8), dt.datetime(2026, 3, 1, 10, 7, 8)]
-    assert got[4:] == [None] * 5
+    assert got[4:] == [None] * 8
 
 
 def test_utc_buckets_ignore_session_zone(spark):
