@@ -22,45 +22,58 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderflow.schemas import ORDER_COLUMNS, ORDER_SCHEMA, STRING_FIELDS
 
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+_ORDER_DDL = ", ".join(f"`{n}` {t.simpleString()}" for n, t in ((f.name, f.dataType) for f in ORDER_SCHEMA.fields))
 
 
 def _json_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _string_field_exact(text: Column, name: str) -> Column:
-    """The field as a JSON string, or NULL when its JSON type is not a string."""
-    raw = F.from_json(text, T.StructType([T.StructField(name, T.VariantType(), True)]))[name]
-    return F.when(F.schema_of_variant(raw) == "STRING", raw.cast("string"))
-
-
 def typed_order(value: Column) -> Column:
     """The typed ``from_json`` struct of the order fields (one parse per row)."""
     return F.from_json(_json_text(value), ORDER_SCHEMA, _JSON_OPTIONS)
 
 
-def order_field(typed: Column, value: Column, name: str) -> Column:
-    """One decoded field from a typed struct column and the raw value it came from."""
-    field = typed[name]
-    if name in STRING_FIELDS:
-        looks_structured = field.startswith("{") | field.startswith("[") | field.isin("true", "false")
-        field = F.when(looks_structured, _string_field_exact(_json_text(value), name)).otherwise(field)
-    return field.alias(name)
+def typed_order_sql(value: str) -> str:
+    """SQL of the typed ``from_json`` struct for a raw value expression."""
+    return f"from_json(CAST({value} AS STRING), '{_ORDER_DDL}', map('allowNonNumericNumbers', 'false'))"
+
+
+def order_field_sql(typed: str, value: str, name: str) -> str:
+    """SQL for one decoded field, given SQL expressions of the typed struct and of the raw value."""
+    field = f"{typed}.`{name}`"
+    if name not in STRING_FIELDS:
+        return f"{field} AS `{name}`"
+    raw = f"from_json(CAST({value} AS STRING), '`{name}` VARIANT').`{name}`"
+    return (
+        f"CASE WHEN startswith({field}, '{{') OR startswith({field}, '[') OR {field} IN ('true', 'false') "
+        f"THEN CASE WHEN schema_of_variant({raw}) = 'STRING' THEN CAST({raw} AS STRING) END "
+        f"ELSE {field} END AS `{name}`"
+    )
+
+
+def order_fields(typed: str = "typed", value: str = "value") -> list[Column]:
+    """The 16 decoded fields from the typed struct column and the raw value column (by name).
+
+    Each field is one SQL expression, so building the plan takes one call
+    per field rather than one per operator.
+    """
+    return [F.expr(order_field_sql(f"`{typed}`", f"`{value}`", n)) for n in ORDER_COLUMNS]
 
 
-def order_fields(typed: Column, value: Column) -> list[Column]:
-    """The 16 decoded fields from a typed struct column and the raw value it came from."""
-    return [order_field(typed, value, name) for name in ORDER_COLUMNS]
+def order_field(typed: str, value: str, name: str) -> Column:
+    """One decoded field from the typed struct column and the raw value column (by name)."""
+    return F.expr(order_field_sql(f"`{typed}`", f"`{value}`", name))
 
 
-def decode_order(value: Column) -> Column:
-    """Decode a binary or string column of JSON into the 16-field order struct."""
-    return F.struct(*order_fields(typed_order(value), value))
+def decode_order(value: str = "value") -> Column:
+    """Decode a binary or string column (by name) of JSON into the 16-field order struct."""
+    typed = typed_order_sql(f"`{value}`")
+    return F.expr("struct(" + ", ".join(order_field_sql(typed, f"`{value}`", n) for n in ORDER_COLUMNS) + ")")
 
 
 def is_json_object(value: Column) -> Column:

@@ -42,6 +42,6 @@ def to_bronze(
     decoded = messages.select(F.inline(F.array(row)))
     return decoded.select(
         *keep, "offset", "kafka_timestamp",
-        *order_fields(F.col("typed"), F.col("value")),
+        *order_fields("typed", "value"),
         "ingested_at",
     )

@@ -78,7 +78,7 @@ def field_type_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             typed_order(F.col("value")).alias("typed"),
         )))
     ).where(is_json_object(F.col("value")))
-    decoded = rows.select("raw", F.struct(*order_fields(F.col("typed"), F.col("value"))).alias("dec"))
+    decoded = rows.select("raw", F.struct(*order_fields("typed", "value")).alias("dec"))
     aggs = [F.count(F.lit(1)).alias("objects")]
     for name in ORDER_COLUMNS:
         raw = F.col("raw")[name]

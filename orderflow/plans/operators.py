@@ -21,7 +21,7 @@ from orderflow.streaming.workspace import Layout, new_run_root
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's value decoded into the 16 typed order fields."""
     m = read_messages_spread(spark, data_dir)
-    return m.select("topic", "partition", "offset", decode_order(F.col("value")).alias("o")).select(
+    return m.select("topic", "partition", "offset", decode_order("value").alias("o")).select(
         "topic", "partition", "offset", *[F.col("o")[c].alias(c) for c in ORDER_COLUMNS])
 
 

@@ -133,7 +133,7 @@ def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         *POSITION, "timestamp", fp1.alias("fp1"), fp2.alias("fp2"),
         F.inline(F.array(F.struct(typed_order(F.col("value")).alias("typed"), F.col("value")))),
     )
-    order_id = order_field(F.col("typed"), F.col("value"), "order_id")
+    order_id = order_field("typed", "value", "order_id")
     # Copies at a position are identical, so grouping by position, order id and
     # fingerprint yields one row per position with every key hash-aggregatable.
     per_pos = decoded.select(*POSITION, "timestamp", "fp1", "fp2", order_id).where(
