@@ -35,20 +35,27 @@ MASK_CONTACT_COLUMNS_SQL = (
 def governed_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as each principal sees it: one row per (reader, visible row), masked for non-admins.
 
-    Managers are matched to their store by an equi-join (the principal side
-    is broadcast when its size allows). Admins see every row, so each silver
-    row is emitted once per admin from a bounded, literal list of admin logins.
+    One pass over silver: each row is left-joined to the manager login equal
+    to its store id (the principal side is broadcast when its size allows;
+    logins are unique, so no row is multiplied), then emitted once per
+    reader: every admin from a bounded, checked list, plus that manager.
     """
     s = silver(spark, data_dir)
-    principals = _principals(spark, data_dir)
-    readers = bounded_broadcast(principals.where(~F.col("is_admin")).select("user_name"))
-    managed = s.join(readers, s.store_id == readers.user_name, "inner")
-    managed = mask_contacts(managed, True).select("user_name", *SILVER_COLUMNS)
-
-    admins = admin_logins(read_table(spark, data_dir, "principals"))
-    if not admins:
-        return managed
-    return managed.unionByName(for_each_admin(s.select(*SILVER_COLUMNS), admins))
+    principals = read_table(spark, data_dir, "principals")
+    flagged = principals.select("user_name", is_admin_column(F.col("groups")).alias("is_admin"))
+    managers = bounded_broadcast(flagged.where(~F.col("is_admin")).select(F.col("user_name").alias("manager")))
+    admins = admin_logins(principals)
+    reader = "struct<user_name:string,admin:boolean>"
+    admin_readers = F.array(*[F.struct(F.lit(a).alias("user_name"), F.lit(True).alias("admin")) for a in admins]) \
+        if admins else F.array().cast(f"array<{reader}>")
+    manager_reader = F.when(
+        F.col("manager").isNotNull(),
+        F.array(F.struct(F.col("manager").alias("user_name"), F.lit(False).alias("admin"))),
+    ).otherwise(F.array().cast(f"array<{reader}>"))
+    joined = s.join(managers, s.store_id == managers.manager, "left")
+    rows = joined.select(F.explode(F.concat(admin_readers, manager_reader)).alias("reader"), *SILVER_COLUMNS)
+    masked = mask_contacts(rows, ~F.col("reader.admin"))
+    return masked.select(F.col("reader.user_name").alias("user_name"), *SILVER_COLUMNS)
 
 
 _ADMIN = "coalesce(list_contains(p.groups, 'admins'), false)"
