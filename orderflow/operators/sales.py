@@ -84,6 +84,31 @@ def stack_gold(store: DataFrame, category: DataFrame, payment: DataFrame) -> Dat
     )
 
 
+def stacked_gold_one_pass(silver: DataFrame) -> DataFrame:
+    """The three gold tables stacked, from a single scan of silver.
+
+    Grouping sets over (hour, store), (hour, category) and (hour, payment
+    method) aggregate all three in one plan, so silver is read (and its
+    messages decoded) once. ``grouping()`` tells a NULL dimension value
+    from the columns a set leaves out.
+    """
+    rows = with_status(silver).withColumn("event_hour", utc_hour(F.col("event_timestamp")))
+    sets = [["event_hour", "store_id"], ["event_hour", "category"], ["event_hour", "payment_method"]]
+    agg = rows.groupingSets(sets, "event_hour", "store_id", "category", "payment_method").agg(
+        *full_measures(), F.grouping("store_id").alias("g_store"), F.grouping("category").alias("g_category"))
+    is_store, is_category = F.col("g_store") == 0, F.col("g_category") == 0
+    is_payment = ~is_store & ~is_category
+    return agg.select(
+        F.when(is_store, "store").when(is_category, "category").otherwise("payment_method").alias("dimension"),
+        "event_hour",
+        F.when(is_store, F.col("store_id")).when(is_category, F.col("category"))
+        .otherwise(F.col("payment_method")).alias("dimension_value"),
+        "total_revenue", "total_orders",
+        F.when(~is_payment, F.col("avg_order_value")).alias("avg_order_value"),
+        F.when(~is_payment, F.col("total_units_sold")).alias("total_units_sold"),
+    )
+
+
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     return {
         "gold_sales_by_store": sales_by_store(silver),

@@ -12,7 +12,7 @@ from orderflow.functions.money import order_total
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.joins import bounded_broadcast
 from orderflow.operators.quality import SILVER_RULES, keep_condition, quality_report, replace_action
-from orderflow.operators.sales import gold_tables
+from orderflow.operators.sales import stacked_gold_one_pass
 from orderflow.operators.silver import quarantined, standardise, to_silver, with_status
 from orderflow.plans.gold import GOLD_PAYMENT_METHOD_SUMMARY_SQL, GOLD_SALES_BY_CATEGORY_SQL, GOLD_SALES_BY_STORE_SQL
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, STANDARDISED_SQL, bronze, silver
@@ -140,15 +140,10 @@ BRONZE_SILVER_RECONCILIATION_SQL = (
 
 def gold_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event hour: do the three gold tables agree on revenue and orders?"""
-    gold = gold_tables(silver(spark, data_dir))
-    tagged = None
-    for tag, name in (("store", "gold_sales_by_store"), ("category", "gold_sales_by_category"),
-                      ("payment", "gold_payment_method_summary")):
-        part = gold[name].select(F.lit(tag).alias("tag"), "event_hour", "total_revenue", "total_orders")
-        tagged = part if tagged is None else tagged.unionByName(part)
+    tagged = stacked_gold_one_pass(silver(spark, data_dir))
     aggs = []
-    for tag in ("store", "category", "payment"):
-        mine = F.col("tag") == tag
+    for tag, dimension in (("store", "store"), ("category", "category"), ("payment", "payment_method")):
+        mine = F.col("dimension") == dimension
         aggs.append(F.sum(F.when(mine, F.col("total_revenue"))).alias(f"{tag}_revenue"))
         aggs.append(F.sum(F.when(mine, F.col("total_orders"))).alias(f"{tag}_orders"))
     per_hour = tagged.groupBy("event_hour").agg(*aggs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators.forecast import forecast_next_day
-from orderflow.operators.sales import sales_by_category, sales_by_payment, sales_by_store, stack_gold
+from orderflow.operators.sales import sales_by_category, sales_by_payment, sales_by_store, stacked_gold_one_pass
 from orderflow.plans.layers import SILVER_SQL, silver
 
 
@@ -26,8 +26,7 @@ def gold_payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def gold_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three gold tables stacked under a ``dimension`` column, computed in one batch."""
-    s = silver(spark, data_dir)
-    return stack_gold(sales_by_store(s), sales_by_category(s), sales_by_payment(s))
+    return stacked_gold_one_pass(silver(spark, data_dir))
 
 
 def _hourly_sql(dimension: str, full: bool) -> str:
