@@ -1,8 +1,9 @@
 """The restartable medallion refresh: topic -> bronze -> silver -> three gold tables.
 
 Each table is written by its own Structured Streaming query with its own
-checkpoint, run to completion with ``trigger(availableNow=True)`` in a fixed
-order. Bronze and silver use the file sink (exactly once through its
+checkpoint, run to completion with ``trigger(availableNow=True)``: bronze,
+then silver, then the dropped-rows table and the three gold tables side by
+side. Bronze and silver use the file sink (exactly once through its
 metadata log); a silver batch that breaks a fail rule raises inside the
 write, so nothing of it is committed and it fails again on restart. Gold
 aggregates run in update mode with no watermark, so a late event updates its
@@ -190,7 +191,6 @@ def start_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger:
     sales = hourly_sales(reader.parquet(layout.table("silver_orders")), dim,
                          full_measures() if full else revenue_measures())
     path = layout.table(name)
-
     keys = ["event_hour", dim]
 
     def append_version(batch: DataFrame, batch_id: int) -> None:
@@ -235,15 +235,8 @@ def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tu
     q = run_bronze(spark, transport, layout, max_per_trigger, ingested_at)
     report.batches["bronze_orders"] = len(q.recentProgress)
     q = run_silver(spark, layout, rules, max_per_trigger)
-    for progress in q.recentProgress:
-        metrics = progress.observedMetrics.get(RULE_METRICS)
-        if metrics is not None and progress.numInputRows > 0:
-            for rule, action, passed, failed in report_from_metrics(metrics.asDict(), rules):
-                report.rule_counts.append((progress.batchId, rule, action, passed, failed))
+    report.rule_counts = record_rule_counts(spark, q, rules, layout)
     report.batches["silver_orders"] = len(q.recentProgress)
-    if report.rule_counts:
-        spark.createDataFrame(report.rule_counts, "batch_id long, rule string, action string, passed long, failed long") \
-            .write.mode("append").parquet(layout.table("silver_rule_metrics"))
     # Once silver has committed, the quarantine and the three gold tables are
     # independent of each other and run side by side.
     started = {"dropped_orders": start_quarantine(spark, layout, rules, max_per_trigger)}
@@ -255,6 +248,21 @@ def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tu
     return report
 
 
+def record_rule_counts(spark: SparkSession, silver_query: StreamingQuery, rules: tuple[Rule, ...],
+                       layout: Layout) -> list[tuple[int, str, str, int, int]]:
+    """The per-batch rule counts a silver run observed, appended to ``silver_rule_metrics``."""
+    counts = []
+    for progress in silver_query.recentProgress:
+        metrics = progress.observedMetrics.get(RULE_METRICS)
+        if metrics is not None and progress.numInputRows > 0:
+            for rule, action, passed, failed in report_from_metrics(metrics.asDict(), rules):
+                counts.append((progress.batchId, rule, action, passed, failed))
+    if counts:
+        spark.createDataFrame(counts, "batch_id long, rule string, action string, passed long, failed long") \
+            .write.mode("append").parquet(layout.table("silver_rule_metrics"))
+    return counts
+
+
 def write_changes(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], batch_id: int,
                   target: str) -> None:
     """Append the change rows of one micro-batch: key, old and new values, insert or update.
@@ -320,7 +328,8 @@ def backfill(spark: SparkSession, transport: Transport, layout: Layout,
     return version
 
 
-def reprocess_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...]) -> tuple[Layout, RefreshReport]:
+def reprocess_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...],
+                     state_partitions: int | None = None) -> tuple[Layout, RefreshReport]:
     """Rebuild silver from every bronze row under new rules, with gold rebuilt from fresh checkpoints.
 
     Typical use is turning ``valid_product_id`` from fail into drop to get
@@ -332,17 +341,14 @@ def reprocess_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...
     new = layout.next_generation()
     report = RefreshReport()
     q = run_silver(spark, new, rules)
-    for progress in q.recentProgress:
-        metrics = progress.observedMetrics.get(RULE_METRICS)
-        if metrics is not None and progress.numInputRows > 0:
-            for rule, action, passed, failed in report_from_metrics(metrics.asDict(), rules):
-                report.rule_counts.append((progress.batchId, rule, action, passed, failed))
-    run_quarantine(spark, new, rules)
+    report.rule_counts = record_rule_counts(spark, q, rules, new)
+    started = [start_quarantine(spark, new, rules)]
     for name in GOLD:
         path = new.table(name)
         if not _exists(spark, path):
             versioned.create(spark, path, spark.createDataFrame([], _gold_schema(name)).schema)
-        run_gold(spark, new, name)
+        started.append(start_gold(spark, new, name, state_partitions=state_partitions))
+    run_all_to_end(started)
     ensure_tables(spark, new)
     spark.createDataFrame([(new.generation,)], "generation int").write.mode("append").json(new.generations)
     return new, report
