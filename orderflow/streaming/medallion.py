@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.policies import create_secure_view
 from orderflow.operators.quality import SILVER_RULES, Rule, enforce, report_from_metrics, rule_metrics
-from orderflow.operators.sales import hourly_sales, full_measures, revenue_measures, stack_gold
+from orderflow.operators.sales import full_measures, hourly_sales, revenue_measures, stack_gold, stacked_gold_one_pass
 from orderflow.operators.silver import quarantined, standardise, to_silver
 from orderflow.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from orderflow.sources.messages import Transport, read_message_batch, read_message_stream
@@ -48,6 +48,12 @@ GOLD = {
     "gold_sales_by_category": ("category", True),
     "gold_payment_method_summary": ("payment_method", False),
 }
+# Gold table -> its ``dimension`` value in the stacked form.
+GOLD_DIMENSIONS = {
+    "gold_sales_by_store": "store",
+    "gold_sales_by_category": "category",
+    "gold_payment_method_summary": "payment_method",
+}
 RULE_METRICS = "silver_rules"
 PROGRESS_RETENTION = "spark.sql.streaming.numRecentProgressUpdates"
 # Micro-batches whose progress one refresh keeps; a run draining more should set a per-trigger limit.
@@ -309,16 +315,21 @@ def backfill(spark: SparkSession, transport: Transport, layout: Layout,
              rules: tuple[Rule, ...] = SILVER_RULES) -> int:
     """Recompute the three gold tables from the whole message history and publish them as snapshots.
 
-    Silver is materialised first (checkpointed to the shared folder), which
-    checks every message against the rules; if that fails nothing is written
-    and the gold tables are unchanged. Returns the snapshot version.
+    All three tables come from one pass over the messages (grouping sets),
+    checkpointed to the shared folder before anything is written; the pass
+    checks every message against the rules, so if it fails nothing is
+    written and the gold tables are unchanged. Returns the snapshot version.
     """
     ensure_tables(spark, layout)
     shared_root(spark)
-    silver = to_silver(to_bronze(read_message_batch(spark, transport))).checkpoint(eager=True)
+    silver = to_silver(to_bronze(read_message_batch(spark, transport)))
+    # One pass over all messages yields all three tables (gold-sized, so cheap to keep).
+    stacked = stacked_gold_one_pass(silver).checkpoint(eager=True)
     staged = {}
     for name, (dim, full) in GOLD.items():
-        staged[name] = hourly_sales(silver, dim, full_measures() if full else revenue_measures())
+        measures = ["total_revenue", "total_orders"] + (["avg_order_value", "total_units_sold"] if full else [])
+        staged[name] = stacked.where(F.col("dimension") == GOLD_DIMENSIONS[name]).select(
+            "event_hour", F.col("dimension_value").alias(dim), *measures)
     version = max(max(versioned.latest_version(spark, layout.table(n)) for n in GOLD), 0)
     for name, rows in staged.items():
         versioned.write_version(rows, layout.table(name), version, versioned.SNAPSHOT)
