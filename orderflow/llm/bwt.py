@@ -2,9 +2,9 @@
 
 A symbol is eight bytes, so a string is read as eight sequences, one per starting offset, and a window of
 200 bytes is 25 symbols. Each shard sorts its own suffixes once. The merge never sorts suffixes again: it
-keeps only which shard each row of the common order comes from. One pass over the transforms refines that
-interleave by one symbol and marks where neighbouring rows begin to differ. After as many passes as a window
-has symbols, rows between two marks share a whole window.
+keeps the order in which the shards' rows interleave. One pass over the transforms refines that interleave by
+one symbol and marks where neighbouring rows begin to differ; rows that differ from both neighbours are done.
+After as many passes as a window has symbols, the rows that are left share a whole window.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def sorted_suffixes(symbol: np.ndarray, left: np.ndarray) -> np.ndarray:
     while True:
         beyond = np.where(left >= step, rank[np.minimum(places + step, len(rank) - 1)] + 1, 0)
         key = rank * np.int64(len(rank) + int(symbol.max()) + 2) + beyond
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         fresh = np.diff(key[order], prepend=-1) != 0
         if fresh.all():
             return order
@@ -56,42 +56,41 @@ def sorted_suffixes(symbol: np.ndarray, left: np.ndarray) -> np.ndarray:
         step *= 2
 
 
-def repeated_windows(strings: list[bytes], times: list[int], window: int) -> list[np.ndarray]:
-    """Per string, the starts of windows that occur more than once, where string ``i`` stands for ``times[i]`` copies.
+def repeated_windows(strings: list[bytes], window: int) -> list[np.ndarray]:
+    """Per string, the starts of windows that occur more than once in all strings.
 
     ``window`` is a multiple of eight. A window that occurs twice in one string counts as repeated.
     """
     if window % SYMBOL_BYTES:
         raise ValueError(f"window must be a multiple of {SYMBOL_BYTES}")
     text = Strings(strings)
-    suffixes, transforms = [], []
+    suffixes, before, back = [], [], []
     for part in np.array_split(np.arange(len(strings)), min(SHARDS, len(strings))):
-        low, high = text.first[part[0]], text.first[part[-1] + 1]
-        symbol, left = text.symbol[low:high], text.left[low:high]
-        order = sorted_suffixes(symbol, left)
-        length = text.first[text.owner[low:high] + 1] - 1 - text.first[text.owner[low:high]]
-        before = np.where((length - left)[order] >= SYMBOL_BYTES, symbol[np.maximum(order - SYMBOL_BYTES, 0)], 0)
+        low, high = int(text.first[part[0]]), int(text.first[part[-1] + 1])
+        symbol = text.symbol[low:high]
+        order = sorted_suffixes(symbol, text.left[low:high])
+        row = np.empty(len(order), np.int64)
+        row[order] = np.arange(len(order))
+        inside = order - SYMBOL_BYTES >= text.first[text.owner[order + low]] - low
+        earlier = np.where(inside, order - SYMBOL_BYTES, 0)
         suffixes.append(order + low)
-        transforms.append(before)
-    ends = [int((text.symbol[s] == 0).sum()) for s in suffixes]
-    head = np.repeat(np.arange(len(ends)), ends)
-    # Before the first pass no symbol is compared, so all rows form one block.
-    origin = np.concatenate([head, *[np.full(len(s) - e, k) for k, (s, e) in enumerate(zip(suffixes, ends))]])
-    block = np.zeros(len(origin), np.int64)
-    merged = np.empty(len(origin), np.int64)
+        before.append(np.where(inside, symbol[earlier], 0))
+        back.append(row[earlier] + low)
+    place, before, back = np.concatenate(suffixes), np.concatenate(before), np.concatenate(back)
+    # Before the first pass no symbol is compared: the shards follow each other and form one block.
+    rows, block = np.arange(len(place)), np.zeros(len(place), np.int64)
     for _ in range(window // SYMBOL_BYTES):
-        for k, transform in enumerate(transforms):
-            merged[origin == k] = transform
-        order = _stable_order(merged)[len(head):]
-        symbol, old = merged[order], block[order]
-        differs = np.ones(len(order), bool)
-        differs[1:] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
-        origin = np.concatenate([head, origin[order]])
-        block = np.concatenate([np.arange(len(head)), len(head) - 1 + np.cumsum(differs)])
-    place = np.empty(len(origin), np.int64)
-    for k, own in enumerate(suffixes):
-        place[origin == k] = own
-    copies = np.bincount(block, weights=np.asarray(times)[text.owner[place]])
-    found = np.sort(place[(copies[block] > 1) & (text.left[place] >= window)])
+        rows, block = rows[before[rows] > 0], block[before[rows] > 0]
+        if not len(rows):
+            break
+        symbol = before[rows]
+        order = _stable_order(symbol)
+        symbol, old, rows = symbol[order], block[order], back[rows[order]]
+        differs = np.ones(len(order) + 1, bool)
+        differs[1:-1] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
+        # A row alone in its block has met all it shares with others.
+        shared = ~(differs[1:] & differs[:-1])
+        rows, block = rows[shared], np.cumsum(differs[:-1])[shared]
+    found = np.sort(place[rows])
     cuts = np.searchsorted(found, text.first)
     return [found[a:b] - first for a, b, first in zip(cuts[:-1], cuts[1:], text.first)]

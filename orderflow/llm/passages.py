@@ -50,10 +50,10 @@ def text_runs(texts: DataFrame, units: Units, window: int, anchor: int) -> DataF
 
 
 def variants(runs: DataFrame) -> DataFrame:
-    """One row per different run: its first place in document order and how often it occurs."""
-    place = F.struct("doc", "text_hash", "start", "windows")
-    return (runs.groupBy("anchor", "content").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("times"))
-            .select("anchor", "content", "place.*", "times"))
+    """One row per different run: a place in the first document that has it, and how often it occurs."""
+    return runs.groupBy("anchor", "content").agg(
+        F.min("doc").alias("doc"), F.min_by("text_hash", "doc").alias("text_hash"), F.min_by("start", "doc").alias("start"),
+        F.min("windows").alias("windows"), F.count(F.lit(1)).alias("times"))
 
 
 def runs_by_text(chosen: DataFrame, *extra: str) -> DataFrame:

@@ -50,8 +50,9 @@ class Spans:
         return mixed((self.sums[start + length] - self.sums[start]) * self.back[start] + np.asarray(length, np.uint64))
 
     def hash_all(self, length: int) -> np.ndarray:
+        """The hash of every stretch of ``length`` units; its high bits are as good as random."""
         n = len(self.sums) - length
-        return mixed((self.sums[length:] - self.sums[:n]) * self.back[:n] + np.uint64(length))
+        return (self.sums[length:] - self.sums[:n]) * self.back[:n]
 
 
 @dataclass

@@ -53,7 +53,7 @@ def _merge(window: int):
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc", "text_hash", "start"])
         rows = []
-        found = repeated_windows(list(group["stretch"]), list(group["times"]), window)
+        found = repeated_windows(list(group["stretch"]), window)
         for doc, text_hash, start, times, places in zip(group["doc"], group["text_hash"], group["start"], group["times"], found):
             if times == 1 and len(places):
                 first = np.concatenate([[0], np.flatnonzero(np.diff(places) != 1) + 1])
