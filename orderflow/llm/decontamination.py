@@ -112,6 +112,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> Dat
     return out
 
 
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold a window of a benchmark item."""
+    rest = [c for c in docs.columns if c != "text"]
+    found = find_passages(docs, benchmark, rest).where(F.size("hits") == 0)
+    return found.select(*[F.col("raw").cast("string").alias(c) if c == "text" else c for c in docs.columns])
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, the words inside benchmark windows, and the items they come from."""
     found = find_passages(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), ["doc_id"])

@@ -13,9 +13,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderflow.llm.corpus import documents
 
@@ -128,22 +129,22 @@ def train_on(docs: DataFrame, usable: Column, documents_limit: int = SAMPLE_DOCU
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``rejected``, from the whole text alone.
+    """``document`` (the row as it came), ``lang_pred``, ``score`` and ``rejected``, from the whole text alone.
 
     A text that is NULL or has no letters is ``und`` with score 0, and rejected.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent.value.predict(t) for t in batch["text"]]
-            batch["lang_pred"] = [lang for lang, _ in found]
-            batch["score"] = [score for _, score in found]
-            batch["rejected"] = [lang == UNKNOWN or score < sent.value.least_score for lang, score in found]
-            yield batch
+            found = [sent.value.predict(t.as_py()) for t in batch.column(1)]
+            rejected = [lang == UNKNOWN or score < sent.value.least_score for lang, score in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64()), pa.array(rejected, pa.bool_())],
+                names=["document", "lang_pred", "score", "rejected"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInPandas(predict, f"{fields}, lang_pred string, score double, rejected boolean")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(predict, StructType([rows.schema["document"], *StructType.fromDDL("lang_pred string, score double, rejected boolean").fields]))
 
 
 def held_out() -> Column:
@@ -155,5 +156,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, by a model trained on the documents that are not held out."""
     docs = documents(spark, data_dir)
     model = train_on(docs, ~held_out())
-    found = predict_languages(docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out().alias("held_out"), F.col("text").cast("string").alias("text")), model)
-    return found.select("doc_id", "held_out", "lang_pred", "score")
+    found = predict_languages(docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out().alias("held_out"), "text"), model)
+    return found.select("document.doc_id", "document.held_out", "lang_pred", "score")

@@ -13,10 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderflow.llm.corpus import documents, running_totals, staged, word_count
+from orderflow.llm.passages import keyed_texts
+from orderflow.llm.words import word_bounds
 
 BLOCK_WORDS = 256
 OUTPUT_SHARDS = 64
@@ -146,6 +150,46 @@ def source_sizes(sized: DataFrame) -> dict[str | None, int]:
     return {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
 
 
+def _taken_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, owner = [], []
+        for i, (raw, pieces) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+            starts, ends = word_bounds(raw)
+            for turn in sorted({p["turn"] for p in pieces}):
+                runs: list[list[int]] = []
+                for first, n in sorted((p["first_word"], p["words"]) for p in pieces if p["turn"] == turn):
+                    if runs and runs[-1][1] == first:
+                        runs[-1][1] += n
+                    else:
+                        runs.append([first, first + n])
+                whole = runs == [[0, len(starts)]]
+                texts.append((raw if whole else b"\n".join(raw[starts[a]:ends[b - 1]] for a, b in runs)).decode("utf-8", "replace"))
+                owner.append(i)
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner, pa.int64())), pa.array(texts, pa.string())], names=["document", "taken"])
+
+
+def mixed_documents(docs: DataFrame, length: int = BLOCK_WORDS) -> DataFrame:
+    """The mix with the columns of ``docs``: a row for each time a document is taken, with the words taken then.
+
+    A document taken twice has two rows. One of which only some blocks are taken keeps those words. A row that
+    repeats another's id and text is the same document; documents without words add nothing to a mix.
+    """
+    sized = staged(keyed_texts(docs, word_count("text").alias("size"), F.col("source").cast("string").alias("source")).drop("raw")
+                   .dropDuplicates(["doc", "text_hash"]).withColumn("row", F.monotonically_increasing_id()), "document-words")
+    shares = source_targets(source_sizes(sized))
+    blocks = F.array(*[F.lit(max(1, s.blocks(length))) for s in shares], F.lit(1))
+    turn = F.floor(F.col("slot") / blocks[F.col("source_number")]).cast("int")
+    pieces = (mixed_pieces(sized, shares, length).groupBy("row")
+              .agg(F.collect_list(F.struct(turn.alias("turn"), "first_word", "words")).alias("pieces"))
+              .join(sized.select("row", "doc", "text_hash"), "row").drop("row"))
+    rest = [c for c in docs.columns if c != "text"]
+    rows = (keyed_texts(docs, F.struct(*rest).alias("document")).join(pieces, ["doc", "text_hash"]).dropDuplicates(["doc", "text_hash"])
+            .select("document", "raw", "pieces"))
+    taken = rows.mapInArrow(_taken_text, StructType([rows.schema["document"], StructField("taken", StringType())]))
+    return taken.select(*[F.col("taken").alias(c) if c == "text" else F.length("taken").cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
+                          else F.col(f"document.{c}") for c in docs.columns])
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes, repeats counted.
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.rolling import Spans, cut_runs
@@ -23,10 +23,10 @@ RUNS = "doc long, text_hash int, start int, windows int, anchor long, content lo
 WINDOWS = "doc long, text_hash int, start int, anchor long, window long"
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame, *more: str | Column) -> DataFrame:
     """``doc, text_hash, raw``: the id, a hash that tells texts under a repeated id apart, and the UTF-8 text."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash("text").alias("text_hash"),
-                       F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("raw"))
+                       F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("raw"), *more)
 
 
 def _repeat(column: pa.Array, counts: list[int]) -> pa.Array:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.corpus import documents, running_totals, staged
@@ -123,32 +123,66 @@ def pack_evenly(sizes: list[int], shards: int) -> list[int]:
     return out
 
 
+@dataclass(frozen=True)
+class ShardPlan:
+    """Where texts go. Both tables are bounded by the number of shards, so they are broadcast."""
+
+    large: DataFrame
+    places: DataFrame
+
+    def place(self, docs: DataFrame, digest: Column) -> DataFrame:
+        """``docs`` with the column ``shard``, found without moving the rows; ``docs`` has a ``doc_id``."""
+        keyed = docs.withColumn("_digest", digest).join(F.broadcast(self.large), F.col("_digest") == F.col("_large"), "left")
+        return (keyed.join(F.broadcast(self.places), _item(F.col("_digest"), F.col("_pieces")) == F.col("_item"))
+                .drop("_digest", "_large", "_pieces", "_item"))
+
+
+def text_digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256))
+
+
+def _item(digest: Column, pieces: Column) -> Column:
+    """What is packed as one: a parcel of small groups, a large group, or a piece of one too large for a shard."""
+    return (F.when(pieces.isNull(), F.concat(F.lit("parcel "), F.pmod(F.xxhash64(digest), F.lit(PARCELS))))
+            .otherwise(F.concat(F.hex(digest), F.lit(" "), F.pmod(F.xxhash64("doc_id"), pieces))))
+
+
+def plan_shards(sized: DataFrame, shards: int) -> ShardPlan:
+    """Pack the groups of equal ``digest`` by their ``size``; ``sized`` has ``doc_id, digest, size``."""
+    spark = sized.sparkSession
+    total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    share = max(1, total // shards)
+    groups = sized.groupBy("digest").agg(F.sum("size").alias("bytes")).where(F.col("bytes") * FINENESS > share)
+    pieces = F.when(F.col("bytes") > share, F.ceil(F.col("bytes") * PIECES / share)).otherwise(1).cast("long")
+    # At most FINENESS x shards groups can be this large.
+    large = staged(groups.select(F.col("digest").alias("_large"), pieces.alias("_pieces")), "large-groups")
+    items = (sized.join(F.broadcast(large), F.col("digest") == F.col("_large"), "left")
+             .groupBy(_item(F.col("digest"), F.col("_pieces")).alias("item")).agg(F.sum("size").alias("bytes")).orderBy("item").collect())
+    placed = pack_evenly([r["bytes"] for r in items], shards)
+    return ShardPlan(large, spark.createDataFrame([(r["item"], s) for r, s in zip(items, placed)], "_item string, shard int"))
+
+
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id, size, text_crc32, digest``; ``size`` is the text's UTF-8 bytes plus 8, and 8 for a NULL text."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
+                       F.crc32(text).alias("text_crc32"), text_digest().alias("digest"))
+
+
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row; ``slot`` numbers the rows of a shard from 0.
 
-    ``size`` is the text's UTF-8 bytes plus 8. A NULL text weighs 8 and is grouped with empty texts. Repeated
-    rows are separate rows of one group.
+    A NULL text is grouped with empty texts. Repeated rows are separate rows of one group.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    sized = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
-                               F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("digest"),
-                               F.monotonically_increasing_id().alias("row")), "document-sizes")
-    rows, total = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    share = max(1, total // shards)
-    groups = sized.groupBy("digest").agg(F.sum("size").alias("bytes"))
-    large = groups.where(F.col("bytes") * FINENESS > share).withColumn(
-        "pieces", F.when(F.col("bytes") > share, F.ceil(F.col("bytes") * PIECES / share)).otherwise(1).cast("long"))
-    # At most FINENESS x shards groups can be large.
-    large = F.broadcast(staged(large.select("digest", "pieces"), "large-groups"))
-    keyed = sized.join(large, "digest", "left").withColumn(
-        "item", F.when(F.col("pieces").isNull(), F.concat(F.lit("parcel "), F.pmod(F.xxhash64("digest"), F.lit(PARCELS))))
-        .otherwise(F.concat(F.hex("digest"), F.lit(" "), F.pmod(F.xxhash64("row"), F.col("pieces")))))
-    items = keyed.groupBy("item").agg(F.sum("size").alias("bytes")).orderBy("item").collect()
-    placed = pack_evenly([r["bytes"] for r in items], shards)
-    where = spark.createDataFrame([(r["item"], s) for r, s in zip(items, placed)], "item string, shard int")
-    packed = keyed.join(F.broadcast(where), "item").select("doc_id", "size", "text_crc32", "shard", "row")
-    return running_totals(packed, ["shard"], ["row"], F.lit(1), "slot", rows).drop("row")
+    sized = staged(document_sizes(docs).withColumn("row", F.monotonically_increasing_id()), "document-sizes")
+    packed = plan_shards(sized, shards).place(sized, F.col("digest")).select("doc_id", "size", "text_crc32", "shard", "row")
+    return running_totals(packed, ["shard"], ["row"], F.lit(1), "slot", sized.count()).drop("row")
+
+
+def sharded_documents(docs: DataFrame, shards: int) -> DataFrame:
+    """``docs`` with the column ``shard``, ready to be written partitioned by it."""
+    plan = plan_shards(staged(document_sizes(docs), "document-sizes"), shards)
+    return plan.place(docs.drop("shard"), text_digest())
 
 
 def documents_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from orderflow.llm.rolling import BYTE_UNITS, covered
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 40
 # Bytes of text merged at once, on average.
-GROUP_BYTES = 48_000
+GROUP_BYTES = 20_000
 # An anchor with more text around it than this is too large for one merge; its windows are counted by hash.
 MOST_BYTES = 8_000_000
 STRETCHES = "bucket long, doc long, text_hash int, start int, times long, stretch binary"
