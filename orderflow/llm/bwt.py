@@ -17,8 +17,8 @@ SHARDS = 4
 
 def _stable_order(symbols: np.ndarray) -> np.ndarray:
     """Stable order of non-negative integers by 16-bit digits, which numpy sorts by counting."""
-    order = np.argsort((symbols & 0xFFFF).astype(np.uint16), kind="stable")
-    return order if symbols.max() < 1 << 16 else order[np.argsort((symbols[order] >> 16).astype(np.uint16), kind="stable")]
+    order = np.argsort(symbols.astype(np.uint16), kind="stable")
+    return order if symbols.dtype == np.uint16 else order[np.argsort((symbols[order] >> 16).astype(np.uint16), kind="stable")]
 
 
 class Strings:
@@ -77,20 +77,22 @@ def repeated_windows(strings: list[bytes], window: int) -> list[np.ndarray]:
         before.append(np.where(inside, symbol[earlier], 0))
         back.append(row[earlier] + low)
     place, before, back = np.concatenate(suffixes), np.concatenate(before), np.concatenate(back)
+    before = before.astype(np.uint16 if before.max() < 1 << 16 else np.uint32)
     # Before the first pass no symbol is compared: the shards follow each other and form one block.
-    rows, block = np.arange(len(place)), np.zeros(len(place), np.int64)
+    rows, block = np.arange(len(place)), np.zeros(len(place), np.int32)
     for _ in range(window // SYMBOL_BYTES):
-        rows, block = rows[before[rows] > 0], block[before[rows] > 0]
-        if not len(rows):
-            break
         symbol = before[rows]
-        order = _stable_order(symbol)
+        inner = np.flatnonzero(symbol)
+        if not len(inner):
+            rows = rows[:0]
+            break
+        order = inner[_stable_order(symbol[inner])]
         symbol, old, rows = symbol[order], block[order], back[rows[order]]
         differs = np.ones(len(order) + 1, bool)
         differs[1:-1] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
         # A row alone in its block has met all it shares with others.
         shared = ~(differs[1:] & differs[:-1])
-        rows, block = rows[shared], np.cumsum(differs[:-1])[shared]
+        rows, block = rows[shared], np.cumsum(differs[:-1], dtype=np.int32)[shared]
     found = np.sort(place[rows])
     cuts = np.searchsorted(found, text.first)
     return [found[a:b] - first for a, b, first in zip(cuts[:-1], cuts[1:], text.first)]

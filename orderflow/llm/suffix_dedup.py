@@ -23,7 +23,7 @@ from orderflow.llm.passages import NO_ID, keyed_texts, runs_by_text, text_runs,
 from orderflow.llm.rolling import BYTE_UNITS, covered
 
 WINDOW_BYTES = 200
-ANCHOR_BYTES = 40
+ANCHOR_BYTES = 64
 # Bytes of text merged at once, on average.
 GROUP_BYTES = 20_000
 # An anchor with more text around it than this is too large for one merge; its windows are counted by hash.
@@ -64,7 +64,7 @@ def _merge(window: int):
 
 def repeated_strings(texts: DataFrame, window: int = WINDOW_BYTES, anchor: int = ANCHOR_BYTES) -> DataFrame:
     """Runs of windows that occur more than once: ``doc, text_hash, start, windows``."""
-    runs = text_runs(texts, _bytes, window, anchor)
+    runs = staged(text_runs(texts, _bytes, window, anchor), "text-runs")
     known = staged(variants(runs), "text-stretches")
     whole = runs.join(known.where("times > 1").select("anchor", "content"), ["anchor", "content"]).select("doc", "text_hash", "start", "windows")
     size = F.sum(F.col("windows") + window - 1)
