@@ -142,7 +142,8 @@ def mixed_pieces(sized: DataFrame, shares: list[Share], length: int = BLOCK_WORD
               .withColumn("from", F.greatest("start", F.col("block") * length))
               .withColumn("words", F.least(end, (F.col("block") + 1) * length) - F.col("from"))
               .select("source_number", "block", "row", (F.col("from") - F.col("start")).alias("first_word"), "words"))
-    return slots.join(pieces, ["source_number", "block"])
+    # Both sides grow with the corpus, although the draws behind the slots look small to the planner.
+    return slots.hint("merge").join(pieces, ["source_number", "block"])
 
 
 def source_sizes(sized: DataFrame) -> dict[str | None, int]:
