@@ -25,22 +25,24 @@ from pyspark.sql import functions as F
 
 from orderflow.schemas import ORDER_COLUMNS, ORDER_SCHEMA, STRING_FIELDS
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
-_ORDER_DDL = ", ".join(f"`{n}` {t.simpleString()}" for n, t in ((f.name, f.dataType) for f in ORDER_SCHEMA.fields))
+_JSON_OPTIONS = "map('allowNonNumericNumbers', 'false', 'allowSingleQuotes', 'false')"
+_ORDER_DDL = ", ".join(f"`{n}`: {t.simpleString()}" for n, t in ((f.name, f.dataType) for f in ORDER_SCHEMA.fields))
 
 
-def _json_text(value: Column) -> Column:
-    return value.cast("string")
+def _only_element(value: str, kind: str) -> str:
+    """SQL that reads a value as the one element of a JSON array, so that text after the first object is refused."""
+    parsed = f"from_json(concat('[', CAST({value} AS STRING), ']'), 'ARRAY<{kind}>', {_JSON_OPTIONS})"
+    return f"get(transform(filter(array({parsed}), a -> size(a) = 1), a -> a[0]), 0)"
 
 
-def typed_order(value: Column) -> Column:
-    """The typed ``from_json`` struct of the order fields (one parse per row)."""
-    return F.from_json(_json_text(value), ORDER_SCHEMA, _JSON_OPTIONS)
+def typed_order(value: str) -> Column:
+    """The typed struct of the order fields from the value column (by name); one parse per row."""
+    return F.expr(typed_order_sql(f"`{value}`"))
 
 
 def typed_order_sql(value: str) -> str:
-    """SQL of the typed ``from_json`` struct for a raw value expression."""
-    return f"from_json(CAST({value} AS STRING), '{_ORDER_DDL}', map('allowNonNumericNumbers', 'false'))"
+    """SQL of the typed struct for a raw value expression."""
+    return _only_element(value, f"STRUCT<{_ORDER_DDL}>")
 
 
 def order_field_sql(typed: str, value: str, name: str) -> str:
@@ -76,9 +78,9 @@ def decode_order(value: str = "value") -> Column:
     return F.expr("struct(" + ", ".join(order_field_sql(typed, f"`{value}`", n) for n in ORDER_COLUMNS) + ")")
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the bytes or text parse as one JSON object."""
-    return F.json_object_keys(_json_text(value)).isNotNull()
+def is_json_object(value: str) -> Column:
+    """True when the bytes or text of the column (by name) are one JSON object and nothing else."""
+    return F.expr(f"{_only_element(f'`{value}`', 'MAP<STRING, STRING>')} IS NOT NULL")
 
 
 def encode_order(*columns: str | Column) -> Column:

@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # local@domain: exactly one '@', both parts non-empty, no white space, a '.' in the domain.
-EMAIL_FORM = r"^[^@ \t\n\r\f\x0B]+@[^@ \t\n\r\f\x0B]*\.[^@ \t\n\r\f\x0B]*$"
+# White space is any Unicode separator or control space.
+EMAIL_FORM = r"^[^@\p{Z}\t\n\r\f\x0B\x85]+@[^@\p{Z}\t\n\r\f\x0B\x85]*\.[^@\p{Z}\t\n\r\f\x0B\x85]*\z"
 # Separators a phone may carry; they are removed before counting digits.
 PHONE_SEPARATORS = r"[ +()\-]"
-PHONE_FORM = r"^[0-9]{8,}$"
+PHONE_FORM = r"^[0-9]{8,}\z"
 
 
 def email_is_malformed(email: Column) -> Column:

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sent doubles are read back as the decimal they were written as (shortest
-# repr), with up to six fractional digits.
-MONEY_DECIMAL = "decimal(18,6)"
-
-
-def as_decimal(c: Column) -> Column:
-    """The double as a decimal; NaN, infinities and overflow give NULL."""
-    return c.try_cast(MONEY_DECIMAL)
+# Price and discount with seven decimals each times a 32-bit quantity fit the 38 digits Spark computes exactly.
+PRICE = "decimal(15,7)"
+DISCOUNT = "decimal(10,7)"
+QUANTITY = "decimal(10,0)"
 
 
 def order_total(unit_price: Column, quantity: Column, discount: Column) -> Column:
-    """unit_price x quantity x (1 - discount), exact, rounded half up to cents (decimal)."""
-    gross = as_decimal(unit_price) * quantity.cast("decimal(10,0)")
-    return F.round(gross * (F.lit(1).cast("decimal(1,0)") - as_decimal(discount)), 2)
+    """unit_price x quantity x (1 - discount), rounded half up to cents once (decimal).
+
+    Doubles are read as the decimals they were written as. A price or discount that does not fit its decimal
+    is computed in double precision, so no order goes without a total; NaN and infinities give NULL.
+    """
+    price, off = unit_price.try_cast(PRICE), discount.try_cast(DISCOUNT)
+    exact = price * (F.lit(1).cast("decimal(1,0)") - off) * quantity.cast(QUANTITY)
+    fits = (price.cast("double") == unit_price) & (off.cast("double") == discount)
+    rough = (unit_price * quantity * (F.lit(1.0) - discount)).try_cast("decimal(38,9)")
+    return F.when(fits, F.round(exact, 2).cast("decimal(38,2)")).otherwise(F.round(rough, 2).cast("decimal(38,2)"))

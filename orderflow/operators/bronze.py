@@ -35,7 +35,7 @@ def to_bronze(
         *[F.col(c) for c in keep],
         F.col("offset"),
         F.col("timestamp").alias("kafka_timestamp"),
-        typed_order(F.col("value")).alias("typed"),
+        typed_order("value").alias("typed"),
         F.col("value"),
         _ingest_time(ingested_at).alias("ingested_at"),
     )

@@ -70,21 +70,15 @@ def register_policy_functions(spark: SparkSession) -> None:
               "RETURN concat(repeat('*', greatest(char_length(phone) - 2, 0)), right(phone, 2))")
 
 
-# Largest number of admin logins expanded per row.
-ADMIN_LIMIT = 10_000
+def admin_logins(principals: DataFrame) -> Column:
+    """The admin logins of a principals table (``user_name``, ``groups``) as one array, aggregated once per query."""
+    admins = principals.where(is_admin_column(F.col("groups")) & F.col("user_name").isNotNull())
+    return F.coalesce(admins.agg(F.sort_array(F.collect_list("user_name"))).scalar(), F.array().cast("array<string>"))
 
 
-def admin_logins(principals: DataFrame, limit: int = ADMIN_LIMIT) -> list[str]:
-    """The admin logins of a principals table (``user_name``, ``groups``), checked to be at most ``limit``."""
-    rows = principals.where(is_admin_column(F.col("groups"))).select("user_name").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} admin logins")
-    return sorted(r.user_name for r in rows)
-
-
-def for_each_admin(df: DataFrame, admins: list[str], column: str = "user_name") -> DataFrame:
+def for_each_admin(df: DataFrame, admins: Column, column: str = "user_name") -> DataFrame:
     """Every row of ``df`` once per admin login (admins see everything)."""
-    return df.select(F.explode(F.array(*[F.lit(a) for a in admins])).alias(column), *df.columns)
+    return df.withColumn("_admins", admins).select(F.explode("_admins").alias(column), *df.columns)
 
 
 def _session_is_admin(principals_table: str) -> str:

@@ -10,14 +10,13 @@ from orderflow.functions.codec import is_json_object, order_fields, typed_order
 from orderflow.functions.eventtime import utc_hour
 from orderflow.functions.money import order_total
 from orderflow.operators.bronze import to_bronze
-from orderflow.operators.joins import bounded_broadcast
 from orderflow.operators.quality import SILVER_RULES, keep_condition, quality_report, replace_action
 from orderflow.operators.sales import stacked_gold_one_pass
 from orderflow.operators.silver import quarantined, standardise, to_silver, with_status
 from orderflow.plans.gold import GOLD_PAYMENT_METHOD_SUMMARY_SQL, GOLD_SALES_BY_CATEGORY_SQL, GOLD_SALES_BY_STORE_SQL
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, STANDARDISED_SQL, bronze, silver
 from orderflow.schemas import ORDER_COLUMNS, PAYMENT_METHODS
-from orderflow.sources.tables import read_messages_spread, read_table
+from orderflow.sources.tables import read_messages, read_table
 
 _VALID_STATUSES = "('PLACED', 'CONFIRMED', 'CANCELLED')"
 
@@ -48,13 +47,13 @@ DROPPED_ROWS_QUARANTINE_SQL = (
 
 def poison_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose decoded product_id is NULL: they would make the silver update fail."""
-    m = read_messages_spread(spark, data_dir)
+    m = read_messages(spark, data_dir)
     b = to_bronze(m.select("topic", "partition", "offset", "timestamp", "value", F.col("value").alias("raw")),
                   keep=("topic", "partition", "raw"))
     poison = b.where(F.col("product_id").isNull())
     return poison.select(
         "topic", "partition", "offset",
-        F.when(is_json_object(F.col("raw")), F.lit("missing_product_id")).otherwise(F.lit("not_an_object")).alias("reason"),
+        F.when(is_json_object("raw"), F.lit("missing_product_id")).otherwise(F.lit("not_an_object")).alias("reason"),
         F.make_valid_utf8(F.col("raw").cast("string")).alias("value_text"),
     )
 
@@ -68,16 +67,16 @@ POISON_MESSAGE_REPORT_SQL = (
 
 def field_type_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order field: messages carrying the key with a non-null value, those decoded to NULL, and misses."""
-    m = read_messages_spread(spark, data_dir)
+    m = read_messages(spark, data_dir)
     text = F.col("value").cast("string")
     variant_schema = T.StructType([T.StructField(n, T.VariantType(), True) for n in ORDER_COLUMNS])
     rows = m.select(
         F.inline(F.array(F.struct(
             F.col("value"),
             F.from_json(text, variant_schema).alias("raw"),
-            typed_order(F.col("value")).alias("typed"),
+            typed_order("value").alias("typed"),
         )))
-    ).where(is_json_object(F.col("value")))
+    ).where(is_json_object("value"))
     decoded = rows.select("raw", F.struct(*order_fields("typed", "value")).alias("dec"))
     aggs = [F.count(F.lit(1)).alias("objects")]
     for name in ORDER_COLUMNS:
@@ -215,22 +214,21 @@ ORDER_TOTAL_CHECK_SQL = (
 def domain_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows outside the value domains the producer promises, one row per check."""
     s = silver(spark, data_dir)
-    stores = bounded_broadcast(read_table(spark, data_dir, "store_directory")
+    stores = (read_table(spark, data_dir, "store_directory")
                                .select(F.col("store_id").alias("known_store"))
                                .dropDuplicates(["known_store"]))
-    products = bounded_broadcast(read_table(spark, data_dir, "product_catalog")
+    products = (read_table(spark, data_dir, "product_catalog")
                                  .select(F.col("product_id").alias("known_product"))
                                  .dropDuplicates(["known_product"]))
     rows = (s.join(stores, s.store_id == stores.known_store, "left")
              .join(products, s.product_id == products.known_product, "left"))
-    fine = F.lit(0.01).cast("decimal(3,2)")
     checks = {
         "quantity_range": F.col("quantity").between(1, 5),
         "discount_range": F.col("discount").between(0.0, 0.20),
-        "discount_cents": F.col("discount").try_cast("decimal(30,9)") % fine == 0,
-        "total_cents": F.col("total_amount").try_cast("decimal(30,9)") % fine == 0,
+        "discount_cents": F.col("discount") == F.round("discount", 2),
+        "total_cents": F.col("total_amount") == F.round("total_amount", 2),
         "payment_method_known": F.col("payment_method").isin(*PAYMENT_METHODS),
-        "customer_id_form": F.col("customer_id").rlike(r"^C[0-9]+$"),
+        "customer_id_form": F.col("customer_id").rlike(r"^C[0-9]+\z"),
         "store_id_known": F.col("known_store").isNotNull(),
         "product_id_known": F.col("known_product").isNotNull(),
     }
@@ -261,7 +259,7 @@ DOMAIN_VIOLATION_REPORT_SQL = " UNION ALL ".join(
 def product_catalog_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders whose product fields disagree with the product catalog."""
     s = silver(spark, data_dir)
-    cat = bounded_broadcast(read_table(spark, data_dir, "product_catalog").select(
+    cat = (read_table(spark, data_dir, "product_catalog").select(
         F.col("product_id").alias("cat_id"), F.col("product_name").alias("cat_name"),
         F.col("category").alias("cat_category"), F.col("list_price").alias("cat_price"),
         F.col("active").alias("cat_active")))
@@ -297,8 +295,8 @@ PRODUCT_CATALOG_CONFORMANCE_SQL = (
 def unknown_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue and orders carried by store ids the store directory does not know."""
     directory = read_table(spark, data_dir, "store_directory")
-    known = bounded_broadcast(directory.select(F.col("store_id").alias("known")).dropDuplicates(["known"]))
-    loose = bounded_broadcast(directory.select(F.lower(F.trim("store_id")).alias("loose"))
+    known = directory.select(F.col("store_id").alias("known")).dropDuplicates(["known"])
+    loose = (directory.select(F.lower(F.trim("store_id")).alias("loose"))
                               .dropDuplicates(["loose"]))
     confirmed = with_status(silver(spark, data_dir))
     unknown = confirmed.join(known, confirmed.store_id == known.known, "left_anti")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.masks import mask_email, mask_phone
-from orderflow.operators.joins import bounded_broadcast
-from orderflow.operators.policies import admin_logins, for_each_admin, is_admin_column, mask_contacts
+from orderflow.operators.policies import admin_logins, is_admin_column, mask_contacts
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, bronze, silver
 from orderflow.schemas import SILVER_COLUMNS
 from orderflow.sources.tables import read_table
@@ -36,23 +35,20 @@ def governed_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as each principal sees it: one row per (reader, visible row), masked for non-admins.
 
     One pass over silver: each row is left-joined to the manager login equal
-    to its store id (the principal side is broadcast when its size allows;
-    logins are unique, so no row is multiplied), then emitted once per
-    reader: every admin from a bounded, checked list, plus that manager.
+    to its store id (logins are unique, so no row is multiplied), then emitted
+    once per reader: every admin, plus that manager.
     """
     s = silver(spark, data_dir)
     principals = read_table(spark, data_dir, "principals")
     flagged = principals.select("user_name", is_admin_column(F.col("groups")).alias("is_admin"))
-    managers = bounded_broadcast(flagged.where(~F.col("is_admin")).select(F.col("user_name").alias("manager")))
-    admins = admin_logins(principals)
+    managers = flagged.where(~F.col("is_admin")).select(F.col("user_name").alias("manager"))
+    admin_readers = F.transform("_admins", lambda a: F.struct(a.alias("user_name"), F.lit(True).alias("admin")))
     reader = "struct<user_name:string,admin:boolean>"
-    admin_readers = F.array(*[F.struct(F.lit(a).alias("user_name"), F.lit(True).alias("admin")) for a in admins]) \
-        if admins else F.array().cast(f"array<{reader}>")
     manager_reader = F.when(
         F.col("manager").isNotNull(),
         F.array(F.struct(F.col("manager").alias("user_name"), F.lit(False).alias("admin"))),
     ).otherwise(F.array().cast(f"array<{reader}>"))
-    joined = s.join(managers, s.store_id == managers.manager, "left")
+    joined = s.join(managers, s.store_id == managers.manager, "left").withColumn("_admins", admin_logins(principals))
     rows = joined.select(F.explode(F.concat(admin_readers, manager_reader)).alias("reader"), *SILVER_COLUMNS)
     masked = mask_contacts(rows, ~F.col("reader.admin"))
     return masked.select(F.col("reader.user_name").alias("user_name"), *SILVER_COLUMNS)
@@ -75,12 +71,12 @@ def principal_visible_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per principal: admin flag, masking, and how many silver rows and stores the row filter lets through."""
     per_store = silver(spark, data_dir).groupBy("store_id").agg(F.count(F.lit(1)).alias("rows"))
     # One aggregated row: what an admin sees.
-    totals = per_store.agg(F.sum("rows").alias("all_rows"), F.count("store_id").alias("all_stores")).first()
+    totals = per_store.agg(F.struct(F.sum("rows").alias("all_rows"), F.count("store_id").alias("all_stores"))).scalar()
     principals = _principals(spark, data_dir)
-    own = principals.join(bounded_broadcast(per_store), principals.user_name == per_store.store_id, "left")
+    own = principals.join(per_store, principals.user_name == per_store.store_id, "left").withColumn("totals", totals)
     own_rows = F.coalesce(F.col("rows"), F.lit(0))
-    visible_rows = F.when(F.col("is_admin"), F.lit(totals.all_rows or 0)).otherwise(own_rows)
-    visible_stores = F.when(F.col("is_admin"), F.lit(totals.all_stores or 0)).otherwise(
+    visible_rows = F.when(F.col("is_admin"), F.coalesce(F.col("totals.all_rows"), F.lit(0))).otherwise(own_rows)
+    visible_stores = F.when(F.col("is_admin"), F.col("totals.all_stores")).otherwise(
         F.when(own_rows > 0, F.lit(1)).otherwise(F.lit(0)))
     return own.select(
         "user_name", "is_admin", (~F.col("is_admin")).alias("masked"),

@@ -13,14 +13,14 @@ from orderflow.operators.sales import hourly_sales
 from orderflow.operators.silver import with_status
 from orderflow.plans.layers import BRONZE_SQL, SILVER_ORDERS_SQL, SILVER_SQL, STANDARDISED_SQL, bronze, silver
 from orderflow.schemas import ORDER_COLUMNS
-from orderflow.sources.tables import read_messages_spread, read_table
+from orderflow.sources.tables import read_messages, read_table
 from orderflow.streaming import medallion
 from orderflow.streaming.workspace import Layout, new_run_root
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's value decoded into the 16 typed order fields."""
-    m = read_messages_spread(spark, data_dir)
+    m = read_messages(spark, data_dir)
     return m.select("topic", "partition", "offset", decode_order("value").alias("o")).select(
         "topic", "partition", "offset", *[F.col("o")[c].alias(c) for c in ORDER_COLUMNS])
 
@@ -75,10 +75,7 @@ def row_filter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     principals = read_table(spark, data_dir, "principals")
     p = principals.select("user_name", is_admin_column(F.col("groups")).alias("is_admin"))
     managers = p.where(~F.col("is_admin")).join(s, p.user_name == s.store_id, "inner").select("user_name", "store_id", "rows")
-    admins = admin_logins(principals)
-    if not admins:
-        return managers
-    return managers.unionByName(for_each_admin(s, admins))
+    return managers.unionByName(for_each_admin(s, admin_logins(principals)))
 
 
 ROW_FILTER_STORE_SQL = (

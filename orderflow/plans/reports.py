@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.eventtime import utc_day, utc_hour
 from orderflow.functions.contact import email_is_malformed, phone_is_malformed
-from orderflow.operators.joins import bounded_broadcast
 from orderflow.operators.quality import SILVER_RULES
 from orderflow.operators.forecast import hour_of_day
 from orderflow.operators.sales import daily_sales, sales_by_store
@@ -92,7 +91,7 @@ TOP_PRODUCTS_BY_UNITS_DAILY_SQL = (
 
 def sales_by_city_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly confirmed revenue, orders and active stores per region and city."""
-    stores = bounded_broadcast(read_table(spark, data_dir, "store_directory").select("store_id", "city", "region"))
+    stores = read_table(spark, data_dir, "store_directory").select("store_id", "city", "region")
     rows = with_status(silver(spark, data_dir)).join(stores, "store_id", "inner")
     return rows.groupBy(utc_hour(_event()).alias("event_hour"), "region", "city").agg(
         F.sum("total_amount").alias("total_revenue"),
@@ -331,7 +330,7 @@ def sales_rollup_by_region_category_day(spark: SparkSession, data_dir: str) -> D
     category row, 1 for a region subtotal and 3 for the day's total. Orders
     of store ids the directory does not know are left out.
     """
-    stores = bounded_broadcast(read_table(spark, data_dir, "store_directory").select("store_id", "region"))
+    stores = read_table(spark, data_dir, "store_directory").select("store_id", "region")
     rows = with_status(silver(spark, data_dir)).join(stores, "store_id", "inner").withColumn(
         "event_day", utc_day(_event()))
     sets = [["event_day", "region", "category"], ["event_day", "region"], ["event_day"]]

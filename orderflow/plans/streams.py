@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.merge import merge_messages
 from orderflow.plans.layers import BRONZE_SQL
 from orderflow.sources.messages import Transport
-from orderflow.sources.tables import read_messages
+from orderflow.sources.tables import read_messages, table_path
 from orderflow.streaming import medallion, windowed
 from orderflow.streaming.workspace import Layout, new_run_root
 
@@ -21,8 +21,9 @@ TOPIC = "order-events"
 
 
 def topic_folder(data_dir: str) -> Transport:
-    """The data folder's ``order_messages`` file as a message folder."""
-    return Transport(topic=TOPIC, folder=data_dir, glob="order_messages.parquet")
+    """The data folder's ``order_messages`` table as a message folder."""
+    # The pattern also finds the table stored as a folder of files.
+    return Transport(topic=TOPIC, folder=f"{table_path(data_dir, 'order_messages')}*")
 
 
 def _state(spark: SparkSession) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.codec import order_field, typed_order
 from orderflow.plans.layers import BRONZE_SQL
-from orderflow.sources.tables import read_messages, read_messages_spread
+from orderflow.sources.tables import read_messages
 
 POSITION = ("topic", "partition", "offset")
 
@@ -127,11 +127,11 @@ def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     order id, the broker time and a 128-bit payload fingerprint travel
     through the shuffles, never the payload itself.
     """
-    m = read_messages_spread(spark, data_dir)
+    m = read_messages(spark, data_dir)
     fp1, fp2 = _fingerprint("value")
     decoded = m.select(
         *POSITION, "timestamp", fp1.alias("fp1"), fp2.alias("fp2"),
-        F.inline(F.array(F.struct(typed_order(F.col("value")).alias("typed"), F.col("value")))),
+        F.inline(F.array(F.struct(typed_order("value").alias("typed"), F.col("value")))),
     )
     order_id = order_field("typed", "value", "order_id")
     # Copies at a position are identical, so grouping by position, order id and

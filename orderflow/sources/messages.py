@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.schemas import MESSAGE_SCHEMA
+from orderflow.sources.tables import read_file_stream
 
 SCRAM_LOGIN = "org.apache.kafka.common.security.scram.ScramLoginModule"
 
@@ -45,12 +46,11 @@ def kafka_options(
 
 @dataclass(frozen=True)
 class Transport:
-    """Where messages live: ``folder`` for the Parquet transport, else Kafka ``options``."""
+    """Where messages live: ``folder`` for the Parquet transport (a path or pattern), else Kafka ``options``."""
 
     topic: str
     folder: str | None = None
     options: dict[str, str] = field(default_factory=dict)
-    glob: str | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -65,12 +65,7 @@ def read_message_stream(spark: SparkSession, transport: Transport, max_per_trigg
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         return reader.load()
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if transport.glob:
-        reader = reader.option("pathGlobFilter", transport.glob)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.parquet(transport.folder)
+    return read_file_stream(spark, MESSAGE_SCHEMA, transport.folder, max_per_trigger)
 
 
 def read_message_batch(spark: SparkSession, transport: Transport) -> DataFrame:
@@ -78,10 +73,7 @@ def read_message_batch(spark: SparkSession, transport: Transport) -> DataFrame:
     if transport.is_kafka:
         opts = {k: v for k, v in transport.options.items() if k != "topic"}
         return spark.read.format("kafka").options(**opts).load()
-    reader = spark.read.schema(MESSAGE_SCHEMA)
-    if transport.glob:
-        reader = reader.option("pathGlobFilter", transport.glob)
-    return reader.parquet(transport.folder)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(transport.folder)
 
 
 def _next_offset(spark: SparkSession, folder: str) -> int:

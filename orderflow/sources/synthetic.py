@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.eventtime import format_utc
 from orderflow.functions.money import order_total
-from orderflow.operators.joins import BROADCAST_ROW_LIMIT
 from orderflow.schemas import ORDER_COLUMNS, ORDER_STATUSES, PAYMENT_METHODS
 
 # Syllables that invented customer names are built from.
@@ -42,17 +41,23 @@ def _uuid4(seed: int, idx: Column) -> Column:
                        F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12))
 
 
+ROWS_PER_BLOCK = 100_000
+
+
 def _indexed(df: DataFrame, key: str, index: str) -> tuple[DataFrame, int]:
-    """Dimension rows with a dense 0-based index in key order, and their count.
+    """Dimension rows with a dense 0-based index, and their count.
 
-    The index is a global ordering, so the dimension must be small enough to
-    broadcast; larger dimensions are refused rather than sorted in one task.
+    Rows are numbered within hashed blocks that follow each other, so no task sorts the whole dimension.
     """
-    n = df.limit(BROADCAST_ROW_LIMIT + 1).count()
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"dimension has more than {BROADCAST_ROW_LIMIT} rows")
-    ranked = df.withColumn(index, F.row_number().over(Window.orderBy(key)) - 1)
-    return F.broadcast(ranked), n
+    n = df.count()
+    blocks = n // ROWS_PER_BLOCK + 1
+    dealt = df.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+    sizes = dealt.groupBy("_block").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_block").orderBy(key)) - 1
+    ranked = dealt.withColumn("_within", within).join(starts, "_block").withColumn(index, F.col("_start") + F.col("_within"))
+    return ranked.drop("_block", "_within", "_start"), n
 
 
 def synthetic_orders(spark: SparkSession, n: int, seed: int, start: dt.datetime,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,36 +22,21 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_messages")
 
 
-# Scans with at most this many splits may be spread over the cores; each
-# split is at most spark.sql.files.maxPartitionBytes, so the exchange stays small.
-SPREAD_MAX_SPLITS = 16
+# Files count as new however old their date is: Spark's default would skip a late copy after seven days.
+EVERY_AGE = "36500d"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small scan over the cluster's cores before costly per-row work.
-
-    A small topic dump is often one Parquet row group, which Spark reads as a
-    single task; JSON decoding is the costly step, so spreading it pays for
-    the extra exchange. Only scans of a few splits (and fewer than the
-    cores) are spread; anything larger is decoded where it is read, so a big
-    input is never shuffled just to use more cores.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores and splits <= SPREAD_MAX_SPLITS else df
-
-
-def read_messages_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``read_messages``, spread over the cores for decoding."""
-    return spread(read_messages(spark, data_dir))
+def read_file_stream(spark: SparkSession, schema: StructType, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of the Parquet files under ``path``, old and new, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", EVERY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def read_table_stream(spark: SparkSession, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The rows newly added to a catalog table, as a stream (file-sink tables are read through their log)."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", EVERY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.table(name)

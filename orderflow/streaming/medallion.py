@@ -28,7 +28,7 @@ from orderflow.operators.sales import full_measures, hourly_sales, revenue_measu
 from orderflow.operators.silver import quarantined, standardise, to_silver
 from orderflow.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from orderflow.sources.messages import Transport, read_message_batch, read_message_stream
-from orderflow.sources.tables import read_table_stream
+from orderflow.sources.tables import read_file_stream
 from orderflow.streaming import versioned
 from orderflow.streaming.workspace import Layout, shared_root
 
@@ -97,7 +97,7 @@ def ensure_tables(spark: SparkSession, layout: Layout) -> None:
             f"CREATE OR REPLACE VIEW {layout.qualified(name)} COMMENT '{comment}' "
             f"TBLPROPERTIES ('quality' = '{quality}') AS "
             f"SELECT event_hour, {dim}, " + ", ".join(f"v.{c} AS {c}" for c in values)
-            + f" FROM (SELECT event_hour, {dim}, max_by(struct({', '.join(values)}), struct(batch_id, seq)) AS v "
+            + f" FROM (SELECT event_hour, {dim}, max_by(struct({', '.join(values)}), struct(total_orders, batch_id, seq)) AS v "
             f"FROM parquet.`{path}` WHERE batch_id >= "
             f"(SELECT max(batch_id) FROM json.`{path}/_snapshots`) GROUP BY event_hour, {dim})"
         )
@@ -146,7 +146,7 @@ def run_bronze(spark: SparkSession, transport: Transport, layout: Layout,
 
 def run_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
                max_per_trigger: int | None = None) -> StreamingQuery:
-    standard = standardise(read_table_stream(spark, layout.qualified("bronze_orders"), max_per_trigger))
+    standard = standardise(read_file_stream(spark, BRONZE_SCHEMA, layout.table("bronze_orders"), max_per_trigger))
     checked = enforce(standard.observe(RULE_METRICS, *rule_metrics(rules)), rules)
     writer = (checked.writeStream.format("parquet")
               .option("path", layout.table("silver_orders"))
@@ -165,10 +165,7 @@ def run_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SI
 def start_quarantine(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
                      max_per_trigger: int | None = None) -> StreamingQuery:
     """Start streaming the bronze rows a drop rule removes into the ``dropped_orders`` table."""
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    rows = quarantined(reader.parquet(layout.table("bronze_orders")), rules)
+    rows = quarantined(read_file_stream(spark, BRONZE_SCHEMA, layout.table("bronze_orders"), max_per_trigger), rules)
     return (rows.writeStream.format("parquet")
             .option("path", layout.table("dropped_orders"))
             .option("checkpointLocation", layout.checkpoint("dropped_orders"))
@@ -191,10 +188,7 @@ def start_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger:
     and new values of every key it touched) to ``<name>_changes``.
     """
     dim, full = GOLD[name]
-    reader = spark.readStream.schema(SILVER_SCHEMA)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    sales = hourly_sales(reader.parquet(layout.table("silver_orders")), dim,
+    sales = hourly_sales(read_file_stream(spark, SILVER_SCHEMA, layout.table("silver_orders"), max_per_trigger), dim,
                          full_measures() if full else revenue_measures())
     path = layout.table(name)
     keys = ["event_hour", dim]
@@ -278,7 +272,8 @@ def write_changes(spark: SparkSession, batch: DataFrame, path: str, keys: list[s
     ``read_changes`` removes).
     """
     values = [c for c in batch.columns if c not in keys]
-    before = versioned.resolve(versioned.read_versions(spark, path).where(F.col(versioned.VERSION) < batch_id), keys)
+    before = versioned.resolve(versioned.read_versions(spark, path).where(
+        (F.col(versioned.VERSION) < batch_id) | (F.col(versioned.SEQ) == versioned.SNAPSHOT)), keys)
     old = before.select(*[F.col(k).alias(f"old_{k}") for k in keys], *[F.col(v).alias(f"old_{v}") for v in values])
     cond = None
     for k in keys:

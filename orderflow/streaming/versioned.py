@@ -2,7 +2,9 @@
 
 Layout: ``<path>/batch_id=<n>/`` holds the rows written by version ``n``;
 each row carries ``seq`` (0 for a micro-batch delta, 1 for a full snapshot).
-The current row of a key is the one with the greatest ``(batch_id, seq)``.
+Sales are only ever added, so the current row of a key is the one that counts
+the most orders; of equal ones it is the latest. A stream that is still behind
+a backfill therefore never takes a total back, and one that is ahead wins.
 Keys may be NULL, so versions are resolved by grouping, never by an
 equi-join.
 
@@ -24,6 +26,7 @@ from orderflow.streaming.workspace import shared_root
 
 VERSION = "batch_id"
 SEQ = "seq"
+PROGRESS = "total_orders"
 DELTA, SNAPSHOT = 0, 1
 _MARKERS = "_snapshots"
 
@@ -40,7 +43,8 @@ def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def write_version(df: DataFrame, path: str, version: int, seq: int = DELTA) -> None:
-    """Append rows as version ``version`` (idempotent for identical replays)."""
+    """Append rows as version ``version``, or as the latest snapshot's if that is higher (idempotent for replays)."""
+    version = max(version, snapshot_floor(df.sparkSession, path))
     df.withColumn(SEQ, F.lit(seq)).write.mode("append").parquet(f"{path}/{VERSION}={version}")
 
 
@@ -60,10 +64,10 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """One current row per key: the row of the greatest (batch_id, seq)."""
+    """One current row per key: the row with the most orders, then of the greatest (batch_id, seq)."""
     values = [c for c in versions.columns if c not in keys and c not in (VERSION, SEQ)]
     latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.struct(VERSION, SEQ)).alias("v"))
+        F.max_by(F.struct(*values), F.struct(PROGRESS, VERSION, SEQ)).alias("v"))
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators.sales import full_measures
 from orderflow.operators.silver import with_status
 from orderflow.schemas import SILVER_SCHEMA
+from orderflow.sources.tables import read_file_stream
 from orderflow.streaming.medallion import run_to_end, start_with_partitions
 from orderflow.streaming.workspace import Layout
 
@@ -37,10 +38,7 @@ def run_closed_sales(spark: SparkSession, layout: Layout, delay: str = "2 hours"
 
     ``state_partitions`` sets the state-store partitions of a new checkpoint.
     """
-    reader = spark.readStream.schema(SILVER_SCHEMA)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    sales = closed_hourly_sales(reader.parquet(layout.table("silver_orders")), delay)
+    sales = closed_hourly_sales(read_file_stream(spark, SILVER_SCHEMA, layout.table("silver_orders"), max_per_trigger), delay)
     writer = (sales.writeStream.outputMode("append").format("parquet")
               .option("path", layout.table(TABLE)).option("checkpointLocation", layout.checkpoint(TABLE))
               .queryName(f"{layout.env}_{TABLE}").trigger(availableNow=True))

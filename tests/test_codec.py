@@ -49,7 +49,7 @@ def test_non_objects_give_all_null(spark, payload):
 
 def test_is_json_object(spark):
     df = messages(spark, [event(), "[1]", "oops", "{}"])
-    assert [r[0] for r in df.select(is_json_object(F.col("value"))).collect()] == [True, False, False, True]
+    assert [r[0] for r in df.select(is_json_object("value")).collect()] == [True, False, False, True]
 
 
 def test_encode_then_decode_round_trip(spark):
