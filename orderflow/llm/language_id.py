@@ -60,8 +60,11 @@ class LanguageModel:
     temperature: float = 1.0
     least_score: float = 0.0
 
-    def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        scores = (counts @ self.table + self.bias) / self.temperature
+    def scores(self, counts: np.ndarray) -> np.ndarray:
+        return counts @ self.table + self.bias
+
+    def probabilities(self, scores: np.ndarray) -> np.ndarray:
+        scores = scores / self.temperature
         scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
         return scores / scores.sum(axis=-1, keepdims=True)
 
@@ -69,7 +72,7 @@ class LanguageModel:
         """Language and calibrated score; ``und`` and 0 for a text without letters."""
         if not text or not LETTER.search(text) or not self.languages:
             return UNKNOWN, 0.0
-        p = self.probabilities(mean_counts(text))
+        p = self.probabilities(self.scores(mean_counts(text)))
         return self.languages[int(p.argmax())], float(min(1.0, p.max()))
 
 
@@ -80,7 +83,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0
     if not languages:
         return LanguageModel([], np.zeros((ROWS, 0), np.float32), np.zeros(0, np.float32))
     rng = np.random.default_rng(seed)
-    counts = np.stack([mean_counts(t) for t in texts])
+    # Kept sparse: a text has few of all rows, and only a batch at a time is laid out in full.
+    sparse = [(np.flatnonzero(c), c[c > 0]) for c in map(mean_counts, texts)]
     y = np.array([languages.index(x) for x in labels])
     held = np.arange(len(y)) % 5 == 4
     fit = np.flatnonzero(~held)
@@ -88,10 +92,17 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0
     linear = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
     scale = np.float32(np.sqrt(ROWS))
+
+    def laid_out(part: np.ndarray) -> np.ndarray:
+        x = np.zeros((len(part), ROWS), np.float32)
+        for i, j in enumerate(part):
+            x[i, sparse[j][0]] = sparse[j][1]
+        return x
+
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for part in np.array_split(rng.permutation(fit), max(1, len(fit) // 32)):
-            x = counts[part] * scale
+            x = laid_out(part) * scale
             hidden = x @ embed
             score = hidden @ linear + bias
             p = np.exp(score - score.max(axis=1, keepdims=True))
@@ -104,11 +115,14 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0
             embed -= step * 10 * (x.T @ back)
     model = LanguageModel(languages, (embed * scale) @ linear, bias)
     if held.any():
+        rows = np.flatnonzero(held)
+        scores = np.concatenate([model.scores(laid_out(part)) for part in np.array_split(rows, len(rows) // 64 + 1)])
+
         def loss(t: float) -> float:
             model.temperature = t
-            return float(-np.log(model.probabilities(counts[held])[np.arange(held.sum()), y[held]] + 1e-9).mean())
+            return float(-np.log(model.probabilities(scores)[np.arange(len(rows)), y[rows]] + 1e-9).mean())
         model.temperature = min((0.25 * 1.25 ** i for i in range(20)), key=loss)
-        right = model.probabilities(counts[held]).max(axis=1)
+        right = model.probabilities(scores).max(axis=1)
         model.least_score = float(min(0.5, np.quantile(right, rejected_share)))
     return model
 
