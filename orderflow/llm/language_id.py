@@ -151,13 +151,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent.value.predict(t.as_py()) for t in batch.column(1)]
+            found = [sent.value.predict(t.as_py()) for t in batch.column(0).field("text")]
             rejected = [lang == UNKNOWN or score < sent.value.least_score for lang, score in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64()), pa.array(rejected, pa.bool_())],
                 names=["document", "lang_pred", "score", "rejected"])
 
-    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("document"))
     return rows.mapInArrow(predict, StructType([rows.schema["document"], *StructType.fromDDL("lang_pred string, score double, rejected boolean").fields]))
 
 
