@@ -1,3 +1,5 @@
+import pytest
+
 from orderflow.__main__ import main
 from orderflow.jobs import all_jobs
 
@@ -24,3 +26,15 @@ def test_refresh_command_streams_a_message_folder(spark, small_dir, tmp_path, ca
     assert main(["refresh", "--folder", folder, "--root", root, "--env", "prod"]) == 0
     assert "valid_product_id (fail) passed 950 failed 0" in capsys.readouterr().out
     assert read_gold(spark, Layout(root, "prod"), "gold_sales_by_store").count() > 0
+
+
+def test_broker_login_reads_the_password_from_the_environment(monkeypatch):
+    from orderflow.__main__ import PASSWORD_VARIABLE, broker_options
+    assert "kafka.sasl.jaas.config" not in broker_options("b:9092", "t", None)
+    monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)
+    with pytest.raises(ValueError):
+        broker_options("b:9092", "t", "reader")
+    # A made-up password.
+    monkeypatch.setenv(PASSWORD_VARIABLE, "pw-for-test")
+    options = broker_options("b:9092", "t", "reader")
+    assert options["kafka.security.protocol"] == "SASL_SSL" and 'password="pw-for-test"' in options["kafka.sasl.jaas.config"]
