@@ -44,7 +44,7 @@ def stream_rule_metrics_per_batch(spark: SparkSession, data_dir: str) -> DataFra
     """Pass and fail counts of each expectation for every silver micro-batch of a refresh."""
     layout = Layout(new_run_root(spark, "rule-metrics"), "dev")
     medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=_state(spark))
-    return spark.read.parquet(layout.table("silver_rule_metrics"))
+    return medallion.read_rule_counts(spark, layout)
 
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.policies import create_secure_view
-from orderflow.operators.quality import SILVER_RULES, Rule, enforce, report_from_metrics, rule_metrics
+from orderflow.operators.quality import SILVER_RULES, Rule, enforce, quality_report
 from orderflow.operators.sales import full_measures, hourly_sales, revenue_measures, stack_gold, stacked_gold_one_pass
 from orderflow.operators.silver import quarantined, standardise, to_silver
 from orderflow.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
@@ -54,10 +54,8 @@ GOLD_DIMENSIONS = {
     "gold_sales_by_category": "category",
     "gold_payment_method_summary": "payment_method",
 }
-RULE_METRICS = "silver_rules"
-PROGRESS_RETENTION = "spark.sql.streaming.numRecentProgressUpdates"
-# Micro-batches whose progress one refresh keeps; a run draining more should set a per-trigger limit.
-MAX_BATCHES_PER_RUN = 100_000
+RULE_COUNTS = "silver_rule_metrics"
+RULE_COUNTS_SCHEMA = "batch_id long, rule string, action string, passed long, failed long"
 
 
 @dataclass
@@ -74,9 +72,19 @@ def _gold_schema(name: str):
     return ", ".join(cols)
 
 
-def ensure_tables(spark: SparkSession, layout: Layout) -> None:
-    """Create the environment's schema, its tables (with comment and quality property) and gold views."""
+def ensure_tables(spark: SparkSession, layout: Layout, publish: bool = False) -> bool:
+    """Create what is missing of the environment's tables, with comment and quality property, and its gold views.
+
+    Catalog names stay with the root folder that took them first: for another root nothing in the catalog
+    changes, its tables are read by path, and the result is False. Only ``publish`` points names that this
+    root holds already at the layout's generation.
+    """
+    for name in GOLD:
+        if not _exists(spark, layout.table(name)):
+            versioned.create(spark, layout.table(name), spark.createDataFrame([], _gold_schema(name)).schema)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.schema}")
+    if not _holds_names(spark, layout):
+        return False
     for name, schema in (("bronze_orders", BRONZE_SCHEMA), ("silver_orders", SILVER_SCHEMA),
                          ("dropped_orders", QUARANTINE_SCHEMA)):
         comment, quality = TABLES[name]
@@ -85,22 +93,36 @@ def ensure_tables(spark: SparkSession, layout: Layout) -> None:
             f"CREATE TABLE IF NOT EXISTS {layout.qualified(name)} ({cols}) USING parquet "
             f"LOCATION '{layout.table(name)}' COMMENT '{comment}' TBLPROPERTIES ('quality' = '{quality}')"
         )
-        spark.sql(f"ALTER TABLE {layout.qualified(name)} SET LOCATION '{layout.table(name)}'")
+        if publish:
+            spark.sql(f"ALTER TABLE {layout.qualified(name)} SET LOCATION '{layout.table(name)}'")
     for name in GOLD:
         path = layout.table(name)
-        if not _exists(spark, path):
-            versioned.create(spark, path, spark.createDataFrame([], _gold_schema(name)).schema)
         dim = GOLD[name][0]
         comment, quality = TABLES[name]
         values = ["total_revenue", "total_orders"] + (["avg_order_value", "total_units_sold"] if GOLD[name][1] else [])
         spark.sql(
-            f"CREATE OR REPLACE VIEW {layout.qualified(name)} COMMENT '{comment}' "
+            f"CREATE {'OR REPLACE VIEW' if publish else 'VIEW IF NOT EXISTS'} {layout.qualified(name)} COMMENT '{comment}' "
             f"TBLPROPERTIES ('quality' = '{quality}') AS "
             f"SELECT event_hour, {dim}, " + ", ".join(f"v.{c} AS {c}" for c in values)
             + f" FROM (SELECT event_hour, {dim}, max_by(struct({', '.join(values)}), struct(total_orders, batch_id, seq)) AS v "
             f"FROM parquet.`{path}` WHERE batch_id >= "
             f"(SELECT max(batch_id) FROM json.`{path}/_snapshots`) GROUP BY event_hour, {dim})"
         )
+    return True
+
+
+def _holds_names(spark: SparkSession, layout: Layout) -> bool:
+    """Whether the catalog schema is free or belongs to the layout's root, by where its bronze table lies."""
+    name = layout.qualified("bronze_orders")
+    if not spark.catalog.tableExists(name):
+        return True
+    held = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    return _full_path(spark, held) == _full_path(spark, layout.table("bronze_orders"))
+
+
+def _full_path(spark: SparkSession, path: str) -> str:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -144,22 +166,45 @@ def run_bronze(spark: SparkSession, transport: Transport, layout: Layout,
     )
 
 
+def start_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
+                 max_per_trigger: int | None = None) -> StreamingQuery:
+    standard = standardise(read_file_stream(spark, BRONZE_SCHEMA, layout.table("bronze_orders"), max_per_trigger))
+    return (enforce(standard, rules).writeStream.format("parquet")
+            .option("path", layout.table("silver_orders"))
+            .option("checkpointLocation", layout.checkpoint("silver_orders"))
+            .queryName(f"{layout.env}_silver_orders").trigger(availableNow=True).start())
+
+
 def run_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
                max_per_trigger: int | None = None) -> StreamingQuery:
+    return run_to_end(start_silver(spark, layout, rules, max_per_trigger))
+
+
+def start_rule_counts(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...], counted: list[tuple],
+                      max_per_trigger: int | None = None) -> StreamingQuery:
+    """Start counting, per micro-batch of bronze rows, how many pass and fail each rule.
+
+    The counts have a checkpoint of their own, so they outlive a silver batch that fails. They are appended to
+    the ``silver_rule_metrics`` table and to ``counted``.
+    """
+    path = layout.table(RULE_COUNTS)
+    if not _exists(spark, path):
+        spark.createDataFrame([], RULE_COUNTS_SCHEMA).write.mode("append").parquet(path)
+
+    def append_counts(batch: DataFrame, batch_id: int) -> None:
+        rows = [(batch_id, *row) for row in quality_report(batch, rules).collect()]
+        spark.createDataFrame(rows, RULE_COUNTS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        counted.extend(rows)
+
     standard = standardise(read_file_stream(spark, BRONZE_SCHEMA, layout.table("bronze_orders"), max_per_trigger))
-    checked = enforce(standard.observe(RULE_METRICS, *rule_metrics(rules)), rules)
-    writer = (checked.writeStream.format("parquet")
-              .option("path", layout.table("silver_orders"))
-              .option("checkpointLocation", layout.checkpoint("silver_orders"))
-              .queryName(f"{layout.env}_silver_orders").trigger(availableNow=True))
-    # Keep the progress (and so the rule counts) of every batch this run drains.
-    previous = spark.conf.get(PROGRESS_RETENTION)
-    spark.conf.set(PROGRESS_RETENTION, str(MAX_BATCHES_PER_RUN))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(PROGRESS_RETENTION, previous)
-    return run_to_end(query)
+    return (standard.writeStream.foreachBatch(append_counts)
+            .option("checkpointLocation", layout.checkpoint(RULE_COUNTS))
+            .queryName(f"{layout.env}_{RULE_COUNTS}").trigger(availableNow=True).start())
+
+
+def read_rule_counts(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The stored counts; a batch replayed after a crash has appended the same rows twice."""
+    return spark.read.parquet(layout.table(RULE_COUNTS)).distinct()
 
 
 def start_quarantine(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
@@ -227,15 +272,15 @@ def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tu
             state_partitions: int | None = None, changes: bool = False) -> RefreshReport:
     """Carry new messages through bronze, silver and gold, in that order; resume from the checkpoints.
 
-    Rule pass and fail counts of every silver micro-batch are returned and
-    appended to the ``silver_rule_metrics`` table.
+    Rule pass and fail counts per micro-batch are returned and appended to the
+    ``silver_rule_metrics`` table, also when a rule makes silver fail.
     """
     ensure_tables(spark, layout)
     report = RefreshReport()
     q = run_bronze(spark, transport, layout, max_per_trigger, ingested_at)
     report.batches["bronze_orders"] = len(q.recentProgress)
-    q = run_silver(spark, layout, rules, max_per_trigger)
-    report.rule_counts = record_rule_counts(spark, q, rules, layout)
+    q, _ = run_all_to_end([start_silver(spark, layout, rules, max_per_trigger),
+                           start_rule_counts(spark, layout, rules, report.rule_counts, max_per_trigger)])
     report.batches["silver_orders"] = len(q.recentProgress)
     # Once silver has committed, the quarantine and the three gold tables are
     # independent of each other and run side by side.
@@ -248,21 +293,6 @@ def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tu
     return report
 
 
-def record_rule_counts(spark: SparkSession, silver_query: StreamingQuery, rules: tuple[Rule, ...],
-                       layout: Layout) -> list[tuple[int, str, str, int, int]]:
-    """The per-batch rule counts a silver run observed, appended to ``silver_rule_metrics``."""
-    counts = []
-    for progress in silver_query.recentProgress:
-        metrics = progress.observedMetrics.get(RULE_METRICS)
-        if metrics is not None and progress.numInputRows > 0:
-            for rule, action, passed, failed in report_from_metrics(metrics.asDict(), rules):
-                counts.append((progress.batchId, rule, action, passed, failed))
-    if counts:
-        spark.createDataFrame(counts, "batch_id long, rule string, action string, passed long, failed long") \
-            .write.mode("append").parquet(layout.table("silver_rule_metrics"))
-    return counts
-
-
 def write_changes(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], batch_id: int,
                   target: str) -> None:
     """Append the change rows of one micro-batch: key, old and new values, insert or update.
@@ -346,8 +376,7 @@ def reprocess_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...
     """
     new = layout.next_generation()
     report = RefreshReport()
-    q = run_silver(spark, new, rules)
-    report.rule_counts = record_rule_counts(spark, q, rules, new)
+    run_all_to_end([start_silver(spark, new, rules), start_rule_counts(spark, new, rules, report.rule_counts)])
     started = [start_quarantine(spark, new, rules)]
     for name in GOLD:
         path = new.table(name)
@@ -355,7 +384,7 @@ def reprocess_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...
             versioned.create(spark, path, spark.createDataFrame([], _gold_schema(name)).schema)
         started.append(start_gold(spark, new, name, state_partitions=state_partitions))
     run_all_to_end(started)
-    ensure_tables(spark, new)
+    ensure_tables(spark, new, publish=True)
     spark.createDataFrame([(new.generation,)], "generation int").write.mode("append").json(new.generations)
     return new, report
 
@@ -366,7 +395,8 @@ def bind_policies(spark: SparkSession, layout: Layout, principals_location: str)
     Plain SQL on the view gets the store row filter and the contact masks for
     the session user (``current_user()``); gold keeps reading unfiltered silver.
     """
-    ensure_tables(spark, layout)
+    if not ensure_tables(spark, layout):
+        raise ValueError(f"{layout.schema} names the tables of another root; give the layout a database of its own")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {layout.qualified('principals')} USING parquet "
               f"LOCATION '{principals_location}'")
     return create_secure_view(spark, layout.qualified("silver_orders_governed"),

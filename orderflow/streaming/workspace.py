@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +41,8 @@ class Layout:
     root: str
     env: str = "dev"
     generation: int = 0
+    # Catalog schema of the tables; the environment's own if empty.
+    database: str = ""
 
     def __post_init__(self) -> None:
         if self.env not in ENVIRONMENTS:
@@ -48,7 +50,7 @@ class Layout:
 
     @property
     def schema(self) -> str:
-        return f"{self.env}_retail"
+        return self.database or f"{self.env}_retail"
 
     def _base(self, name: str) -> str:
         if name in SHARED or self.generation == 0:
@@ -63,7 +65,7 @@ class Layout:
 
     def next_generation(self) -> "Layout":
         """The same environment with fresh silver and downstream tables and checkpoints; bronze is shared."""
-        return Layout(self.root, self.env, self.generation + 1)
+        return replace(self, generation=self.generation + 1)
 
     @property
     def generations(self) -> str:

@@ -62,7 +62,7 @@ def test_restartable_refresh_with_late_data_and_a_failing_batch(spark):
 
 def test_stream_equals_batch_for_split_input_then_compaction(spark, small_dir):
     root = new_run_root(spark, "split")
-    layout = Layout(root, "prod")
+    layout = Layout(root, "prod", database="split_retail")
     transport = Transport(topic="orders", folder=f"{root}/topic")
     source = read_messages(spark, small_dir)
     for part in range(8):
@@ -105,12 +105,12 @@ def _close(a, b, keys=None):
 def test_tables_carry_comment_and_layer_and_envs_stay_apart(spark):
     root = new_run_root(spark, "meta")
     for env in ("dev", "prod"):
-        medallion.ensure_tables(spark, Layout(root, env))
-    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES dev_retail.silver_orders").collect()}
+        medallion.ensure_tables(spark, Layout(root, env, database=f"{env}_meta"))
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES dev_meta.silver_orders").collect()}
     assert props["quality"] == "silver"
-    desc = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED prod_retail.bronze_orders").collect()}
+    desc = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED prod_meta.bronze_orders").collect()}
     assert "Order messages" in desc["Comment"] and "prod" in desc["Location"]
-    gold_props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES dev_retail.gold_sales_by_store").collect()}
+    gold_props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES dev_meta.gold_sales_by_store").collect()}
     assert gold_props["quality"] == "gold"
 
 
@@ -150,7 +150,7 @@ def test_reprocess_with_drop_recovers_from_a_poison_message(spark):
     from orderflow.operators.quality import SILVER_RULES, replace_action
     from orderflow.streaming.workspace import current_layout
     root = new_run_root(spark, "reprocess")
-    layout = Layout(root, "dev")
+    layout = Layout(root, "dev", database="reprocess_retail")
     transport = Transport(topic="orders", folder=f"{root}/topic")
     publish_events(spark, transport, [("10:05", 100.0), ("10:40", 50.0)])
     medallion.refresh(spark, transport, layout)
@@ -159,10 +159,10 @@ def test_reprocess_with_drop_recovers_from_a_poison_message(spark):
         medallion.refresh(spark, transport, layout)
     relaxed = replace_action(SILVER_RULES, "valid_product_id", "drop")
     new, report = medallion.reprocess_silver(spark, layout, relaxed)
-    assert current_layout(spark, root, "dev") == new
+    assert current_layout(spark, root, "dev").generation == new.generation == 1
     assert revenue_by_hour(spark, new) == {10: 150.0, 11: 1.0} and silver_rows(spark, new) == 3
     assert sum(r[4] for r in report.rule_counts if r[1] == "valid_product_id") == 1
-    assert spark.table("dev_retail.silver_orders").count() == 3
+    assert spark.table("reprocess_retail.silver_orders").count() == 3
     publish_events(spark, transport, [("12:00", 5.0)])
     medallion.refresh(spark, transport, new, rules=relaxed)
     assert revenue_by_hour(spark, new) == {10: 150.0, 11: 1.0, 12: 5.0}
@@ -228,7 +228,7 @@ def test_change_feed_matches_gold_before_and_after_each_batch(spark):
 def test_bound_policies_give_plain_sql_the_filter(spark, small_dir):
     import os
     root = new_run_root(spark, "bind")
-    layout = Layout(root, "dev")
+    layout = Layout(root, "dev", database="bind_retail")
     transport = Transport(topic="orders", folder=f"{root}/topic")
     write_messages(read_messages(spark, small_dir).select("value"), transport)
     medallion.refresh(spark, transport, layout)
@@ -236,3 +236,38 @@ def test_bound_policies_give_plain_sql_the_filter(spark, small_dir):
     me = spark.sql("SELECT current_user()").first()[0]
     expected = spark.read.parquet(layout.table("silver_orders")).where(F.col("store_id") == me).count()
     assert spark.sql(f"SELECT count(*) FROM {view}").first()[0] == expected
+
+
+def test_rule_counts_outlive_a_failing_batch_and_short_progress(spark):
+    root = new_run_root(spark, "counts")
+    layout = Layout(root, "dev")
+    transport = Transport(topic="orders", folder=f"{root}/topic")
+    previous = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        for i in range(5):
+            publish_events(spark, transport, [(f"1{i}:00", 1.0)])
+        medallion.refresh(spark, transport, layout, max_per_trigger=1)
+        publish_events(spark, transport, [("16:00", 1.0), ("16:10", 3.0, None)])
+        with pytest.raises(RuntimeError, match="valid_product_id"):
+            medallion.refresh(spark, transport, layout, max_per_trigger=1)
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", previous)
+    stored = medallion.read_rule_counts(spark, layout).where("rule = 'valid_product_id'")
+    counts = stored.groupBy("batch_id").agg(F.sum("passed"), F.sum("failed")).orderBy("batch_id").collect()
+    assert sum(r[1] for r in counts) == 6 and sum(r[2] for r in counts) == 1 and len(counts) >= 6
+
+
+def test_two_roots_keep_their_rows_and_the_first_keeps_the_names(spark):
+    layouts = [Layout(new_run_root(spark, f"root-{i}"), "dev", database="shared_retail") for i in range(2)]
+    for turn in range(2):
+        for i, layout in enumerate(layouts):
+            transport = Transport(topic="orders", folder=f"{layout.root}/topic")
+            publish_events(spark, transport, [(f"1{turn}:00", 10.0 ** i)])
+            medallion.refresh(spark, transport, layout)
+    assert revenue_by_hour(spark, layouts[0]) == {10: 1.0, 11: 1.0}
+    assert revenue_by_hour(spark, layouts[1]) == {10: 10.0, 11: 10.0}
+    assert {r.total_revenue for r in spark.table("shared_retail.gold_sales_by_store").collect()} == {1.0}
+    assert not medallion.ensure_tables(spark, layouts[1])
+    with pytest.raises(ValueError, match="another root"):
+        medallion.bind_policies(spark, layouts[1], "unused")
