@@ -88,7 +88,6 @@ def rule_metrics(rules: tuple[Rule, ...]) -> list[Column]:
     return out
 
 
-
 def quality_report(df: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """One row per rule: ``rule, action, passed, failed``, from one aggregation pass."""
     wide = df.agg(*rule_metrics(rules))
