@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.bronze import to_bronze
-from orderflow.streaming.workspace import shared_root
 
 POSITION = ["topic", "partition", "offset"]
+# The table is partitioned by ranges of this many offsets, so a merge reads only the ranges it delivers to.
+OFFSETS_PER_RANGE = 1_000_000
+RANGE = "offset_range"
 
 
 def merge_messages(spark: SparkSession, messages: DataFrame, path: str) -> int:
@@ -17,19 +19,21 @@ def merge_messages(spark: SparkSession, messages: DataFrame, path: str) -> int:
     Copies within the delivery are collapsed first (rows sharing a position
     are identical); positions already stored are removed with an anti-join
     on the three key columns only. Merging the same delivery again, or the
-    same messages split differently, leaves the table unchanged. Returns the
-    number of rows appended.
+    same messages split differently, leaves the table unchanged, also after
+    a merge that broke off. Returns the number of rows appended.
     """
-    shared_root(spark)
+    in_range = F.floor(F.col("offset") / OFFSETS_PER_RANGE).cast("long")
     fresh = messages.dropDuplicates(POSITION)
     if _has_table(spark, path):
-        stored = spark.read.parquet(path).select(*POSITION)
-        fresh = fresh.join(stored, POSITION, "left_anti")
-    rows = to_bronze(fresh, keep=("topic", "partition")).checkpoint(eager=True)
-    added = rows.count()
-    if added:
-        rows.write.mode("append").parquet(path)
-    return added
+        low, high = messages.agg(F.min(in_range), F.max(in_range)).first()
+        # A first merge that broke off leaves no file to take the schema from.
+        schema = to_bronze(messages, keep=("topic", "partition")).withColumn(RANGE, in_range).schema
+        stored = spark.read.schema(schema).parquet(path).where(F.col(RANGE).between(low, high))
+        fresh = fresh.join(stored.select(*POSITION), POSITION, "left_anti")
+    appended = Observation()
+    rows = to_bronze(fresh, keep=("topic", "partition")).withColumn(RANGE, in_range)
+    rows.observe(appended, F.count(F.lit(1)).alias("rows")).write.partitionBy(RANGE).mode("append").parquet(path)
+    return appended.get["rows"]
 
 
 def _has_table(spark: SparkSession, path: str) -> bool:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.eventtime import utc_day, utc_hour
 from orderflow.operators.silver import with_status
 
+# How many sales a stored total is made of.
+SALES_ROWS = "sales_rows"
 DIMENSIONS = {"store": "store_id", "category": "category", "payment_method": "payment_method"}
 
 
@@ -84,8 +86,8 @@ def stack_gold(store: DataFrame, category: DataFrame, payment: DataFrame) -> Dat
     )
 
 
-def stacked_gold_one_pass(silver: DataFrame) -> DataFrame:
-    """The three gold tables stacked, from a single scan of silver.
+def by_gold_key(silver: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+    """Aggregates of confirmed sales per key of each gold table, stacked: ``dimension, event_hour, dimension_value, ...``.
 
     Grouping sets over (hour, store), (hour, category) and (hour, payment
     method) aggregate all three in one plan, so silver is read (and its
@@ -95,20 +97,27 @@ def stacked_gold_one_pass(silver: DataFrame) -> DataFrame:
     rows = with_status(silver).withColumn("event_hour", utc_hour(F.col("event_timestamp")))
     sets = [["event_hour", "store_id"], ["event_hour", "category"], ["event_hour", "payment_method"]]
     agg = rows.groupingSets(sets, "event_hour", "store_id", "category", "payment_method").agg(
-        *full_measures(), F.grouping("store_id").alias("g_store"), F.grouping("category").alias("g_category"))
+        *[value.alias(name) for name, value in aggregates.items()],
+        F.grouping("store_id").alias("g_store"), F.grouping("category").alias("g_category"))
     is_store, is_category = F.col("g_store") == 0, F.col("g_category") == 0
-    is_payment = ~is_store & ~is_category
     return agg.select(
         F.when(is_store, "store").when(is_category, "category").otherwise("payment_method").alias("dimension"),
         "event_hour",
         F.when(is_store, F.col("store_id")).when(is_category, F.col("category"))
         .otherwise(F.col("payment_method")).alias("dimension_value"),
-        "total_revenue", "total_orders",
-        F.when(~is_payment, F.col("avg_order_value")).alias("avg_order_value"),
-        F.when(~is_payment, F.col("total_units_sold")).alias("total_units_sold"),
+        *aggregates,
     )
 
 
+def stacked_gold_one_pass(silver: DataFrame) -> DataFrame:
+    """The three gold tables stacked, from a single scan of silver. ``sales_rows`` counts the rows behind each result."""
+    stacked = by_gold_key(silver, {
+        "total_revenue": F.sum("total_amount"), "total_orders": F.count("order_id"), "avg_order_value": F.avg("total_amount"),
+        "total_units_sold": F.sum("quantity"), SALES_ROWS: F.count(F.lit(1))})
+    has_all = F.col("dimension") != "payment_method"
+    return stacked.withColumns({c: F.when(has_all, F.col(c)) for c in ("avg_order_value", "total_units_sold")})
+
+
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     return {
         "gold_sales_by_store": sales_by_store(silver),

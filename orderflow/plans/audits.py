@@ -14,9 +14,11 @@ from orderflow.operators.quality import SILVER_RULES, keep_condition, quality_re
 from orderflow.operators.sales import stacked_gold_one_pass
 from orderflow.operators.silver import quarantined, standardise, to_silver, with_status
 from orderflow.plans.gold import GOLD_PAYMENT_METHOD_SUMMARY_SQL, GOLD_SALES_BY_CATEGORY_SQL, GOLD_SALES_BY_STORE_SQL
+from orderflow.plans.landing import land_bronze, state_partitions
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, STANDARDISED_SQL, bronze, silver
 from orderflow.schemas import ORDER_COLUMNS, PAYMENT_METHODS
 from orderflow.sources.tables import read_messages, read_table
+from orderflow.streaming import medallion
 
 _VALID_STATUSES = "('PLACED', 'CONFIRMED', 'CANCELLED')"
 
@@ -34,8 +36,10 @@ QUALITY_RULE_REPORT_SQL = " UNION ALL ".join(
 
 
 def dropped_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows the order-status rule removes from silver, with the status that caused it."""
-    return quarantined(bronze(spark, data_dir))
+    """Write the bronze rows that the order-status rule removes from silver to a table, with the status that caused it."""
+    layout = land_bronze(spark, data_dir)
+    medallion.run_quarantine(spark, layout)
+    return medallion.read_dropped(spark, layout)
 
 
 DROPPED_ROWS_QUARANTINE_SQL = (
@@ -103,9 +107,10 @@ FIELD_TYPE_FAULT_COUNTS_SQL = " UNION ALL ".join(
 
 
 def silver_reprocess_with_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rebuilt from all bronze rows with valid_product_id turned from fail to drop."""
+    """Rebuild silver from all bronze rows with valid_product_id turned from fail to drop, and gold after it."""
     rules = replace_action(SILVER_RULES, "valid_product_id", "drop")
-    return to_silver(bronze(spark, data_dir), rules)
+    rebuilt, _ = medallion.reprocess_silver(spark, land_bronze(spark, data_dir), rules, state_partitions(spark))
+    return medallion.read_silver(spark, rebuilt)
 
 
 SILVER_REPROCESS_WITH_DROP_SQL = (

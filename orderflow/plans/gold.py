@@ -1,32 +1,41 @@
-"""The three hourly gold tables as batch jobs, and their reference SQL."""
+"""The three hourly gold tables, and their reference SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators.forecast import forecast_next_day
-from orderflow.operators.sales import sales_by_category, sales_by_payment, sales_by_store, stacked_gold_one_pass
+from orderflow.operators.sales import SALES_ROWS, sales_by_store, stacked_gold_one_pass
+from orderflow.plans.landing import land_silver, state_partitions
 from orderflow.plans.layers import SILVER_SQL, silver
+from orderflow.streaming import medallion
+
+
+def _refreshed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The current rows of one gold table after the topic was streamed through bronze and silver into it."""
+    layout = land_silver(spark, data_dir)
+    medallion.run_gold(spark, layout, table, state_partitions=state_partitions(spark))
+    return medallion.read_gold(spark, layout, table)
 
 
 def gold_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue, orders, average order value and units per store (confirmed orders)."""
-    return sales_by_store(silver(spark, data_dir))
+    return _refreshed(spark, data_dir, "gold_sales_by_store")
 
 
 def gold_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue, orders, average order value and units per category (confirmed orders)."""
-    return sales_by_category(silver(spark, data_dir))
+    return _refreshed(spark, data_dir, "gold_sales_by_category")
 
 
 def gold_payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue and orders per payment method (confirmed orders)."""
-    return sales_by_payment(silver(spark, data_dir))
+    return _refreshed(spark, data_dir, "gold_payment_method_summary")
 
 
 def gold_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three gold tables stacked under a ``dimension`` column, computed in one batch."""
-    return stacked_gold_one_pass(silver(spark, data_dir))
+    return stacked_gold_one_pass(silver(spark, data_dir)).drop(SALES_ROWS)
 
 
 def _hourly_sql(dimension: str, full: bool) -> str:
@@ -56,4 +65,4 @@ GOLD_STACKED_SQL = (
 
 def forecast_store_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day hourly revenue per store: the same hour's mean over the last seven days of gold history."""
-    return forecast_next_day(gold_sales_by_store(spark, data_dir))
+    return forecast_next_day(sales_by_store(silver(spark, data_dir)))

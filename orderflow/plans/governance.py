@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.masks import mask_email, mask_phone
 from orderflow.operators.policies import admin_logins, is_admin_column, mask_contacts
+from orderflow.plans.landing import land_silver
 from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL, bronze, silver
 from orderflow.schemas import SILVER_COLUMNS
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_table, table_path
+from orderflow.streaming import medallion
+
 
 def _principals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "principals").select("user_name", is_admin_column(F.col("groups")).alias("is_admin"))
@@ -34,11 +37,14 @@ MASK_CONTACT_COLUMNS_SQL = (
 def governed_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as each principal sees it: one row per (reader, visible row), masked for non-admins.
 
+    The same policies are bound to the landed silver table, for plain SQL by whoever is logged in.
     One pass over silver: each row is left-joined to the manager login equal
     to its store id (logins are unique, so no row is multiplied), then emitted
     once per reader: every admin, plus that manager.
     """
-    s = silver(spark, data_dir)
+    layout = land_silver(spark, data_dir)
+    medallion.bind_policies(spark, layout, table_path(data_dir, "principals"))
+    s = medallion.read_silver(spark, layout)
     principals = read_table(spark, data_dir, "principals")
     flagged = principals.select("user_name", is_admin_column(F.col("groups")).alias("is_admin"))
     managers = flagged.where(~F.col("is_admin")).select(F.col("user_name").alias("manager"))

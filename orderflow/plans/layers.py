@@ -1,4 +1,8 @@
-"""Bronze and silver layers as batch jobs, and their reference SQL."""
+"""The bronze and silver layers, and their reference SQL.
+
+``bronze`` and ``silver`` compute a layer in one batch, for the reports that read it. The jobs stream the
+topic into the layers' tables and return what the tables hold.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.functions.eventtime import ISO_DATETIME, ZONE_SUFFIX
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.silver import to_silver
+from orderflow.plans.landing import land_bronze, land_silver
 from orderflow.schemas import DOUBLE_FIELDS, ORDER_COLUMNS, STRING_FIELDS
 from orderflow.sources.tables import read_messages
+from orderflow.streaming import medallion
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +26,13 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered message decoded into the 19 bronze columns, repeats included."""
-    return bronze(spark, data_dir)
+    """Land every delivered message, decoded into the 19 bronze columns, repeats included."""
+    return medallion.read_bronze(spark, land_bronze(spark, data_dir))
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardised bronze rows under the six expectations; fails on a NULL product_id."""
-    return silver(spark, data_dir)
+    """Land standardised bronze rows that pass the six expectations; fails on a NULL product_id."""
+    return medallion.read_silver(spark, land_silver(spark, data_dir))
 
 
 def _duckdb_field(name: str) -> str:

@@ -11,11 +11,11 @@ from orderflow.functions.money import order_total as price_order
 from orderflow.operators.policies import admin_logins, for_each_admin, is_admin_column
 from orderflow.operators.sales import hourly_sales
 from orderflow.operators.silver import with_status
+from orderflow.plans.landing import land_silver, state_partitions
 from orderflow.plans.layers import BRONZE_SQL, SILVER_ORDERS_SQL, SILVER_SQL, STANDARDISED_SQL, bronze, silver
 from orderflow.schemas import ORDER_COLUMNS
 from orderflow.sources.tables import read_messages, read_table
 from orderflow.streaming import medallion
-from orderflow.streaming.workspace import Layout, new_run_root
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +86,6 @@ ROW_FILTER_STORE_SQL = (
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly store sales kept in streaming state (update mode, no watermark) over the silver stream."""
-    from orderflow.plans.streams import topic_folder
-    layout = Layout(new_run_root(spark, "hourly"), "dev")
-    medallion.ensure_tables(spark, layout)
-    medallion.run_bronze(spark, topic_folder(data_dir), layout)
-    medallion.run_silver(spark, layout)
-    medallion.run_gold(spark, layout, "gold_sales_by_store", state_partitions=spark.sparkContext.defaultParallelism)
+    layout = land_silver(spark, data_dir)
+    medallion.run_gold(spark, layout, "gold_sales_by_store", state_partitions=state_partitions(spark))
     return medallion.read_gold(spark, layout, "gold_sales_by_store")

@@ -7,57 +7,48 @@ the data folder's ``order_messages`` file through the folder transport.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.merge import merge_messages
-from orderflow.plans.layers import BRONZE_SQL
-from orderflow.sources.messages import Transport
-from orderflow.sources.tables import read_messages, table_path
+from orderflow.operators.sales import DIMENSIONS, by_gold_key
+from orderflow.plans.landing import state_partitions, topic_folder
+from orderflow.plans.layers import BRONZE_SQL, SILVER_SQL
+from orderflow.schemas import BRONZE_COLUMNS, ORDER_COLUMNS
+from orderflow.sources.tables import read_messages
 from orderflow.streaming import medallion, windowed
-from orderflow.streaming.workspace import Layout, new_run_root
-
-TOPIC = "order-events"
-
-
-def topic_folder(data_dir: str) -> Transport:
-    """The data folder's ``order_messages`` table as a message folder."""
-    # The pattern also finds the table stored as a folder of files.
-    return Transport(topic=TOPIC, folder=f"{table_path(data_dir, 'order_messages')}*")
-
-
-def _state(spark: SparkSession) -> int:
-    """State-store partitions for a new checkpoint: one per core (gold keys are few per hour)."""
-    return spark.sparkContext.defaultParallelism
+from orderflow.streaming.workspace import Layout, new_layout, new_run_root
 
 
 def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through bronze, silver and gold; run again with no new input; return gold stacked."""
-    layout = Layout(new_run_root(spark, "medallion"), "dev")
+    layout = new_layout(spark, "medallion")
     transport = topic_folder(data_dir)
-    medallion.refresh(spark, transport, layout, state_partitions=_state(spark))
-    medallion.refresh(spark, transport, layout, state_partitions=_state(spark))
+    medallion.refresh(spark, transport, layout, state_partitions=state_partitions(spark))
+    medallion.refresh(spark, transport, layout, state_partitions=state_partitions(spark))
     return medallion.read_gold_stacked(spark, layout)
 
 
 def stream_rule_metrics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass and fail counts of each expectation for every silver micro-batch of a refresh."""
-    layout = Layout(new_run_root(spark, "rule-metrics"), "dev")
-    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=_state(spark))
+    layout = new_layout(spark, "rule-metrics")
+    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=state_partitions(spark))
     return medallion.read_rule_counts(spark, layout)
 
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the three gold tables from all messages in one batch; return them stacked."""
-    layout = Layout(new_run_root(spark, "backfill"), "dev")
+    layout = new_layout(spark, "backfill")
     medallion.backfill(spark, topic_folder(data_dir), layout)
     return medallion.read_gold_stacked(spark, layout)
 
 
 def compact_gold_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, fold the store table's versions into one snapshot, and return its current rows."""
-    layout = Layout(new_run_root(spark, "compact"), "dev")
-    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=_state(spark))
+    layout = new_layout(spark, "compact")
+    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=state_partitions(spark))
     medallion.compact_gold(spark, layout, "gold_sales_by_store")
     return medallion.read_gold(spark, layout, "gold_sales_by_store")
 
@@ -68,41 +59,69 @@ def bronze_merge_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_messages(spark, data_dir)
     merge_messages(spark, messages, path)
     merge_messages(spark, messages, path)
-    return spark.read.parquet(path).select(
-        "topic", "partition", "offset", "kafka_timestamp", "order_id", "customer_id", "store_id",
-        "product_id", "quantity", "total_amount", "order_status", "event_timestamp",
-    )
+    return spark.read.parquet(path).select("topic", "partition", *BRONZE_COLUMNS)
 
 
 def gold_changes_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh with change capture; return every gold key each micro-batch touched, old and new values."""
-    layout = Layout(new_run_root(spark, "changes"), "dev")
-    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=_state(spark), changes=True)
-    parts = []
-    for name, (dim, full) in medallion.GOLD.items():
-        ch = medallion.read_changes(spark, layout, name)
-        parts.append(ch.select(
-            "batch_id", F.lit(name).alias("table"), "event_hour", F.col(dim).alias("dimension_value"), "change",
-            "old_total_revenue", "new_total_revenue", "old_total_orders", "new_total_orders",
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    layout = new_layout(spark, "changes")
+    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=state_partitions(spark), changes=True)
+    return _all_changes(spark, layout).select(
+        "batch_id", "table", "event_hour", "dimension_value", "change",
+        "old_total_revenue", "new_total_revenue", "old_total_orders", "new_total_orders")
+
+
+def _all_changes(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The change feeds of the three gold tables, stacked."""
+    feeds = [medallion.read_changes(spark, layout, name).select(
+        "batch_id", F.lit(name).alias("table"), F.lit(medallion.GOLD_DIMENSIONS[name]).alias("dimension"), "event_hour",
+        F.col(dim).alias("dimension_value"), "change", "old_total_revenue", "new_total_revenue", "old_total_orders", "new_total_orders")
+        for name, (dim, _) in medallion.GOLD.items()]
+    return reduce(DataFrame.unionByName, feeds)
+
+
+def late_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold keys changed by orders that arrived more than a day after their event time, with and without those orders.
+
+    The final revenue of a key is the last one its change feed shows. Late orders are counted in silver, which
+    holds every message once, also after a restart.
+    """
+    layout = new_layout(spark, "late")
+    medallion.refresh(spark, topic_folder(data_dir), layout, state_partitions=state_partitions(spark), changes=True)
+    late = F.coalesce(F.col("kafka_timestamp") > F.col("event_timestamp") + F.expr("INTERVAL 24 HOURS"), F.lit(False))
+    arrival = F.when(late, F.col("kafka_timestamp"))
+    audited = by_gold_key(medallion.read_silver(spark, layout), {
+        "late_rows": F.count_if(late), "revenue_without_late": F.sum(F.when(~late, F.col("total_amount"))),
+        "first_late_arrival": F.min(arrival), "last_late_arrival": F.max(arrival)}).where("late_rows > 0")
+    key = ["dimension", "event_hour", "dimension_value"]
+    final = _all_changes(spark, layout).groupBy(*[F.col(c).alias(f"feed_{c}") for c in key]).agg(
+        F.max_by("new_total_revenue", "batch_id").alias("total_revenue"))
+    return audited.join(final, [F.col(c).eqNullSafe(F.col(f"feed_{c}")) for c in key]).select(
+        *key, "late_rows", "revenue_without_late", "total_revenue", "first_late_arrival", "last_late_arrival")
 
 
 def stream_windowed_sales_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic to silver, then into hourly store sales that close under a 2-hour watermark."""
-    layout = Layout(new_run_root(spark, "windowed"), "dev")
+    layout = new_layout(spark, "windowed")
     medallion.ensure_tables(spark, layout)
     medallion.run_bronze(spark, topic_folder(data_dir), layout)
     medallion.run_silver(spark, layout)
-    windowed.run_closed_sales(spark, layout, state_partitions=_state(spark))
+    windowed.run_closed_sales(spark, layout, state_partitions=state_partitions(spark))
     return spark.read.parquet(layout.table(windowed.TABLE))
 
 
 # DuckDB: one bronze row per topic position.
 BRONZE_MERGE_BY_OFFSET_SQL = (
-    "SELECT DISTINCT topic, \"partition\", \"offset\", kafka_timestamp, order_id, customer_id, store_id, "
-    f"product_id, quantity, total_amount, order_status, event_timestamp FROM ({BRONZE_SQL})"
+    f"SELECT DISTINCT topic, \"partition\", \"offset\", kafka_timestamp, {', '.join(ORDER_COLUMNS)} FROM ({BRONZE_SQL})"
+)
+
+_LATE = "coalesce(kafka_timestamp > event_timestamp + INTERVAL 24 HOUR, false)"
+# DuckDB: gold keys with orders that came more than a day late.
+LATE_UPDATE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{dimension}' AS dimension, date_trunc('hour', event_timestamp) AS event_hour, {column} AS dimension_value, "
+    f"count(*) FILTER (WHERE {_LATE}) AS late_rows, sum(total_amount) FILTER (WHERE NOT {_LATE}) AS revenue_without_late, "
+    f"sum(total_amount) AS total_revenue, min(kafka_timestamp) FILTER (WHERE {_LATE}) AS first_late_arrival, "
+    f"max(kafka_timestamp) FILTER (WHERE {_LATE}) AS last_late_arrival FROM ({SILVER_SQL}) "
+    f"WHERE order_status = 'CONFIRMED' GROUP BY ALL HAVING count(*) FILTER (WHERE {_LATE}) > 0"
+    for dimension, column in DIMENSIONS.items()
 )

@@ -16,32 +16,16 @@ from orderflow.sources.tables import read_messages
 POSITION = ("topic", "partition", "offset")
 
 
-def _fingerprint(*cols: str) -> list[F.Column]:
-    """Two independent 64-bit hashes of the columns: a 128-bit content fingerprint."""
-    return [F.xxhash64(*cols), F.xxhash64(F.lit("orderflow"), *cols)]
-
-
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions delivered more than once, and whether all copies are identical.
 
-    Copies are compared by a 128-bit fingerprint of every column rather than
-    by shipping the value bytes through the shuffle; a fixed-width buffer
-    keeps the aggregation hash-based with a map-side partial step.
+    Counting moves positions only. The contents of the few repeated ones are then compared byte for byte.
     """
     m = read_messages(spark, data_dir)
-    cols = ["timestamp", "timestamp_type", "key", "value"]
-    fp1, fp2 = _fingerprint(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in cols])
-    per_pos = m.groupBy(*POSITION).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(fp1).alias("lo1"), F.max(fp1).alias("hi1"),
-        F.min(fp2).alias("lo2"), F.max(fp2).alias("hi2"),
-        *[F.count(c).alias(f"n_{c}") for c in cols],
-    )
-    same_nulls = F.lit(True)
-    for c in cols:
-        same_nulls = same_nulls & ((F.col(f"n_{c}") == 0) | (F.col(f"n_{c}") == F.col("copies")))
-    identical = same_nulls & (F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2"))
-    return per_pos.where(F.col("copies") > 1).select(*POSITION, "copies", identical.alias("identical"))
+    copies = m.groupBy(*[F.col(c).alias(f"at_{c}") for c in POSITION]).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    repeated = m.join(copies, [F.col(c).eqNullSafe(F.col(f"at_{c}")) for c in POSITION])
+    content = F.struct("timestamp", "timestamp_type", "key", "value")
+    return repeated.groupBy(*POSITION, "copies").agg(F.min(content).eqNullSafe(F.max(content)).alias("identical"))
 
 
 REDELIVERED_MESSAGES_SQL = (
@@ -123,25 +107,18 @@ OFFSET_GAP_REPORT_SQL = (
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids found at two or more distinct positions, e.g. producer retries.
 
-    Positions are deduplicated first (re-deliveries are identical); only the
-    order id, the broker time and a 128-bit payload fingerprint travel
-    through the shuffles, never the payload itself.
+    Positions are deduplicated first (re-deliveries are identical). The order id, the broker time and the
+    payload's SHA-256 digest travel through the shuffles, never the payload itself.
     """
-    m = read_messages(spark, data_dir)
-    fp1, fp2 = _fingerprint("value")
-    decoded = m.select(
-        *POSITION, "timestamp", fp1.alias("fp1"), fp2.alias("fp2"),
+    decoded = read_messages(spark, data_dir).select(
+        *POSITION, "timestamp", F.unhex(F.sha2("value", 256)).alias("digest"),
         F.inline(F.array(F.struct(typed_order("value").alias("typed"), F.col("value")))),
     )
-    order_id = order_field("typed", "value", "order_id")
-    # Copies at a position are identical, so grouping by position, order id and
-    # fingerprint yields one row per position with every key hash-aggregatable.
-    per_pos = decoded.select(*POSITION, "timestamp", "fp1", "fp2", order_id).where(
-        F.col("order_id").isNotNull()).groupBy(*POSITION, "order_id", "fp1", "fp2").agg(
-        F.min("timestamp").alias("timestamp"))
+    per_pos = decoded.select(*POSITION, "timestamp", "digest", order_field("typed", "value", "order_id")).where(
+        F.col("order_id").isNotNull()).groupBy(*POSITION, "order_id", "digest").agg(F.min("timestamp").alias("timestamp"))
     out = per_pos.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("positions"),
-        F.count_distinct("fp1", "fp2").alias("distinct_payloads"),
+        F.count_distinct("digest").alias("distinct_payloads"),
         F.min("timestamp").alias("first_offset_time"),
         F.max("timestamp").alias("last_offset_time"),
     )

@@ -14,6 +14,7 @@ a new version of a versioned table (see ``versioned``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.policies import create_secure_view
 from orderflow.operators.quality import SILVER_RULES, Rule, enforce, quality_report
-from orderflow.operators.sales import full_measures, hourly_sales, revenue_measures, stack_gold, stacked_gold_one_pass
+from orderflow.operators.sales import SALES_ROWS, full_measures, hourly_sales, revenue_measures, stack_gold, stacked_gold_one_pass
 from orderflow.operators.silver import quarantined, standardise, to_silver
 from orderflow.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from orderflow.sources.messages import Transport, read_message_batch, read_message_stream
@@ -54,6 +55,10 @@ GOLD_DIMENSIONS = {
     "gold_sales_by_category": "category",
     "gold_payment_method_summary": "payment_method",
 }
+# The unfiltered rows behind the ``silver_orders`` view.
+SILVER_DATA = "silver_orders_data"
+# A gold table is compacted after this many micro-batches.
+COMPACT_EVERY = 50
 RULE_COUNTS = "silver_rule_metrics"
 RULE_COUNTS_SCHEMA = "batch_id long, rule string, action string, passed long, failed long"
 
@@ -64,12 +69,14 @@ class RefreshReport:
     rule_counts: list[tuple[int, str, str, int, int]] = field(default_factory=list)
 
 
+def _measures(full: bool) -> list[str]:
+    return ["total_revenue", "total_orders"] + (["avg_order_value", "total_units_sold"] if full else [])
+
+
 def _gold_schema(name: str):
     dim, full = GOLD[name]
-    cols = ["event_hour timestamp", f"{dim} string", "total_revenue double", "total_orders bigint"]
-    if full:
-        cols += ["avg_order_value double", "total_units_sold bigint"]
-    return ", ".join(cols)
+    types = {"total_revenue": "double", "total_orders": "bigint", "avg_order_value": "double", "total_units_sold": "bigint"}
+    return f"event_hour timestamp, {dim} string, " + ", ".join(f"{c} {types[c]}" for c in _measures(full)) + f", {SALES_ROWS} bigint"
 
 
 def ensure_tables(spark: SparkSession, layout: Layout, publish: bool = False) -> bool:
@@ -82,35 +89,39 @@ def ensure_tables(spark: SparkSession, layout: Layout, publish: bool = False) ->
     for name in GOLD:
         if not _exists(spark, layout.table(name)):
             versioned.create(spark, layout.table(name), spark.createDataFrame([], _gold_schema(name)).schema)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.schema}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.schema} LOCATION '{layout.catalog}'")
     if not _holds_names(spark, layout):
         return False
-    for name, schema in (("bronze_orders", BRONZE_SCHEMA), ("silver_orders", SILVER_SCHEMA),
-                         ("dropped_orders", QUARANTINE_SCHEMA)):
-        comment, quality = TABLES[name]
+    for name, table, schema in (("bronze_orders", "bronze_orders", BRONZE_SCHEMA), (SILVER_DATA, "silver_orders", SILVER_SCHEMA),
+                                ("dropped_orders", "dropped_orders", QUARANTINE_SCHEMA)):
+        comment, quality = TABLES[table]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {layout.qualified(name)} ({cols}) USING parquet "
-            f"LOCATION '{layout.table(name)}' COMMENT '{comment}' TBLPROPERTIES ('quality' = '{quality}')"
+            f"LOCATION '{layout.table(table)}' COMMENT '{comment}' TBLPROPERTIES ('quality' = '{quality}')"
         )
         if publish:
-            spark.sql(f"ALTER TABLE {layout.qualified(name)} SET LOCATION '{layout.table(name)}'")
-    for name in GOLD:
-        path = layout.table(name)
-        dim = GOLD[name][0]
+            spark.sql(f"ALTER TABLE {layout.qualified(name)} SET LOCATION '{layout.table(table)}'")
+    comment, quality = TABLES["silver_orders"]
+    # Readers get silver through a view, so that policies can be bound to its name (see ``bind_policies``).
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {layout.qualified('silver_orders')} COMMENT '{comment}' "
+              f"TBLPROPERTIES ('quality' = '{quality}') AS SELECT * FROM {layout.qualified(SILVER_DATA)}")
+    for name, (dim, full) in GOLD.items():
         comment, quality = TABLES[name]
-        values = ["total_revenue", "total_orders"] + (["avg_order_value", "total_units_sold"] if GOLD[name][1] else [])
         spark.sql(
             f"CREATE {'OR REPLACE VIEW' if publish else 'VIEW IF NOT EXISTS'} {layout.qualified(name)} COMMENT '{comment}' "
             f"TBLPROPERTIES ('quality' = '{quality}') AS "
-            f"SELECT event_hour, {dim}, " + ", ".join(f"v.{c} AS {c}" for c in values)
-            + f" FROM (SELECT event_hour, {dim}, max_by(struct({', '.join(values)}), struct(total_orders, batch_id, seq)) AS v "
-            f"FROM parquet.`{path}` WHERE batch_id >= "
-            f"(SELECT max(batch_id) FROM json.`{path}/_snapshots`) GROUP BY event_hour, {dim})"
-        )
+            + versioned.current_rows_sql(layout.table(name), ["event_hour", dim], _measures(full)))
     return True
 
 
+def show_new_files(spark: SparkSession, layout: Layout) -> None:
+    """Let this session's next reads of the environment's tables by name see what the streams wrote."""
+    if _holds_names(spark, layout):
+        for name in ("bronze_orders", SILVER_DATA, "dropped_orders"):
+            spark.catalog.refreshTable(layout.qualified(name))
+
+
 def _holds_names(spark: SparkSession, layout: Layout) -> bool:
     """Whether the catalog schema is free or belongs to the layout's root, by where its bronze table lies."""
     name = layout.qualified("bronze_orders")
@@ -233,12 +244,14 @@ def start_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger:
     and new values of every key it touched) to ``<name>_changes``.
     """
     dim, full = GOLD[name]
-    sales = hourly_sales(read_file_stream(spark, SILVER_SCHEMA, layout.table("silver_orders"), max_per_trigger), dim,
-                         full_measures() if full else revenue_measures())
+    measures = [*(full_measures() if full else revenue_measures()), F.count(F.lit(1)).alias(SALES_ROWS)]
+    sales = hourly_sales(read_file_stream(spark, SILVER_SCHEMA, layout.table("silver_orders"), max_per_trigger), dim, measures)
     path = layout.table(name)
     keys = ["event_hour", dim]
 
     def append_version(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            versioned.compact(spark, path, keys)
         if changes:
             write_changes(spark, batch, path, keys, batch_id, layout.table(f"{name}_changes"))
         versioned.write_version(batch, path, batch_id)
@@ -290,6 +303,7 @@ def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tu
     run_all_to_end(list(started.values()))
     for name, q in started.items():
         report.batches[name] = len(q.recentProgress)
+    show_new_files(spark, layout)
     return report
 
 
@@ -297,34 +311,42 @@ def write_changes(spark: SparkSession, batch: DataFrame, path: str, keys: list[s
                   target: str) -> None:
     """Append the change rows of one micro-batch: key, old and new values, insert or update.
 
-    Old values come from versions before this batch only, so a replayed
+    A key's old values are those with fewer sales behind them, so a replayed
     batch yields the same rows again (identical duplicates, which
     ``read_changes`` removes).
     """
-    values = [c for c in batch.columns if c not in keys]
-    before = versioned.resolve(versioned.read_versions(spark, path).where(
-        (F.col(versioned.VERSION) < batch_id) | (F.col(versioned.SEQ) == versioned.SNAPSHOT)), keys)
-    old = before.select(*[F.col(k).alias(f"old_{k}") for k in keys], *[F.col(v).alias(f"old_{v}") for v in values])
-    cond = None
-    for k in keys:
-        c = batch[k].eqNullSafe(old[f"old_{k}"])
-        cond = c if cond is None else cond & c
-    joined = batch.join(old, cond, "left")
-    found = F.lit(False)
-    for v in values:
-        found = found | F.col(f"old_{v}").isNotNull()
-    change = F.when(found, F.lit("update")).otherwise(F.lit("insert"))
-    rows = joined.select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"), *keys, change.alias("change"),
-        *[F.col(f"old_{v}") for v in values], *[F.col(v).alias(f"new_{v}") for v in values],
-    )
-    rows.write.mode("append").parquet(target)
+    values = [c for c in batch.columns if c not in (*keys, SALES_ROWS)]
+    versions = versioned.read_versions(spark, path)
+    before = versions.select(*[F.col(k).alias(f"old_{k}") for k in keys], F.col(SALES_ROWS).alias("old_rows"), versioned.VERSION,
+                             F.struct(*[F.col(v).alias(f"old_{v}") for v in values]).alias("old"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys]
+    joined = batch.join(before, [*same_key, F.col("old_rows") < F.col(SALES_ROWS)], "left")
+    rows = joined.groupBy(*keys, *[F.col(v).alias(f"new_{v}") for v in values]).agg(
+        F.max_by("old", F.struct("old_rows", versioned.VERSION)).alias("old"), F.max("old_rows").alias("old_rows"))
+    rows.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), *keys,
+        F.when(F.col("old_rows").isNull(), "insert").otherwise("update").alias("change"),
+        *[F.col("old")[f"old_{v}"].alias(f"old_{v}") for v in values], *[f"new_{v}" for v in values],
+    ).write.mode("append").parquet(target)
 
 
 def read_changes(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     return spark.read.parquet(layout.table(f"{name}_changes")).distinct()
 
 
+def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:
+    return spark.read.schema(BRONZE_SCHEMA).parquet(layout.table("bronze_orders"))
+
+
+def read_dropped(spark: SparkSession, layout: Layout) -> DataFrame:
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.table("dropped_orders"))
+
+
+def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
+    """All silver rows, whatever policies are bound to the table's name."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(layout.table("silver_orders"))
+
+
 def read_gold(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     """The current rows of one gold table."""
     return versioned.read_current(spark, layout.table(name), ["event_hour", GOLD[name][0]])
@@ -350,17 +372,13 @@ def backfill(spark: SparkSession, transport: Transport, layout: Layout,
     silver = to_silver(to_bronze(read_message_batch(spark, transport)))
     # One pass over all messages yields all three tables (gold-sized, so cheap to keep).
     stacked = stacked_gold_one_pass(silver).checkpoint(eager=True)
-    staged = {}
-    for name, (dim, full) in GOLD.items():
-        measures = ["total_revenue", "total_orders"] + (["avg_order_value", "total_units_sold"] if full else [])
-        staged[name] = stacked.where(F.col("dimension") == GOLD_DIMENSIONS[name]).select(
-            "event_hour", F.col("dimension_value").alias(dim), *measures)
     version = max(max(versioned.latest_version(spark, layout.table(n)) for n in GOLD), 0)
-    for name, rows in staged.items():
-        versioned.write_version(rows, layout.table(name), version, versioned.SNAPSHOT)
-    for name in GOLD:
-        spark.createDataFrame([(version,)], "batch_id long").write.mode("append").json(
-            f"{layout.table(name)}/_snapshots")
+    snapshot = uuid.uuid4().hex
+    for name, (dim, full) in GOLD.items():
+        rows = stacked.where(F.col("dimension") == GOLD_DIMENSIONS[name]).select(
+            "event_hour", F.col("dimension_value").alias(dim), *_measures(full), SALES_ROWS)
+        versioned.write_version(rows, layout.table(name), version, snapshot)
+    versioned.publish(spark, {layout.table(name): snapshot for name in GOLD}, version)
     return version
 
 
@@ -390,17 +408,17 @@ def reprocess_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...
 
 
 def bind_policies(spark: SparkSession, layout: Layout, principals_location: str) -> str:
-    """Register the environment's principals and a ``silver_orders_governed`` view over silver.
+    """Bind the store row filter and the contact masks to the environment's ``silver_orders``.
 
-    Plain SQL on the view gets the store row filter and the contact masks for
-    the session user (``current_user()``); gold keeps reading unfiltered silver.
+    From then on plain SQL on that name shows the session user (``current_user()``) what the registered
+    principals allow. Gold and other jobs keep reading the unfiltered data behind it.
     """
     if not ensure_tables(spark, layout):
         raise ValueError(f"{layout.schema} names the tables of another root; give the layout a database of its own")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {layout.qualified('principals')} USING parquet "
               f"LOCATION '{principals_location}'")
-    return create_secure_view(spark, layout.qualified("silver_orders_governed"),
-                              layout.qualified("silver_orders"), layout.qualified("principals"))
+    return create_secure_view(spark, layout.qualified("silver_orders"),
+                              layout.qualified(SILVER_DATA), layout.qualified("principals"))
 
 
 def compact_gold(spark: SparkSession, layout: Layout, name: str) -> int:

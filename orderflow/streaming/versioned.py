@@ -1,84 +1,98 @@
-"""A keyed table kept as versions on Parquet (one current row per key).
-
-Layout: ``<path>/batch_id=<n>/`` holds the rows written by version ``n``;
-each row carries ``seq`` (0 for a micro-batch delta, 1 for a full snapshot).
-Sales are only ever added, so the current row of a key is the one that counts
-the most orders; of equal ones it is the latest. A stream that is still behind
-a backfill therefore never takes a total back, and one that is ahead wins.
-Keys may be NULL, so versions are resolved by grouping, never by an
-equi-join.
-
-Writes only ever append: a replayed micro-batch appends identical rows to
-the same version, which the resolution absorbs. Compaction and backfill
-append a full snapshot and then record its version under
-``<path>/_snapshots``; readers skip every version below the latest recorded
+"""A keyed table of running sales kept as versions on Parquet (one current row per key).
+
+Layout: ``<path>/batch_id=<n>/`` holds the rows of version ``n``: the changed
+keys of a micro-batch, or a full snapshot, which carries a ``snapshot_id``.
+Each row counts the sales behind it. Sales are only ever added, so the current
+row of a key is the one with the most sales behind it: a replayed batch, or a
+stream still behind a backfill, never takes a total back. Keys may be NULL, so
+versions are resolved by grouping, never by an equi-join.
+
+Writes only ever append. Snapshots count once they are listed in the log that
+the tables of an environment share; one entry there publishes the snapshots
+of several tables at once. Readers skip every version below the latest listed
 snapshot (partition pruning), so older files stop being read without being
 removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.streaming.workspace import shared_root
+from orderflow.operators.sales import SALES_ROWS
 
 VERSION = "batch_id"
-SEQ = "seq"
-PROGRESS = "total_orders"
-DELTA, SNAPSHOT = 0, 1
-_MARKERS = "_snapshots"
+SNAPSHOT = "snapshot_id"
+LOG_SCHEMA = f"name string, {VERSION} long, {SNAPSHOT} string"
 
 
-def _markers(path: str) -> str:
-    return f"{path}/{_MARKERS}"
+def snapshot_log(path: str) -> str:
+    return os.path.join(os.path.dirname(path), "_snapshots")
 
 
 def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty versioned table (schema file and the initial snapshot marker)."""
-    empty = spark.createDataFrame([], schema).withColumn(SEQ, F.lit(SNAPSHOT))
-    empty.write.mode("append").parquet(f"{path}/{VERSION}=-1")
-    spark.createDataFrame([(-1,)], f"{VERSION} long").write.mode("append").json(_markers(path))
+    """Create an empty versioned table (an empty first snapshot, listed before it is written)."""
+    first = uuid.uuid4().hex
+    publish(spark, {path: first}, -1)
+    write_version(spark.createDataFrame([], schema), path, -1, first)
+
+
+def write_version(df: DataFrame, path: str, version: int, snapshot: str | None = None) -> None:
+    """Append rows as version ``version``, or as the latest snapshot's if that is higher."""
+    version = max(version, published(df.sparkSession, path)[0])
+    df.withColumn(SNAPSHOT, F.lit(snapshot).cast("string")).write.mode("append").parquet(f"{path}/{VERSION}={version}")
 
 
-def write_version(df: DataFrame, path: str, version: int, seq: int = DELTA) -> None:
-    """Append rows as version ``version``, or as the latest snapshot's if that is higher (idempotent for replays)."""
-    version = max(version, snapshot_floor(df.sparkSession, path))
-    df.withColumn(SEQ, F.lit(seq)).write.mode("append").parquet(f"{path}/{VERSION}={version}")
+def publish(spark: SparkSession, snapshots: dict[str, str], version: int) -> None:
+    """List the written snapshots, by table path, in one file: all of them count from now on, or none."""
+    rows = [(os.path.basename(path), version, snapshot) for path, snapshot in snapshots.items()]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(snapshot_log(next(iter(snapshots))))
 
 
-def snapshot_floor(spark: SparkSession, path: str) -> int:
-    row = spark.read.schema(f"{VERSION} long").json(_markers(path)).agg(F.max(VERSION)).first()
-    return -1 if row is None or row[0] is None else int(row[0])
+def published(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """The version of the table's latest snapshot, and the snapshots listed at that version."""
+    log = spark.read.schema(LOG_SCHEMA).json(snapshot_log(path)).where(F.col("name") == os.path.basename(path))
+    row = log.groupBy(VERSION).agg(F.collect_set(SNAPSHOT)).orderBy(F.desc(VERSION)).first()
+    return int(row[0]), row[1]
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
-    row = spark.read.parquet(path).agg(F.max(VERSION)).first()
-    return -1 if row is None or row[0] is None else int(row[0])
+    return int(spark.read.parquet(path).agg(F.coalesce(F.max(VERSION), F.lit(-1))).first()[0])
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the versions still in use (from the latest snapshot on)."""
-    return spark.read.parquet(path).where(F.col(VERSION) >= F.lit(snapshot_floor(spark, path)))
+    floor, snapshots = published(spark, path)
+    counts = F.col(SNAPSHOT).isNull() | F.col(SNAPSHOT).isin(snapshots)
+    return spark.read.parquet(path).where((F.col(VERSION) >= floor) & counts)
+
+
+def latest(values: list[str]) -> Column:
+    """Aggregate: ``values`` of the row with the most sales behind it."""
+    return F.max_by(F.struct(*values), F.struct(SALES_ROWS, VERSION))
 
 
 def resolve(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """One current row per key: the row with the most orders, then of the greatest (batch_id, seq)."""
-    values = [c for c in versions.columns if c not in keys and c not in (VERSION, SEQ)]
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.struct(PROGRESS, VERSION, SEQ)).alias("v"))
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+    """One current row per key, with the number of sales behind it."""
+    values = [c for c in versions.columns if c not in (*keys, VERSION, SNAPSHOT)]
+    return versions.groupBy(*keys).agg(latest(values).alias("v")).select(*keys, "v.*")
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    return resolve(read_versions(spark, path), keys)
+    return resolve(read_versions(spark, path), keys).drop(SALES_ROWS)
 
 
-def publish_snapshot(spark: SparkSession, path: str, rows: DataFrame, version: int) -> None:
-    """Append ``rows`` as the full table at ``version`` and make it the read floor."""
-    write_version(rows, path, version, SNAPSHOT)
-    spark.createDataFrame([(version,)], f"{VERSION} long").write.mode("append").json(_markers(path))
+def current_rows_sql(path: str, keys: list[str], values: list[str]) -> str:
+    """SELECT that resolves the table as ``read_current`` does, whenever it is run."""
+    log = f"json.`{snapshot_log(path)}` WHERE name = '{os.path.basename(path)}'"
+    return (f"SELECT {', '.join(keys)}, " + ", ".join(f"v.{c} AS {c}" for c in values)
+            + f" FROM (SELECT {', '.join(keys)}, max_by(struct({', '.join(values)}), struct({SALES_ROWS}, {VERSION})) AS v "
+            f"FROM parquet.`{path}` WHERE {VERSION} >= (SELECT max({VERSION}) FROM {log}) "
+            f"AND ({SNAPSHOT} IS NULL OR {SNAPSHOT} IN (SELECT {SNAPSHOT} FROM {log})) GROUP BY {', '.join(keys)})")
 
 
 def compact(spark: SparkSession, path: str, keys: list[str]) -> int:
@@ -87,9 +101,7 @@ def compact(spark: SparkSession, path: str, keys: list[str]) -> int:
     Readers see the same rows before and after. A stream that keeps writing
     continues with higher batch ids, and its checkpoint is untouched.
     """
-    shared_root(spark)
-    version = max(latest_version(spark, path), 0)
-    current = resolve(read_versions(spark, path).where(F.col(VERSION) <= version), keys)
-    stage = current.checkpoint(eager=True)
-    publish_snapshot(spark, path, stage, version)
+    version, snapshot = latest_version(spark, path), uuid.uuid4().hex
+    write_version(resolve(read_versions(spark, path), keys), path, version, snapshot)
+    publish(spark, {path: snapshot}, version)
     return version

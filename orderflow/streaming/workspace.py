@@ -63,6 +63,11 @@ class Layout:
     def checkpoint(self, name: str) -> str:
         return os.path.join(self._base(name), "checkpoints", name)
 
+    @property
+    def catalog(self) -> str:
+        """Home of the catalog schema; the tables themselves lie under ``table``."""
+        return os.path.join(self.root, self.env, "catalog")
+
     def next_generation(self) -> "Layout":
         """The same environment with fresh silver and downstream tables and checkpoints; bronze is shared."""
         return replace(self, generation=self.generation + 1)
@@ -75,6 +80,12 @@ class Layout:
         return f"{self.schema}.{name}"
 
 
+def new_layout(spark: SparkSession, label: str) -> Layout:
+    """A fresh development environment with a catalog schema of its own, for one job run."""
+    root = new_run_root(spark, label)
+    return Layout(root, database=os.path.basename(root).replace("-", "_"))
+
+
 def current_layout(spark: SparkSession, root: str, env: str = "dev") -> Layout:
     """The environment's layout at its latest published generation."""
     layout = Layout(root, env)

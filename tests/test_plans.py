@@ -2,6 +2,7 @@
 
 import pytest
 
+from orderflow.operators.sales import sales_by_store
 from orderflow.plans import gold, layers, reports, topic
 
 
@@ -9,7 +10,7 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [layers.silver_orders, gold.gold_sales_by_store, reports.customer_spend_summary,
+@pytest.mark.parametrize("job", [layers.silver, gold.gold_stacked, gold.forecast_store_hourly_revenue, reports.customer_spend_summary,
                                  topic.duplicate_order_ids, reports.store_revenue_rank_by_day])
 def test_no_python_evaluation(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
@@ -17,7 +18,7 @@ def test_no_python_evaluation(spark, small_dir, job):
 
 
 def test_gold_has_partial_aggregation_and_one_key_exchange(spark, small_dir):
-    text = gold.gold_sales_by_store(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    text = sales_by_store(layers.silver(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert text.count("partial_sum") >= 1
     assert text.count("hashpartitioning") == 1
 
@@ -29,5 +30,5 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 def test_typed_decode_runs_once_per_message(spark, small_dir):
     # Other from_json calls are the per-field re-checks inside CASE branches.
-    text = plan_text(gold.gold_sales_by_store(spark, small_dir))
+    text = plan_text(sales_by_store(layers.silver(spark, small_dir)))
     assert text.count("StructField(total_amount,DoubleType") == 1

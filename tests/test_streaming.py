@@ -5,10 +5,11 @@ from helpers import event, messages
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.sales import sales_by_category, sales_by_payment, sales_by_store, stack_gold
 from orderflow.operators.silver import to_silver
+from orderflow.plans.landing import land_silver, topic_folder
 from orderflow.sources.messages import Transport, read_message_batch, write_messages
 from orderflow.sources.tables import read_messages
 from orderflow.streaming import medallion, windowed
-from orderflow.streaming.workspace import Layout, new_run_root
+from orderflow.streaming.workspace import Layout, new_layout, new_run_root
 
 
 def publish_events(spark, transport, rows):
@@ -225,19 +226,6 @@ def test_change_feed_matches_gold_before_and_after_each_batch(spark):
     assert {(r.batch_id, r.event_hour.hour) for r in changes} == {(0, 10), (0, 11), (1, 10), (2, 11), (2, 12)}
 
 
-def test_bound_policies_give_plain_sql_the_filter(spark, small_dir):
-    import os
-    root = new_run_root(spark, "bind")
-    layout = Layout(root, "dev", database="bind_retail")
-    transport = Transport(topic="orders", folder=f"{root}/topic")
-    write_messages(read_messages(spark, small_dir).select("value"), transport)
-    medallion.refresh(spark, transport, layout)
-    view = medallion.bind_policies(spark, layout, os.path.join(small_dir, "principals.parquet"))
-    me = spark.sql("SELECT current_user()").first()[0]
-    expected = spark.read.parquet(layout.table("silver_orders")).where(F.col("store_id") == me).count()
-    assert spark.sql(f"SELECT count(*) FROM {view}").first()[0] == expected
-
-
 def test_rule_counts_outlive_a_failing_batch_and_short_progress(spark):
     root = new_run_root(spark, "counts")
     layout = Layout(root, "dev")
@@ -271,3 +259,77 @@ def test_two_roots_keep_their_rows_and_the_first_keeps_the_names(spark):
     assert not medallion.ensure_tables(spark, layouts[1])
     with pytest.raises(ValueError, match="another root"):
         medallion.bind_policies(spark, layouts[1], "unused")
+
+
+def test_silver_shows_a_store_manager_their_own_rows_masked(spark):
+    root = new_run_root(spark, "bind")
+    layout = Layout(root, "dev", database="bind_retail")
+    transport = Transport(topic="orders", folder=f"{root}/topic")
+    me = spark.sql("SELECT current_user()").first()[0]
+    # Made-up orders of the session user's own store, of another one and of none.
+    payloads = [event(store_id=s, order_id=f"p{i}") for i, s in enumerate([me, me, "S2", None])]
+    write_messages(messages(spark, payloads).select("value").coalesce(1), transport)
+    medallion.refresh(spark, transport, layout)
+    assert spark.table("bind_retail.silver_orders").count() == 4
+    spark.createDataFrame([(me, ["store_managers"])], "user_name string, groups array<string>").write.parquet(f"{root}/principals")
+    assert medallion.bind_policies(spark, layout, f"{root}/principals") == "bind_retail.silver_orders"
+    medallion.refresh(spark, transport, layout)
+    seen = spark.table("bind_retail.silver_orders").collect()
+    assert [(r.store_id, r.customer_email) for r in seen] == [(me, "***@example.com")] * 2
+    assert medallion.read_gold(spark, layout, "gold_sales_by_store").count() == 3
+
+
+def _backfill_case(spark, label):
+    root = new_run_root(spark, label)
+    return Transport(topic="orders", folder=f"{root}/topic"), new_layout(spark, label)
+
+
+def test_orders_after_a_backfill_count(spark):
+    transport, layout = _backfill_case(spark, "after-backfill")
+    for i, total in enumerate([100.0, 150.0, 200.0, 250.0]):
+        publish_events(spark, transport, [(f"10:0{i}", 50.0 if i else 100.0)])
+        medallion.backfill(spark, transport, layout)
+        assert revenue_by_hour(spark, layout) == {10: total}
+    publish_events(spark, transport, [("10:30", 1.0)])
+    medallion.refresh(spark, transport, layout, max_per_trigger=1)
+    assert revenue_by_hour(spark, layout) == {10: 251.0}
+    assert spark.table(layout.qualified("gold_sales_by_store")).first().total_revenue == 251.0
+
+
+def test_an_order_without_an_id_still_updates_revenue(spark):
+    transport, layout = _backfill_case(spark, "no-id")
+    publish_events(spark, transport, [("10:05", 100.0)])
+    medallion.refresh(spark, transport, layout)
+    medallion.backfill(spark, transport, layout)
+    # A made-up order whose id is missing.
+    write_messages(messages(spark, [event(order_id=None, total_amount=5.0)]).select("value").coalesce(1), transport)
+    medallion.refresh(spark, transport, layout)
+    assert revenue_by_hour(spark, layout) == {10: 105.0}
+
+
+def test_a_backfill_that_breaks_off_changes_no_table(spark, monkeypatch):
+    transport, layout = _backfill_case(spark, "broken-backfill")
+    publish_events(spark, transport, [("10:05", 100.0)])
+    medallion.refresh(spark, transport, layout)
+    before = sorted(map(str, medallion.read_gold_stacked(spark, layout).collect()))
+    publish_events(spark, transport, [("10:06", 1.0)])
+    with monkeypatch.context() as m:
+        m.setattr(medallion.versioned, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            medallion.backfill(spark, transport, layout)
+    assert sorted(map(str, medallion.read_gold_stacked(spark, layout).collect())) == before
+    assert spark.table(layout.qualified("gold_sales_by_store")).first().total_revenue == 100.0
+    medallion.backfill(spark, transport, layout)
+    assert {r.total_revenue for r in medallion.read_gold_stacked(spark, layout).collect()} == {101.0}
+
+
+def test_layer_tables_have_their_properties_and_a_rerun_adds_nothing(spark, small_dir):
+    layout = land_silver(spark, small_dir)
+    rows = medallion.read_bronze(spark, layout).count(), silver_rows(spark, layout)
+    medallion.refresh(spark, topic_folder(small_dir), layout)
+    assert (medallion.read_bronze(spark, layout).count(), silver_rows(spark, layout)) == rows
+    for name, (comment, quality) in medallion.TABLES.items():
+        properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {layout.qualified(name)}").collect()}
+        assert properties["quality"] == quality
+        assert spark.catalog.getTable(layout.qualified(name)).description == comment
+    assert medallion.read_dropped(spark, layout).count() == rows[0] - rows[1]

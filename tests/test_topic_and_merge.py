@@ -58,3 +58,15 @@ def test_merge_is_idempotent_under_redelivery_and_splits(spark):
     assert merge_messages(spark, msgs.unionByName(msgs), path) == 0
     table = spark.read.parquet(path)
     assert table.count() == 10 and table.select("offset").distinct().count() == 10
+
+
+def test_merge_starts_again_after_a_first_write_that_broke_off(spark):
+    msgs = messages(spark, [event(order_id="a"), event(order_id="b")]).unionByName(
+        messages(spark, [event(order_id="c")], start_offset=5_000_000))
+    path = new_run_root(spark, "merge-restart")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{path}/_temporary/0")
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    assert merge_messages(spark, msgs, path) == 3
+    assert merge_messages(spark, msgs, path) == 0
+    assert {r.offset_range for r in spark.read.parquet(path).collect()} == {0, 5}
