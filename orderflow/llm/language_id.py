@@ -135,8 +135,9 @@ def train_on(docs: DataFrame, usable: Column, documents_limit: int = SAMPLE_DOCU
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = min(1.0, documents_limit / max(1, known.count()))
     picked = F.pmod(F.xxhash64("doc_id", "source"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-    rows = (known.where(picked).select(F.substring("text", 1, chars).alias("text"), F.col("lang").cast("string").alias("lang"))
-            .limit(documents_limit).collect())
+    place = F.xxhash64("text", "doc_id", "source")
+    rows = (known.where(picked).select(F.substring("text", 1, chars).alias("text"), F.col("lang").cast("string").alias("lang"), place.alias("place"))
+            .orderBy("place", "lang").limit(documents_limit).collect())
     rows = sorted((r["text"], r["lang"]) for r in rows if LETTER.search(r["text"]))
     order = np.random.default_rng(5).permutation(len(rows))
     return train([rows[i][0] for i in order], [rows[i][1] for i in order])
