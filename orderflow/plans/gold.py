@@ -13,7 +13,7 @@ from orderflow.streaming import medallion
 
 def _refreshed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The current rows of one gold table after the topic was streamed through bronze and silver into it."""
-    layout = land_silver(spark, data_dir)
+    layout = land_silver(spark, data_dir, table)
     medallion.run_gold(spark, layout, table, state_partitions=state_partitions(spark))
     return medallion.read_gold(spark, layout, table)
 

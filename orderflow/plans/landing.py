@@ -24,17 +24,17 @@ def state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def land_bronze(spark: SparkSession, data_dir: str) -> Layout:
-    """A new environment whose bronze table holds every message."""
+def land_bronze(spark: SparkSession, data_dir: str, *gold: str) -> Layout:
+    """A new environment whose bronze table holds every message, with empty tables for the named ``gold``."""
     layout = new_layout(spark, "orders")
-    medallion.ensure_tables(spark, layout)
+    medallion.ensure_tables(spark, layout, gold=gold)
     medallion.run_bronze(spark, topic_folder(data_dir), layout)
     return layout
 
 
-def land_silver(spark: SparkSession, data_dir: str) -> Layout:
+def land_silver(spark: SparkSession, data_dir: str, *gold: str) -> Layout:
     """As ``land_bronze``, with silver and its rule counts."""
-    layout = land_bronze(spark, data_dir)
+    layout = land_bronze(spark, data_dir, *gold)
     medallion.run_all_to_end([medallion.start_silver(spark, layout), medallion.start_rule_counts(spark, layout, SILVER_RULES, [])])
     medallion.show_new_files(spark, layout)
     return layout

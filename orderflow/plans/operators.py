@@ -86,6 +86,6 @@ ROW_FILTER_STORE_SQL = (
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly store sales kept in streaming state (update mode, no watermark) over the silver stream."""
-    layout = land_silver(spark, data_dir)
+    layout = land_silver(spark, data_dir, "gold_sales_by_store")
     medallion.run_gold(spark, layout, "gold_sales_by_store", state_partitions=state_partitions(spark))
     return medallion.read_gold(spark, layout, "gold_sales_by_store")

@@ -79,14 +79,14 @@ def _gold_schema(name: str):
     return f"event_hour timestamp, {dim} string, " + ", ".join(f"{c} {types[c]}" for c in _measures(full)) + f", {SALES_ROWS} bigint"
 
 
-def ensure_tables(spark: SparkSession, layout: Layout, publish: bool = False) -> bool:
+def ensure_tables(spark: SparkSession, layout: Layout, publish: bool = False, gold: tuple[str, ...] = tuple(GOLD)) -> bool:
     """Create what is missing of the environment's tables, with comment and quality property, and its gold views.
 
     Catalog names stay with the root folder that took them first: for another root nothing in the catalog
     changes, its tables are read by path, and the result is False. Only ``publish`` points names that this
-    root holds already at the layout's generation.
+    root holds already at the layout's generation. ``gold`` names the gold tables to create.
     """
-    for name in GOLD:
+    for name in gold:
         if not _exists(spark, layout.table(name)):
             versioned.create(spark, layout.table(name), spark.createDataFrame([], _gold_schema(name)).schema)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.schema} LOCATION '{layout.catalog}'")
@@ -106,7 +106,8 @@ def ensure_tables(spark: SparkSession, layout: Layout, publish: bool = False) ->
     # Readers get silver through a view, so that policies can be bound to its name (see ``bind_policies``).
     spark.sql(f"CREATE VIEW IF NOT EXISTS {layout.qualified('silver_orders')} COMMENT '{comment}' "
               f"TBLPROPERTIES ('quality' = '{quality}') AS SELECT * FROM {layout.qualified(SILVER_DATA)}")
-    for name, (dim, full) in GOLD.items():
+    for name in gold:
+        dim, full = GOLD[name]
         comment, quality = TABLES[name]
         spark.sql(
             f"CREATE {'OR REPLACE VIEW' if publish else 'VIEW IF NOT EXISTS'} {layout.qualified(name)} COMMENT '{comment}' "
@@ -413,7 +414,7 @@ def bind_policies(spark: SparkSession, layout: Layout, principals_location: str)
     From then on plain SQL on that name shows the session user (``current_user()``) what the registered
     principals allow. Gold and other jobs keep reading the unfiltered data behind it.
     """
-    if not ensure_tables(spark, layout):
+    if not ensure_tables(spark, layout, gold=()):
         raise ValueError(f"{layout.schema} names the tables of another root; give the layout a database of its own")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {layout.qualified('principals')} USING parquet "
               f"LOCATION '{principals_location}'")

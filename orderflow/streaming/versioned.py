@@ -38,7 +38,8 @@ def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty versioned table (an empty first snapshot, listed before it is written)."""
     first = uuid.uuid4().hex
     publish(spark, {path: first}, -1)
-    write_version(spark.createDataFrame([], schema), path, -1, first)
+    empty = spark.createDataFrame([], schema).withColumn(SNAPSHOT, F.lit(first))
+    empty.write.mode("append").parquet(f"{path}/{VERSION}=-1")
 
 
 def write_version(df: DataFrame, path: str, version: int, snapshot: str | None = None) -> None:
