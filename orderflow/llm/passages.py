@@ -20,7 +20,7 @@ Units = Callable[[bytes], np.ndarray]
 # Ranks a NULL document id below all others.
 NO_ID = -(2**63)
 RUNS = "doc long, text_hash int, start int, windows int, anchor long, content long"
-WINDOWS = "doc long, text_hash int, start int, anchor long, window long"
+WINDOWS = "doc long, text_hash int, start int, anchor long, content long, at int, window long"
 
 
 def keyed_texts(docs: DataFrame, *more: str | Column) -> DataFrame:
@@ -62,7 +62,7 @@ def runs_by_text(chosen: DataFrame, *extra: str) -> DataFrame:
 
 
 def windows_of(texts: DataFrame, chosen: DataFrame, units: Units, window: int) -> DataFrame:
-    """One row per window of the chosen runs, with a hash of the window's content."""
+    """One row per window of the chosen runs: its run, its place ``at`` within the run, and a hash of its content."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -70,11 +70,13 @@ def windows_of(texts: DataFrame, chosen: DataFrame, units: Units, window: int) -
                 runs = batch.column(3)[i].as_py()
                 counts = np.array([r["windows"] for r in runs])
                 before = np.cumsum(counts) - counts
-                start = np.repeat([r["start"] for r in runs] - before, counts) + np.arange(counts.sum())
+                at = np.arange(counts.sum()) - np.repeat(before, counts)
+                start = np.repeat([r["start"] for r in runs], counts) + at
                 one = np.zeros(len(start), np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(one + i)), batch.column(1).take(pa.array(one + i)), pa.array(start.astype(np.int32)),
-                     pa.array(np.repeat(np.array([r["anchor"] for r in runs]), counts)), pa.array(spans.hash(start, window).view(np.int64))],
-                    names=["doc", "text_hash", "start", "anchor", "window"])
-    return (texts.join(runs_by_text(chosen, "anchor"), ["doc", "text_hash"])
+                     *(pa.array(np.repeat(np.array([r[f] for r in runs]), counts)) for f in ("anchor", "content")),
+                     pa.array(at.astype(np.int32)), pa.array(spans.hash(start, window).view(np.int64))],
+                    names=["doc", "text_hash", "start", "anchor", "content", "at", "window"])
+    return (texts.join(runs_by_text(chosen, "anchor", "content"), ["doc", "text_hash"])
             .select("doc", "text_hash", "raw", "runs").mapInArrow(spread, WINDOWS))

@@ -33,14 +33,16 @@ def repeated_spans(texts: DataFrame, edge: int = EDGE_WORDS, anchor: int = ANCHO
     """Runs of edges that also start in a document with a smaller id: ``doc, text_hash, start, windows``."""
     pieces = text_runs(texts, _words, edge, anchor)
     known = staged(variants(pieces), "path-pieces")
-    source = known.where("times > 1").select("anchor", "content", F.col("doc").alias("source"))
-    whole = pieces.join(source, ["anchor", "content"]).where("source < doc").select("doc", "text_hash", "start", "windows")
     branching = known.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     edges = windows_of(texts, known.join(branching.select("anchor"), "anchor", "left_semi"), _words, edge)
     first = edges.groupBy("anchor", "window").agg(F.min("doc").alias("source"))
-    single = (edges.join(first, ["anchor", "window"]).where("source < doc")
-              .select("doc", "text_hash", "start", F.lit(1).alias("windows")))
-    return whole.unionByName(single)
+    # The first document with a piece may have it several times; all of them lose the edges that are older.
+    older = (edges.join(first, ["anchor", "window"]).where("source < doc")
+             .groupBy("anchor", "content").agg(F.min("doc").alias("source"), F.collect_list("at").alias("older")))
+    whole = known.where("times > 1").select("anchor", "content", F.col("doc").alias("source"), F.lit(None).cast("array<int>").alias("older"))
+    found = pieces.join(whole.unionByName(older), ["anchor", "content"]).where("if(older is null, source < doc, source = doc)")
+    single = F.transform("older", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("windows")))
+    return found.select("doc", "text_hash", F.explode(F.coalesce(single, F.array(F.struct("start", "windows")))).alias("span")).select("doc", "text_hash", "span.*")
 
 
 def _cut_out(edge: int):

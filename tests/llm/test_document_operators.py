@@ -109,6 +109,15 @@ def test_passages_of_earlier_documents_go(docs, nothing):
     assert substring_dedup.without_repeated_passages(nothing).count() == 0
 
 
+def test_every_copy_of_an_earlier_passage_goes(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage, between = words("p", 60), words("y", 70)
+    rows = [(1, f"{words('a', 80)} {passage} {words('b', 80)}"), (2, " ".join([words("x", 70), passage, between, passage, between, passage])),
+            (2, f"{between} {passage} {between}")]
+    got = substring_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in got.select("doc_id", "n_words", "n_removed").collect()) == [(1, 220, 0), (2, 200, 60), (2, 390, 180)]
+
+
 @pytest.mark.parametrize("most_bytes", [8_000_000, 300])
 def test_repeated_strings_go(docs, nothing, monkeypatch, most_bytes):
     monkeypatch.setattr(suffix_dedup, "MOST_BYTES", most_bytes)
