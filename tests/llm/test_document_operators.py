@@ -180,6 +180,13 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert kept.where("text is not null").groupBy("text").count().where("count > 1").isEmpty()
 
 
+def test_groups_that_share_an_id_each_keep_a_document(spark):
+    text = lambda name, last: " ".join([f"{name}{i}" for i in range(80)] + [last])
+    rows = [(i, text(name, last)) for name, ids in (("a", (None, 5)), ("b", (None, 6)), ("c", (3, 8)), ("d", (3, 9))) for i, last in zip(ids, "xy")]
+    kept = near_duplicates.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(tuple(r) for r in kept.collect()) == Counter(rows[::2])
+
+
 def test_large_clusters_are_linked_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 7)
     monkeypatch.setattr(near_duplicates, "BUCKET_SETS", 10)
