@@ -1,8 +1,8 @@
-"""Removing word passages that an earlier document already has, by compacting a De Bruijn graph.
+"""Removing word passages that an earlier document already has, found as equal pieces around shared anchors.
 
 Every 50 consecutive words are an edge between the 49-word strings at their ends, and a document is a path.
-Edges along a path that share their anchor compact to one piece of the path. A piece that several documents
-walk in full is one row with the place where it first occurs. Where documents meet or part, pieces differ
+Neighbouring edges that share their anchor form one piece of the path. Pieces and edges are compared by
+64-bit hashes. A piece that several documents walk in full is one row with the place where it first occurs. Where documents meet or part, pieces differ
 although they share edges; there the edges themselves are joined. Source coordinates then say for each piece
 and edge whether an earlier document has it, and adjacent ones merge into the long spans that are removed.
 """
