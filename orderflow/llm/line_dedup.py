@@ -2,8 +2,8 @@
 
 Every window of consecutive lines selects the line with the least hash as its fingerprint, so two equal runs
 of at least a window select the same fingerprints. Fingerprints that occur at one place only are dropped.
-Around the others, windows are joined with the first place that has the same lines. Neighbouring windows
-extend a match to both sides as far as the lines agree; all but the first occurrence of a run is deleted.
+All windows with one of the others are compared, by hash, with the first place that has the same lines.
+Overlapping windows add up to the whole run; all but its first occurrence is deleted.
 Everything is built from DataFrame functions.
 """
 
