@@ -162,6 +162,15 @@ def test_later_runs_of_lines_go(spark, run):
     assert results(line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), run)) == expected
 
 
+def test_long_repeated_lines_go_alone(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short, half = words("a", 50), words("b", 49), words("c", 25)
+    rows = [(1, "\n".join([long, "x", short, "y", half, half])), (2, long), (3, short), (4, f"new\n{half}\n{half}\nx"), (5, f"{half}\nx\n{long}\n{long}"), (6, f"x\n{short}")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: (r["n_removed"], r["text"]) for r in got.collect()} == {
+        1: (0, rows[0][1]), 2: (1, ""), 3: (0, short), 4: (2, "new\nx"), 5: (2, f"{half}\nx"), 6: (2, "")}
+
+
 def test_near_duplicates_match_all_pairs(docs, nothing):
     sets = []
     for d, t, *_ in ROWS:
