@@ -205,6 +205,18 @@ def test_large_clusters_are_linked_block_by_block(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in got} == {(0, 29)}
 
 
+def test_pairs_in_large_buckets_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_SETS", 1)
+    rng, pairs = np.random.default_rng(11), 3000
+    rows = []
+    for i in range(pairs):
+        tokens = rng.integers(0, 2**63, 100, dtype=np.uint64)
+        rows += [(2 * i, near_duplicates.sketch(tokens[:90])), (2 * i + 1, near_duplicates.sketch(np.delete(tokens, np.s_[80:90])))]
+    edges = near_duplicates.candidate_edges(spark.createDataFrame(rows, "id long, sketch binary"), 0.8, 0.999)
+    found = edges.where("a = b + 1 and b % 2 = 0").distinct().count()
+    assert found >= 0.999 * pairs
+
+
 def test_benchmark_windows_are_found(spark, docs, nothing):
     passage = WORD.findall(ROWS[0][1])
     items = [("i2", " ".join(passage[-60:-45]).upper().replace("É", "é")), ("i1", "34"), ("i3", None), ("i4", "!!")]
