@@ -175,7 +175,7 @@ def part_bounds(text: bytes, most: int) -> list[int]:
     parts = 1
     while len(text) > parts * most:
         parts *= 2
-    return sorted({_character(text, len(text) * i // parts) for i in range(parts + 1)} | {0, len(text)})
+    return [0, *sorted({_character(text, len(text) * i // parts) for i in range(1, parts)} - {0}), len(text)]
 
 
 def encoded_texts(docs: DataFrame, definition: str, part: int = PART_BYTES) -> DataFrame:
