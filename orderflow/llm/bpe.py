@@ -17,15 +17,18 @@ integers, the form in which training files hold them.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from orderflow.llm.corpus import documents
@@ -37,6 +40,8 @@ LOOK_AHEAD = 12
 # Pieces of a fixed form, such as 's, are shorter than this; longer ones are runs of letters, digits, signs or blanks.
 RUN_BYTES = 16
 IDS = np.dtype("<u4")
+# How byte-level tokenizers split a text into pieces.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXTS_PER_BATCH = 256
 TOKENS_PER_DECODE = 1 << 20
 
@@ -68,10 +73,13 @@ class TreeEncoder:
         for token, i in vocabulary.items():
             # One sign of a vocabulary entry stands for one byte.
             self.sizes[i] = added.get(i, len(token))
-            self.inside_character[i] = i not in added and _continues(token)
+            self.inside_character[i] = i not in added and 0x80 <= SIGNS[token[0]] < 0xC0
         self.look_ahead = max([LOOK_AHEAD, *added.values()])
+        self.quick = rank_encoding(definition)
 
     def encode_short(self, texts: list[str]) -> list[np.ndarray]:
+        if self.quick:
+            return [self.quick.encode_to_numpy(t, allowed_special="all", disallowed_special=()).astype(IDS, copy=False) for t in texts]
         return [np.array(e.ids, IDS) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_part(self, text: bytes, begin: int, end: int) -> Encoded:
@@ -153,13 +161,36 @@ class _Places:
     deep: np.ndarray
 
 
-def _continues(token: str) -> bool:
-    """Whether a vocabulary entry starts with a byte from 0x80 to 0xBF, which is inside a character.
+def byte_signs() -> dict[str, int]:
+    """The byte that each sign of a byte-level vocabulary stands for: printable Latin-1 is itself, the others count from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    Byte-level vocabularies write printable Latin-1 bytes as themselves and count the others from 256 on.
+
+SIGNS = byte_signs()
+
+
+def rank_encoding(definition: str) -> Encoding | None:
+    """A faster encoder that gives the same ids; None unless the tokenizer is a plain one.
+
+    It merges the two neighbours whose union has the lowest id. That is the same as following the list of merges
+    if ids rise along the list and every longer entry comes from a merge.
     """
-    sign = ord(token[0])
-    return 0xA1 <= sign <= 0xBF or 290 <= sign <= 323
+    tokenizer = json.loads(definition)
+    model, splitter, added = tokenizer["model"], tokenizer["pre_tokenizer"] or {}, tokenizer["added_tokens"]
+    merges = [m if isinstance(m, list) else m.split(" ") for m in model.get("merges", [])]
+    special = {token["content"] for token in added}
+    vocabulary = {token: i for token, i in model["vocab"].items() if token not in special} if model["type"] == "BPE" else {}
+    ids = [vocabulary.get(a + b, -1) for a, b in merges]
+    plain = (vocabulary and tokenizer["normalizer"] is None and not model.get("ignore_merges") and not model.get("dropout")
+             and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"] for token in added)
+             and all(a < b for a, b in zip([-1, *ids], ids)) and len(vocabulary) == len(merges) + len(SIGNS) and SIGNS.keys() <= vocabulary.keys())
+    if not plain:
+        return None
+    ranks = {bytes(SIGNS[s] for s in token): i for token, i in vocabulary.items()}
+    return Encoding("plain", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={token["content"]: token["id"] for token in added})
 
 
 def _character(text: bytes, place: int) -> int:
@@ -178,6 +209,12 @@ def part_bounds(text: bytes, most: int) -> list[int]:
     return [0, *sorted({_character(text, len(text) * i // parts) for i in range(1, parts)} - {0}), len(text)]
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(definition: str) -> TreeEncoder:
+    """One encoder for all tasks of a worker process."""
+    return TreeEncoder(definition)
+
+
 def encoded_texts(docs: DataFrame, definition: str, part: int = PART_BYTES) -> DataFrame:
     """``doc_id, ids`` of every row: the token ids of its whole text, packed. A NULL text has none.
 
@@ -188,7 +225,7 @@ def encoded_texts(docs: DataFrame, definition: str, part: int = PART_BYTES) -> D
     texts = docs.select("doc_id", text.alias("text"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TreeEncoder(definition)
+        encoder = shared_encoder(definition)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_PER_BATCH):
                 some = batch.slice(i, TEXTS_PER_BATCH)
@@ -205,7 +242,7 @@ def encoded_texts(docs: DataFrame, definition: str, part: int = PART_BYTES) -> D
                                                      names=["row", "doc_id", "number", "raw"])
 
     def encode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TreeEncoder(definition)
+        encoder = shared_encoder(definition)
         for batch in batches:
             found = [encoder.encode_part(raw, 0, len(raw)) for raw in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([e.ids.tobytes() for e in found], pa.binary()), pa.array([np.packbits(e.starts).tobytes() for e in found], pa.binary())],
@@ -217,7 +254,7 @@ def encoded_texts(docs: DataFrame, definition: str, part: int = PART_BYTES) -> D
             ids = np.frombuffer(ids, IDS)
             parts.append(Encoded(begin, begin + len(raw), ids, np.unpackbits(np.frombuffer(starts, np.uint8), count=len(ids)).astype(bool)))
             begin += len(raw)
-        joined = TreeEncoder(definition).join_all(b"".join(rows["raw"]), parts)
+        joined = shared_encoder(definition).join_all(b"".join(rows["raw"]), parts)
         return pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1], "ids": [joined.ids.tobytes()]})
 
     size = F.octet_length("text")
@@ -234,7 +271,7 @@ def decoded_texts(encoded: DataFrame, definition: str) -> DataFrame:
     kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TreeEncoder(definition)
+        encoder = shared_encoder(definition)
         for batch in batches:
             texts = [encoder.decode(np.frombuffer(ids, IDS)) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])

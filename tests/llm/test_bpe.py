@@ -51,6 +51,22 @@ def test_long_texts_decode_in_steps(definition, monkeypatch):
     assert encoder.decode(encoder.encode(text)) == text
 
 
+def test_short_texts_give_the_same_ids_either_way(definition):
+    encoder, whole = bpe.TreeEncoder(definition), Tokenizer.from_str(definition)
+    assert encoder.quick
+    rng = random.Random(6)
+    texts = [made_up_text(rng) for _ in range(500)] + [sign * bpe.PART_BYTES for sign in " a=\n1"]
+    texts += ["".join(f"a{chr(c)}b 1{chr(c)}2 {chr(c)} x" for c in range(i, i + 256) if not 0xD800 <= c < 0xE000) for i in range(0, 0x20000, 256)]
+    expected = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode_short(texts)] == expected
+    encoder.quick = None
+    assert [ids.tolist() for ids in encoder.encode_short(texts)] == expected
+
+
+def test_other_tokenizers_keep_their_own_encoder(definition):
+    assert bpe.rank_encoding(definition.replace('"add_prefix_space":false', '"add_prefix_space":true', 1)) is None
+
+
 def test_every_row_is_encoded_whole(spark, definition):
     rng = random.Random(3)
     texts = [None, "", " \n", "x" * 900, "<|endoftext|>"] + [made_up_text(rng) for _ in range(40)]
