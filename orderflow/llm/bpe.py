@@ -215,22 +215,27 @@ def shared_encoder(definition: str) -> TreeEncoder:
     return TreeEncoder(definition)
 
 
-def encoded_texts(docs: DataFrame, definition: str, part: int = PART_BYTES) -> DataFrame:
+def encoded_texts(docs: DataFrame, definition: str, part: int = PART_BYTES, decode: bool = False) -> DataFrame:
     """``doc_id, ids`` of every row: the token ids of its whole text, packed. A NULL text has none.
 
-    ``definition`` is the tokenizer's JSON. Repeated rows and ids are encoded as they come.
+    ``definition`` is the tokenizer's JSON. Repeated rows and ids are encoded as they come. ``decode`` adds
+    ``text``, what the ids decode to, in the same task.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select("doc_id", text.alias("text"))
+    result = f"doc_id {kind}, ids binary" + (", text string" if decode else "")
+
+    def finished(ids: list[np.ndarray]) -> dict[str, list]:
+        packed = {"ids": [i.tobytes() for i in ids]}
+        return packed | ({"text": [shared_encoder(definition).decode(i) for i in ids]} if decode else {})
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(definition)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_PER_BATCH):
                 some = batch.slice(i, TEXTS_PER_BATCH)
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array([e.tobytes() for e in encoder.encode_short(some.column(1).to_pylist())], pa.binary())],
-                                                 names=["doc_id", "ids"])
+                columns = finished(shared_encoder(definition).encode_short(some.column(1).to_pylist()))
+                yield pa.RecordBatch.from_pydict({"doc_id": some.column(0), **columns})
 
     def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,34 +260,35 @@ def encoded_texts(docs: DataFrame, definition: str, part: int = PART_BYTES) -> D
             parts.append(Encoded(begin, begin + len(raw), ids, np.unpackbits(np.frombuffer(starts, np.uint8), count=len(ids)).astype(bool)))
             begin += len(raw)
         joined = shared_encoder(definition).join_all(b"".join(rows["raw"]), parts)
-        return pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1], "ids": [joined.ids.tobytes()]})
+        return pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1].reset_index(drop=True), **finished([joined.ids])})
 
     size = F.octet_length("text")
-    short = texts.where(size <= part).mapInArrow(whole, f"doc_id {kind}, ids binary")
+    short = texts.where(size <= part).mapInArrow(whole, result)
     parts = (texts.where(size > part).select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("raw"))
              .mapInArrow(halve, f"row long, doc_id {kind}, number int, raw binary"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     encoded = parts.repartition(tasks, "row", "number").mapInArrow(encode_parts, f"row long, doc_id {kind}, number int, raw binary, ids binary, starts binary")
-    return short.unionByName(encoded.groupBy("row").applyInPandas(join, f"doc_id {kind}, ids binary"))
+    return short.unionByName(encoded.groupBy("row").applyInPandas(join, result))
 
 
 def decoded_texts(encoded: DataFrame, definition: str) -> DataFrame:
-    """``doc_id, ids, text``: the packed ids of every row turned back into text."""
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-
+    """``doc_id, text``: the packed ids of every row turned back into text; NULL ids give none."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition)
         for batch in batches:
-            texts = [encoder.decode(np.frombuffer(ids, IDS)) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for i in range(0, batch.num_rows, TEXTS_PER_BATCH):
+                some = batch.slice(i, TEXTS_PER_BATCH)
+                texts = [None if ids is None else encoder.decode(np.frombuffer(ids, IDS)) for ids in some.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids binary, text string")
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, text string")
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids under the 50k byte-level model in ``$TOKENIZER_DIR``, and of the text they decode to."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
-    decoded = decoded_texts(encoded_texts(documents(spark, data_dir), definition), definition)
-    return decoded.select("doc_id", (F.octet_length("ids") / IDS.itemsize).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+    found = encoded_texts(documents(spark, data_dir), definition, decode=True)
+    return found.select("doc_id", (F.octet_length("ids") / IDS.itemsize).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -73,9 +73,11 @@ def test_every_row_is_encoded_whole(spark, definition):
     rows = [(i, t, "a", b"") for i, t in enumerate(texts)] + [(None, texts[9], None, None), (7, texts[9], None, None), (7, texts[7], "a", b"")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, raw binary").repartition(3)
     whole = Tokenizer.from_str(definition)
-    got = bpe.decoded_texts(bpe.encoded_texts(docs, definition, part=100), definition).collect()
+    encoded = bpe.encoded_texts(docs, definition, part=100, decode=True)
+    got = encoded.collect()
     expected = Counter((i, tuple(whole.encode(t or "", add_special_tokens=False).ids), t or "") for i, t, *_ in rows)
     assert Counter((r["doc_id"], tuple(np.frombuffer(r["ids"], "<u4").tolist()), r["text"]) for r in got) == expected
+    assert Counter(tuple(r) for r in bpe.decoded_texts(encoded, definition).collect()) == Counter((i, t or "") for i, t, *_ in rows)
     assert bpe.encoded_texts(docs.limit(0), definition).count() == 0
 
 
