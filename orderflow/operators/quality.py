@@ -56,6 +56,14 @@ def failure_message(rule: Rule) -> str:
     return f"Expectation {rule.name} violated: {rule.predicate}"
 
 
+def passes(rules: tuple[Rule, ...]) -> Column:
+    """True for rows that break neither a drop nor a fail rule; never raises."""
+    kept = F.lit(True)
+    for rule in [r for r in rules if r.action != "warn"]:
+        kept = kept & rule.holds()
+    return kept
+
+
 def keep_condition(rules: tuple[Rule, ...]) -> Column:
     """One CASE: raise on the first failing ``fail`` rule, else keep rows passing every ``drop`` rule.
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.eventtime import utc_day, utc_hour
 from orderflow.operators.silver import with_status
 
-# How many sales a stored total is made of.
-SALES_ROWS = "sales_rows"
+# How many sales a stored total is made of, and how many of them have an amount and a quantity.
+SALES_ROWS, PRICED_ROWS, COUNTED_ROWS = ROW_COUNTS = ("sales_rows", "priced_rows", "counted_rows")
 DIMENSIONS = {"store": "store_id", "category": "category", "payment_method": "payment_method"}
 
 
@@ -37,6 +37,10 @@ def revenue_measures() -> list[Column]:
     ]
 
 
+def row_counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias(SALES_ROWS), F.count("total_amount").alias(PRICED_ROWS), F.count("quantity").alias(COUNTED_ROWS)]
+
+
 def hourly_sales(silver: DataFrame, dimension: str, measures: list[Column] | None = None) -> DataFrame:
     """Confirmed sales per UTC event hour and one dimension column."""
     confirmed = with_status(silver)
@@ -110,14 +114,24 @@ def by_gold_key(silver: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
 
 
 def stacked_gold_one_pass(silver: DataFrame) -> DataFrame:
-    """The three gold tables stacked, from a single scan of silver. ``sales_rows`` counts the rows behind each result."""
+    """The three gold tables stacked, from a single scan of silver."""
     stacked = by_gold_key(silver, {
         "total_revenue": F.sum("total_amount"), "total_orders": F.count("order_id"), "avg_order_value": F.avg("total_amount"),
-        "total_units_sold": F.sum("quantity"), SALES_ROWS: F.count(F.lit(1))})
+        "total_units_sold": F.sum("quantity")})
     has_all = F.col("dimension") != "payment_method"
     return stacked.withColumns({c: F.when(has_all, F.col(c)) for c in ("avg_order_value", "total_units_sold")})
 
 
+def totals_where(kept: Column) -> Column:
+    """One struct of the gold measures and row counts over the rows where ``kept`` holds."""
+    def of(column: str) -> Column:
+        return F.when(kept, F.col(column))
+
+    return F.struct(F.sum(of("total_amount")).alias("total_revenue"), F.count(of("order_id")).alias("total_orders"), F.avg(of("total_amount")).alias("avg_order_value"),
+                    F.sum(of("quantity")).alias("total_units_sold"), F.count_if(kept).alias(SALES_ROWS), F.count(of("total_amount")).alias(PRICED_ROWS),
+                    F.count(of("quantity")).alias(COUNTED_ROWS))
+
+
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     return {
         "gold_sales_by_store": sales_by_store(silver),

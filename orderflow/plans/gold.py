@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators.forecast import forecast_next_day
-from orderflow.operators.sales import SALES_ROWS, sales_by_store, stacked_gold_one_pass
+from orderflow.operators.sales import sales_by_store, stacked_gold_one_pass
 from orderflow.plans.landing import land_silver, state_partitions
 from orderflow.plans.layers import SILVER_SQL, silver
 from orderflow.streaming import medallion
@@ -35,7 +35,7 @@ def gold_payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def gold_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three gold tables stacked under a ``dimension`` column, computed in one batch."""
-    return stacked_gold_one_pass(silver(spark, data_dir)).drop(SALES_ROWS)
+    return stacked_gold_one_pass(silver(spark, data_dir))
 
 
 def _hourly_sql(dimension: str, full: bool) -> str:

@@ -24,9 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.bronze import to_bronze
 from orderflow.operators.policies import create_secure_view
-from orderflow.operators.quality import SILVER_RULES, Rule, enforce, quality_report
-from orderflow.operators.sales import SALES_ROWS, full_measures, hourly_sales, revenue_measures, stack_gold, stacked_gold_one_pass
-from orderflow.operators.silver import quarantined, standardise, to_silver
+from orderflow.operators.quality import SILVER_RULES, Rule, enforce, keep_condition, passes, quality_report
+from orderflow.operators.sales import (ROW_COUNTS, SALES_ROWS, by_gold_key, full_measures, hourly_sales, revenue_measures, row_counts,
+                                       stack_gold, totals_where)
+from orderflow.operators.silver import quarantined, standardise
 from orderflow.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from orderflow.sources.messages import Transport, read_message_batch, read_message_stream
 from orderflow.sources.tables import read_file_stream
@@ -73,10 +74,14 @@ def _measures(full: bool) -> list[str]:
     return ["total_revenue", "total_orders"] + (["avg_order_value", "total_units_sold"] if full else [])
 
 
+def _gold_keys(name: str) -> list[str]:
+    return ["event_hour", GOLD[name][0]]
+
+
 def _gold_schema(name: str):
     dim, full = GOLD[name]
     types = {"total_revenue": "double", "total_orders": "bigint", "avg_order_value": "double", "total_units_sold": "bigint"}
-    return f"event_hour timestamp, {dim} string, " + ", ".join(f"{c} {types[c]}" for c in _measures(full)) + f", {SALES_ROWS} bigint"
+    return f"event_hour timestamp, {dim} string, " + ", ".join([*(f"{c} {types[c]}" for c in _measures(full)), *(f"{c} bigint" for c in ROW_COUNTS)])
 
 
 def ensure_tables(spark: SparkSession, layout: Layout, publish: bool = False, gold: tuple[str, ...] = tuple(GOLD)) -> bool:
@@ -88,7 +93,7 @@ def ensure_tables(spark: SparkSession, layout: Layout, publish: bool = False, go
     """
     for name in gold:
         if not _exists(spark, layout.table(name)):
-            versioned.create(spark, layout.table(name), spark.createDataFrame([], _gold_schema(name)).schema)
+            versioned.create(spark, layout.table(name), spark.createDataFrame([], _gold_schema(name)).schema, _gold_keys(name))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.schema} LOCATION '{layout.catalog}'")
     if not _holds_names(spark, layout):
         return False
@@ -112,7 +117,7 @@ def ensure_tables(spark: SparkSession, layout: Layout, publish: bool = False, go
         spark.sql(
             f"CREATE {'OR REPLACE VIEW' if publish else 'VIEW IF NOT EXISTS'} {layout.qualified(name)} COMMENT '{comment}' "
             f"TBLPROPERTIES ('quality' = '{quality}') AS "
-            + versioned.current_rows_sql(layout.table(name), ["event_hour", dim], _measures(full)))
+            + versioned.current_rows_sql(layout.table(name), _gold_keys(name), _measures(full)))
     return True
 
 
@@ -245,17 +250,16 @@ def start_gold(spark: SparkSession, layout: Layout, name: str, max_per_trigger:
     and new values of every key it touched) to ``<name>_changes``.
     """
     dim, full = GOLD[name]
-    measures = [*(full_measures() if full else revenue_measures()), F.count(F.lit(1)).alias(SALES_ROWS)]
+    measures = [*(full_measures() if full else revenue_measures()), *row_counts()]
     sales = hourly_sales(read_file_stream(spark, SILVER_SCHEMA, layout.table("silver_orders"), max_per_trigger), dim, measures)
-    path = layout.table(name)
-    keys = ["event_hour", dim]
+    path, keys = layout.table(name), _gold_keys(name)
 
     def append_version(batch: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % COMPACT_EVERY == 0:
             versioned.compact(spark, path, keys)
         if changes:
             write_changes(spark, batch, path, keys, batch_id, layout.table(f"{name}_changes"))
-        versioned.write_version(batch, path, batch_id)
+        versioned.write_version(batch, path, keys, batch_id)
 
     writer = (sales.writeStream.outputMode("update").foreachBatch(append_version)
               .option("checkpointLocation", layout.checkpoint(name))
@@ -310,24 +314,26 @@ def refresh(spark: SparkSession, transport: Transport, layout: Layout, rules: tu
 
 def write_changes(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], batch_id: int,
                   target: str) -> None:
-    """Append the change rows of one micro-batch: key, old and new values, insert or update.
+    """Append the change rows of one micro-batch: key, old and new values as the table shows them, insert or update.
 
     A key's old values are those with fewer sales behind them, so a replayed
     batch yields the same rows again (identical duplicates, which
     ``read_changes`` removes).
     """
-    values = [c for c in batch.columns if c not in (*keys, SALES_ROWS)]
+    values = versioned.totals(batch.columns, keys)
     versions = versioned.read_versions(spark, path)
-    before = versions.select(*[F.col(k).alias(f"old_{k}") for k in keys], F.col(SALES_ROWS).alias("old_rows"), versioned.VERSION,
-                             F.struct(*[F.col(v).alias(f"old_{v}") for v in values]).alias("old"))
-    same_key = [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys]
-    joined = batch.join(before, [*same_key, F.col("old_rows") < F.col(SALES_ROWS)], "left")
-    rows = joined.groupBy(*keys, *[F.col(v).alias(f"new_{v}") for v in values]).agg(
-        F.max_by("old", F.struct("old_rows", versioned.VERSION)).alias("old"), F.max("old_rows").alias("old_rows"))
+    stored = versions.select(*[F.col(k).alias(f"old_{k}") for k in keys], F.struct(*values).alias("stored"), versioned.VERSION,
+                             versioned.EPOCH, versioned.BASE, versioned.REPLACED)
+    joined = batch.select(*keys, F.struct(*values).alias("new")).join(stored, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys], "left")
+    earlier = F.when(F.col(f"stored.{SALES_ROWS}") < F.col(f"new.{SALES_ROWS}"), F.struct(f"stored.{SALES_ROWS}", versioned.VERSION))
+    rows = joined.groupBy(*keys, "new").agg(
+        F.max_by("stored", earlier).alias("old"), *[F.max_by(c, versioned.EPOCH).alias(c) for c in (versioned.BASE, versioned.REPLACED)])
+    measures = [c for c in values if c not in ROW_COUNTS]
+    old, new = versioned.shown(values, "old"), versioned.shown(values, "new")
     rows.select(
         F.lit(batch_id).cast("bigint").alias("batch_id"), *keys,
-        F.when(F.col("old_rows").isNull(), "insert").otherwise("update").alias("change"),
-        *[F.col("old")[f"old_{v}"].alias(f"old_{v}") for v in values], *[f"new_{v}" for v in values],
+        F.when(F.coalesce(F.expr(old[SALES_ROWS]), F.lit(0)) == 0, "insert").otherwise("update").alias("change"),
+        *[F.expr(old[c]).alias(f"old_{c}") for c in measures], *[F.expr(new[c]).alias(f"new_{c}") for c in measures],
     ).write.mode("append").parquet(target)
 
 
@@ -350,7 +356,7 @@ def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def read_gold(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     """The current rows of one gold table."""
-    return versioned.read_current(spark, layout.table(name), ["event_hour", GOLD[name][0]])
+    return versioned.read_current(spark, layout.table(name), _gold_keys(name))
 
 
 def read_gold_stacked(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -359,26 +365,35 @@ def read_gold_stacked(spark: SparkSession, layout: Layout) -> DataFrame:
                       read_gold(spark, layout, "gold_payment_method_summary"))
 
 
-def backfill(spark: SparkSession, transport: Transport, layout: Layout,
-             rules: tuple[Rule, ...] = SILVER_RULES) -> int:
-    """Recompute the three gold tables from the whole message history and publish them as snapshots.
+def backfill(spark: SparkSession, transport: Transport, layout: Layout, rules: tuple[Rule, ...] = SILVER_RULES,
+             streamed_rules: tuple[Rule, ...] = SILVER_RULES) -> int:
+    """Recompute the three gold tables from the whole message history and replace their contents.
 
     All three tables come from one pass over the messages (grouping sets),
     checkpointed to the shared folder before anything is written; the pass
     checks every message against the rules, so if it fails nothing is
-    written and the gold tables are unchanged. Returns the snapshot version.
+    written and the gold tables are unchanged. The same pass counts what the
+    streams make of these messages under ``streamed_rules``, the rules silver
+    is refreshed with, so that the streams later add only newer orders.
+    Returns the snapshot version.
     """
     ensure_tables(spark, layout)
     shared_root(spark)
-    silver = to_silver(to_bronze(read_message_batch(spark, transport)))
+    # Listed before the messages, so that every order in them is among the messages too.
+    before = {name: versioned.read_versions(spark, layout.table(name)) for name in GOLD}
+    standard = standardise(to_bronze(read_message_batch(spark, transport)))
+    counted = standard.where(keep_condition(rules) | passes(streamed_rules))
     # One pass over all messages yields all three tables (gold-sized, so cheap to keep).
-    stacked = stacked_gold_one_pass(silver).checkpoint(eager=True)
+    stacked = by_gold_key(counted, {versioned.BASE: totals_where(passes(rules)),
+                                    versioned.REPLACED: totals_where(passes(streamed_rules))}).checkpoint(eager=True)
     version = max(max(versioned.latest_version(spark, layout.table(n)) for n in GOLD), 0)
     snapshot = uuid.uuid4().hex
     for name, (dim, full) in GOLD.items():
+        kept = [*_measures(full), *ROW_COUNTS]
         rows = stacked.where(F.col("dimension") == GOLD_DIMENSIONS[name]).select(
-            "event_hour", F.col("dimension_value").alias(dim), *_measures(full), SALES_ROWS)
-        versioned.write_version(rows, layout.table(name), version, snapshot)
+            "event_hour", F.col("dimension_value").alias(dim),
+            *[F.struct(*[F.col(f"{part}.{c}") for c in kept]).alias(part) for part in (versioned.BASE, versioned.REPLACED)])
+        versioned.write_epoch(rows, before[name], layout.table(name), _gold_keys(name), version, snapshot)
     versioned.publish(spark, {layout.table(name): snapshot for name in GOLD}, version)
     return version
 
@@ -400,7 +415,7 @@ def reprocess_silver(spark: SparkSession, layout: Layout, rules: tuple[Rule, ...
     for name in GOLD:
         path = new.table(name)
         if not _exists(spark, path):
-            versioned.create(spark, path, spark.createDataFrame([], _gold_schema(name)).schema)
+            versioned.create(spark, path, spark.createDataFrame([], _gold_schema(name)).schema, _gold_keys(name))
         started.append(start_gold(spark, new, name, state_partitions=state_partitions))
     run_all_to_end(started)
     ensure_tables(spark, new, publish=True)
@@ -423,4 +438,4 @@ def bind_policies(spark: SparkSession, layout: Layout, principals_location: str)
 
 
 def compact_gold(spark: SparkSession, layout: Layout, name: str) -> int:
-    return versioned.compact(spark, layout.table(name), ["event_hour", GOLD[name][0]])
+    return versioned.compact(spark, layout.table(name), _gold_keys(name))

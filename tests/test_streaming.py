@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from helpers import event, messages
 from orderflow.operators.bronze import to_bronze
+from orderflow.operators.quality import SILVER_RULES, Rule
 from orderflow.operators.sales import sales_by_category, sales_by_payment, sales_by_store, stack_gold
 from orderflow.operators.silver import to_silver
 from orderflow.plans.landing import land_silver, topic_folder
@@ -333,3 +334,49 @@ def test_layer_tables_have_their_properties_and_a_rerun_adds_nothing(spark, smal
         assert properties["quality"] == quality
         assert spark.catalog.getTable(layout.qualified(name)).description == comment
     assert medallion.read_dropped(spark, layout).count() == rows[0] - rows[1]
+
+
+# A made-up stricter rule than the streams': small orders don't count.
+LARGE_ORDERS = (*SILVER_RULES, Rule("large_order", "total_amount >= 10", "drop"))
+
+
+def _stored_revenue(spark, layout):
+    """Revenue per hour as the function and as plain SQL on the table's name give it."""
+    by_name = {r.event_hour.hour: r.total_revenue for r in spark.table(layout.qualified("gold_sales_by_store")).collect()}
+    assert by_name == revenue_by_hour(spark, layout)
+    return by_name
+
+
+def test_a_backfill_under_a_stricter_rule_lowers_totals(spark):
+    transport, layout = _backfill_case(spark, "stricter")
+    publish_events(spark, transport, [("10:05", 100.0), ("10:06", 7.0), ("11:00", 3.0)])
+    medallion.refresh(spark, transport, layout)
+    assert _stored_revenue(spark, layout) == {10: 107.0, 11: 3.0}
+    medallion.backfill(spark, transport, layout, LARGE_ORDERS)
+    assert _stored_revenue(spark, layout) == {10: 100.0}
+    publish_events(spark, transport, [("10:30", 20.0), ("11:30", 30.0)])
+    medallion.refresh(spark, transport, layout, changes=True)
+    assert _stored_revenue(spark, layout) == {10: 120.0, 11: 30.0}
+    fed = {r.event_hour.hour: (r.change, r.old_total_revenue, r.new_total_revenue, r.new_avg_order_value)
+           for r in medallion.read_changes(spark, layout, "gold_sales_by_store").collect()}
+    assert fed == {10: ("update", 100.0, 120.0, 60.0), 11: ("insert", None, 30.0, 30.0)}
+    for name in medallion.GOLD:
+        medallion.compact_gold(spark, layout, name)
+    assert _stored_revenue(spark, layout) == {10: 120.0, 11: 30.0}
+    medallion.backfill(spark, transport, layout)
+    assert _stored_revenue(spark, layout) == {10: 127.0, 11: 33.0}
+
+
+def test_a_stream_behind_a_stricter_backfill_adds_only_newer_orders(spark):
+    transport, layout = _backfill_case(spark, "behind")
+    publish_events(spark, transport, [("10:05", 100.0)])
+    medallion.refresh(spark, transport, layout)
+    publish_events(spark, transport, [("10:06", 7.0)])
+    publish_events(spark, transport, [("10:07", 50.0)])
+    medallion.backfill(spark, transport, layout, LARGE_ORDERS)
+    assert _stored_revenue(spark, layout) == {10: 150.0}
+    medallion.refresh(spark, transport, layout, max_per_trigger=1)
+    assert _stored_revenue(spark, layout) == {10: 150.0}
+    publish_events(spark, transport, [("10:08", 1.0)])
+    medallion.refresh(spark, transport, layout)
+    assert _stored_revenue(spark, layout) == {10: 151.0}
