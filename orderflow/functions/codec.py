@@ -10,12 +10,14 @@ ignored; a missing key or JSON null gives NULL):
   (``"1.5"``, ``"NaN"``) gives NULL;
 * a value that is not a JSON object gives NULL in all 16 fields.
 
-The typed ``from_json`` does almost all of this natively. Two gaps are closed
-here: non-numeric tokens are refused (``allowNonNumericNumbers=false``) so a
-quoted ``"NaN"`` is not read as a double, and a string field whose text looks
-like a JSON object, array or boolean is re-checked with a VARIANT decode of
-that one field. The re-check sits in the branch of a CASE, so it is only
-evaluated for those rare rows.
+The typed ``from_json`` does almost all of this natively. Some gaps are closed
+here. Non-numeric tokens are refused (``allowNonNumericNumbers=false``) so a
+quoted ``"NaN"`` is not read as a double. The parser stops after the first
+value, so each message is read as an array together with an end mark, which
+must come right after it. A string field whose text looks like a JSON object,
+array or boolean is re-checked with a VARIANT decode of that one field, and one
+that looks like a decimal number takes its digits as they were sent. These
+checks sit in branches of a CASE, so they are only evaluated for rare rows.
 """
 
 from __future__ import annotations
@@ -26,13 +28,17 @@ from pyspark.sql import functions as F
 from orderflow.schemas import ORDER_COLUMNS, ORDER_SCHEMA, STRING_FIELDS
 
 _JSON_OPTIONS = "map('allowNonNumericNumbers', 'false', 'allowSingleQuotes', 'false')"
+_END = "end of message"
+# How the parser writes a number that is not an integer.
+_DECIMAL = "^-?[0-9]+[.][0-9]+(E-?[0-9]+)?$"
 _ORDER_DDL = ", ".join(f"`{n}`: {t.simpleString()}" for n, t in ((f.name, f.dataType) for f in ORDER_SCHEMA.fields))
 
 
-def _only_element(value: str, kind: str) -> str:
-    """SQL that reads a value as the one element of a JSON array, so that text after the first object is refused."""
-    parsed = f"from_json(concat('[', CAST({value} AS STRING), ']'), 'ARRAY<{kind}>', {_JSON_OPTIONS})"
-    return f"get(transform(filter(array({parsed}), a -> size(a) = 1), a -> a[0]), 0)"
+def _only_object(value: str, fields: str = "") -> str:
+    """SQL of a value's fields as a struct; NULL unless the value is one JSON object and nothing else."""
+    kind = f"ARRAY<STRUCT<{fields}`{_END}`: BOOLEAN>>"
+    parsed = f"""from_json(concat('[', CAST({value} AS STRING), ',{{"{_END}":true}}]'), '{kind}', {_JSON_OPTIONS})"""
+    return f"get(transform(filter(array({parsed}), a -> size(a) = 2 AND a[1].`{_END}`), a -> a[0]), 0)"
 
 
 def typed_order(value: str) -> Column:
@@ -42,7 +48,7 @@ def typed_order(value: str) -> Column:
 
 def typed_order_sql(value: str) -> str:
     """SQL of the typed struct for a raw value expression."""
-    return _only_element(value, f"STRUCT<{_ORDER_DDL}>")
+    return _only_object(value, f"{_ORDER_DDL}, ")
 
 
 def order_field_sql(typed: str, value: str, name: str) -> str:
@@ -51,9 +57,12 @@ def order_field_sql(typed: str, value: str, name: str) -> str:
     if name not in STRING_FIELDS:
         return f"{field} AS `{name}`"
     raw = f"from_json(CAST({value} AS STRING), '`{name}` VARIANT').`{name}`"
+    sent = f"""regexp_extract(CAST({value} AS STRING), '"{name}"[^-0-9"]*(-?[0-9][-+.0-9eE]*)', 1)"""
     return (
         f"CASE WHEN startswith({field}, '{{') OR startswith({field}, '[') OR {field} IN ('true', 'false') "
         f"THEN CASE WHEN schema_of_variant({raw}) = 'STRING' THEN CAST({raw} AS STRING) END "
+        f"WHEN contains({field}, '.') AND {field} RLIKE '{_DECIMAL}' "
+        f"THEN CASE WHEN try_cast({sent} AS DOUBLE) = try_cast({field} AS DOUBLE) THEN {sent} ELSE {field} END "
         f"ELSE {field} END AS `{name}`"
     )
 
@@ -80,7 +89,7 @@ def decode_order(value: str = "value") -> Column:
 
 def is_json_object(value: str) -> Column:
     """True when the bytes or text of the column (by name) are one JSON object and nothing else."""
-    return F.expr(f"{_only_element(f'`{value}`', 'MAP<STRING, STRING>')} IS NOT NULL")
+    return F.expr(f"{_only_object(f'`{value}`')} IS NOT NULL")
 
 
 def encode_order(*columns: str | Column) -> Column:

@@ -50,9 +50,13 @@ DROPPED_ROWS_QUARANTINE_SQL = (
 
 
 def poison_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages whose decoded product_id is NULL: they would make the silver update fail."""
-    m = read_messages(spark, data_dir)
-    b = to_bronze(m.select("topic", "partition", "offset", "timestamp", "value", F.col("value").alias("raw")),
+    """Messages that would make the silver update fail: of the order topic, and of the till backlog that waits to be landed."""
+    return poison_messages(read_messages(spark, data_dir).unionByName(read_table(spark, data_dir, "backlog_messages")))
+
+
+def poison_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose decoded product_id is NULL, with the reason and their text."""
+    b = to_bronze(messages.select("topic", "partition", "offset", "timestamp", "value", F.col("value").alias("raw")),
                   keep=("topic", "partition", "raw"))
     poison = b.where(F.col("product_id").isNull())
     return poison.select(
@@ -62,13 +66,6 @@ def poison_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-POISON_MESSAGE_REPORT_SQL = (
-    "SELECT topic, \"partition\", \"offset\", CASE WHEN obj IS NULL THEN 'not_an_object' "
-    "ELSE 'missing_product_id' END AS reason, decode(value) AS value_text "
-    f"FROM ({BRONZE_SQL}) WHERE product_id IS NULL"
-)
-
-
 def field_type_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order field: messages carrying the key with a non-null value, those decoded to NULL, and misses."""
     m = read_messages(spark, data_dir)

@@ -41,15 +41,21 @@ def test_field_rules(spark, change, field, expected):
     assert decode_one(spark, event(**change))[field] == expected
 
 
-@pytest.mark.parametrize("payload", ['{"order_id": "o1"', "not json", "", None, '[{"order_id": "o1"}]', "7"])
+@pytest.mark.parametrize("number", ["1.10", "1e3", "0.12345678901234567890123", "-0.0", "12345678901234567890123", '"1.10"', '"1e3"'])
+def test_numbers_in_string_fields_keep_their_digits(spark, number):
+    assert decode_one(spark, f'{{"product_id": 5.50, "order_id" : {number}, "store_id": "1.5"}}').order_id == number.strip('"')
+
+
+@pytest.mark.parametrize("payload", ['{"order_id": "o1"', "not json", "", None, '[{"order_id": "o1"}]', "7", "null", '"{}"', '{"order_id": "o1"} tail',
+                                     '{"order_id": "o1"}] tail', '{"order_id": "o1"}],[{"order_id": "o2"}', '{"order_id": "o1"},{"order_id": "o2"}', "{'order_id': 'o1'}"])
 def test_non_objects_give_all_null(spark, payload):
     row = decode_one(spark, payload)
     assert all(row[c] is None for c in ORDER_COLUMNS)
 
 
 def test_is_json_object(spark):
-    df = messages(spark, [event(), "[1]", "oops", "{}"])
-    assert [r[0] for r in df.select(is_json_object("value")).collect()] == [True, False, False, True]
+    df = messages(spark, [event(), "[1]", "oops", "{}", ' {"a": [1]} \n', "{}] x", "5", "null", None, "{},{}"])
+    assert [r[0] for r in df.select(is_json_object("value")).collect()] == [True, False, False, True, True] + 5 * [False]
 
 
 def test_encode_then_decode_round_trip(spark):

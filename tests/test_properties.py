@@ -2,12 +2,15 @@
 
 import datetime as dt
 import math
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderflow.functions.codec import encode_order
+from orderflow.functions.money import order_total
 from orderflow.operators.bronze import to_bronze
 from orderflow.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.sources.messages import SCRAM_LOGIN, Transport, kafka_options
@@ -50,3 +53,11 @@ def test_kafka_options_carry_scram_login_from_the_caller():
     assert opts["kafka.sasl.jaas.config"].startswith(SCRAM_LOGIN) and 'username="reader"' in opts["kafka.sasl.jaas.config"]
     assert Transport(topic="order-events", options=opts).is_kafka
     assert "kafka.sasl.jaas.config" not in kafka_options("localhost:9092", "t")
+
+
+def test_prices_of_any_size_are_exact(spark):
+    rng = random.Random(8)
+    rows = [(round(rng.uniform(0, 10 ** rng.randrange(1, 13)), 2), rng.randrange(1, 101), rng.randrange(0, 100) / 100) for _ in range(20_000)] + [(646348322.65, 6, 0.05)]
+    got = spark.createDataFrame(rows, "p double, q int, d double").select("p", "q", "d", order_total(F.col("p"), F.col("q"), F.col("d")).alias("total")).collect()
+    for p, q, d, total in got:
+        assert total == (Decimal(str(p)) * q * (1 - Decimal(str(d)))).quantize(Decimal("0.01"), ROUND_HALF_UP)

@@ -8,6 +8,7 @@ from orderflow.operators.bronze import to_bronze
 from orderflow.operators.quality import SILVER_RULES, quality_report, replace_action
 from orderflow.operators.sales import sales_by_store
 from orderflow.operators.silver import standardise, to_silver
+from orderflow.plans.audits import poison_message_report, poison_messages
 
 # Edge rows: (order_id, customer_id, store_id, quantity, total_amount, status, time)
 EDGE = [
@@ -92,3 +93,17 @@ def test_utc_buckets_ignore_session_zone(spark):
         assert row.u == int(dt.datetime(2026, 3, 1, 23, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_poison_messages_have_a_reason_and_their_text(spark):
+    # Made-up broken messages, one of them with bytes that are no UTF-8.
+    payloads = [event(), event(product_id=None), "{}", '{"product_id": "P1"} tail', b'{"product_id": "\xff', event(product_id={"a": 1}), None]
+    got = {r["offset"]: (r["reason"], r["value_text"]) for r in poison_messages(messages(spark, payloads)).collect()}
+    assert {k: v[0] for k, v in got.items()} == {1: "missing_product_id", 2: "missing_product_id", 3: "not_an_object", 4: "not_an_object",
+                                                 5: "missing_product_id", 6: "not_an_object"}
+    assert got[4][1] == '{"product_id": "\ufffd' and got[6][1] is None
+
+
+def test_poison_report_reads_the_backlog(spark, small_dir):
+    topics = poison_message_report(spark, small_dir).groupBy("topic").count().collect()
+    assert [r["topic"] for r in topics] == ["till-backlog"]
