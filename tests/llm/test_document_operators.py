@@ -171,6 +171,30 @@ def test_long_repeated_lines_go_alone(spark):
         1: (0, rows[0][1]), 2: (1, ""), 3: (0, short), 4: (2, "new\nx"), 5: (2, f"{half}\nx"), 6: (2, "")}
 
 
+def check_links(found, sets):
+    """Every link is one between similar texts, and the links connect all of a class."""
+    by_doc = defaultdict(list)
+    for d, shingles in sets:
+        by_doc[rank(d)].append(shingles)
+    alike = lambda a, b: any(x and y and len(x & y) >= 0.8 * len(x | y) for x in by_doc[a] for y in by_doc[b])
+    clean = lambda x: max(x, -1)
+    reached = {clean(r["copy_of"]): clean(r["copy_of"]) for r in found}
+
+    def root(x):
+        while reached[x] != x:
+            x = reached[x]
+        return x
+
+    for r in found:
+        for other in r["linked_to"]:
+            assert alike(clean(r["copy_of"]), clean(other))
+            reached[root(clean(r["copy_of"]))] = root(clean(other))
+    classes = defaultdict(set)
+    for r in found:
+        classes[r["class_id"]].add(root(clean(r["copy_of"])))
+    assert all(len(roots) == 1 for roots in classes.values())
+
+
 def test_near_duplicates_match_all_pairs(docs, nothing):
     sets = []
     for d, t, *_ in ROWS:
@@ -180,9 +204,10 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     lowest = [rank(d) for d, _ in sets]
     for _ in sets:
         lowest = [min([lowest[i], *(lowest[j] for j in linked[i])]) for i in range(len(sets))]
-    got = near_duplicates.near_duplicate_classes(docs).select("doc", "class_id", "n_links").collect()
+    found = near_duplicates.near_duplicate_classes(docs).collect()
     clean = lambda x: -1 if x < 0 else x
-    assert Counter((clean(a), clean(b), n) for a, b, n in got) == Counter((rank(d), lowest[i], len(linked[i])) for i, (d, _) in enumerate(sets))
+    assert Counter((clean(r["doc"]), clean(r["class_id"])) for r in found) == Counter((rank(d), lowest[i]) for i, (d, _) in enumerate(sets))
+    check_links(found, sets)
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
     kept = near_duplicates.one_of_each_class(docs)
     assert kept.columns == docs.columns
@@ -196,13 +221,19 @@ def test_groups_that_share_an_id_each_keep_a_document(spark):
     assert Counter(tuple(r) for r in kept.collect()) == Counter(rows[::2])
 
 
-def test_large_clusters_are_linked_block_by_block(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 7)
-    monkeypatch.setattr(near_duplicates, "BUCKET_SETS", 10)
+@pytest.mark.parametrize("block, bucket", [(7, 10), (3, 2), (1000, 5)])
+def test_large_clusters_are_linked_block_by_block(spark, monkeypatch, block, bucket):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+    monkeypatch.setattr(near_duplicates, "BUCKET_SETS", bucket)
+    monkeypatch.setattr(near_duplicates, "SPEAKERS", 2)
+    # Thirty invented near copies, and a chain of texts in which only neighbours are similar; it starts at one of them.
     words = [f"w{i}" for i in range(200)]
     rows = [(i, " ".join(words[:i] + ["new"] + words[i + 1:])) for i in range(30)]
-    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r["class_id"], r["n_links"]) for r in got} == {(0, 29)}
+    rows += [(100 + i, " ".join(words[15 * i:] + [f"x{j}" for j in range(15 * i)])) for i in range(12)]
+    rows += [(900, " ".join(f"y{i}" for i in range(50)))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc"]: r["class_id"] for r in found} == {d: 900 if d == 900 else 0 for d, _ in rows}
+    check_links(found, [(d, {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)}) for d, t in rows])
 
 
 def test_pairs_in_large_buckets_are_found(spark, monkeypatch):
