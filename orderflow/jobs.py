@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.plans import audits, gold, governance, layers, members, operators, publish, reports, streams, topic
+from orderflow.plans import audits, feeds, gold, governance, layers, members, operators, publish, reports, streams, topic, unique
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
     """Every job taking ``(spark, data_dir)``, by its name."""
-    modules = (layers, gold, reports, members, audits, governance, topic, streams, publish, operators)
+    modules = (layers, gold, reports, members, audits, governance, topic, streams, unique, feeds, publish, operators)
     jobs: dict[str, Job] = {}
     for module in modules:
         for name in dir(module):

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("order_messages", "member_messages", "product_catalog", "store_directory", "principals")
+TABLES = ("order_messages", "member_messages", "backlog_messages", "product_catalog", "store_directory", "principals")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
