@@ -113,10 +113,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> Dat
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a window of a benchmark item."""
-    rest = [c for c in docs.columns if c != "text"]
-    found = find_passages(docs, benchmark, rest).where(F.size("hits") == 0)
-    return found.select(*[F.col("raw").cast("string").alias(c) if c == "text" else c for c in docs.columns])
+    """``docs`` without the documents that hold a window of a benchmark item. Columns of any name pass through."""
+    kept = {c: f"kept_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    named = docs.select("text", *[F.col(f"`{c}`").alias(name) for c, name in kept.items()])
+    found = find_passages(named, benchmark, list(kept.values())).where(F.size("hits") == 0)
+    return found.select(*[F.col("raw").cast("string").alias(c) if c == "text" else F.col(kept[c]).alias(c) for c in docs.columns])
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

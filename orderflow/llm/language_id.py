@@ -22,15 +22,21 @@ from orderflow.llm.corpus import documents
 
 ROWS = 1 << 13
 DIMENSIONS = 16
-# Bounds of the training sample: documents, and characters of each.
+# Bounds of the training sample: documents, shared out evenly among the languages, and characters of each. A longer
+# text is read in PIECES from all over it.
 SAMPLE_DOCUMENTS = 6_000
 SAMPLE_CHARS = 2_000
+PIECES = 8
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 CHARS_PER_STEP = 1_000_000
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions, raised digits and Roman numerals are none."""
+    return any(map(str.isalpha, text))
+
+
 def _features(text: str) -> np.ndarray:
     """Rows of the character pairs and triples of a text's words; a space marks both ends of a word."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -70,7 +76,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and calibrated score; ``und`` and 0 for a text without letters."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         p = self.probabilities(self.scores(mean_counts(text)))
         return self.languages[int(p.argmax())], float(min(1.0, p.max()))
@@ -127,20 +133,37 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0
     return model
 
 
+def highest_hash(rows: int, wanted: int) -> int:
+    """The 63-bit hash up to which rows are taken so that a tenth more than ``wanted`` of them are expected, and 100."""
+    return min(2**63 - 1, 2**63 * (wanted * 11 // 10 + 100) // max(1, rows))
+
+
+def sampled_text(chars: int) -> Column:
+    """The text, or pieces from its start to its end with ``chars`` characters in all."""
+    size, last = chars // PIECES, F.char_length("text") - chars // PIECES
+    pieces = [F.substring(F.col("text"), F.floor(last * i / (PIECES - 1)).cast("int") + 1, F.lit(size)) for i in range(PIECES)]
+    return F.when(F.char_length("text") <= chars, F.col("text")).otherwise(F.concat_ws(" ", *pieces))
+
+
 def train_on(docs: DataFrame, usable: Column, documents_limit: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Train on a sample of the usable rows with a language and a text, at most ``documents_limit`` of them.
 
-    Rows are chosen by a hash, so the same table gives the same model.
+    Every language has the same share of the sample, so a rare one gives all it has. Rows are chosen by a hash, so
+    the same table gives the same model.
     """
-    known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, documents_limit / max(1, known.count()))
-    picked = F.pmod(F.xxhash64("doc_id", "source"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-    place = F.xxhash64("text", "doc_id", "source")
-    rows = (known.where(picked).select(F.substring("text", 1, chars).alias("text"), F.col("lang").cast("string").alias("lang"), place.alias("place"))
-            .orderBy("place", "lang").limit(documents_limit).collect())
-    rows = sorted((r["text"], r["lang"]) for r in rows if LETTER.search(r["text"]))
-    order = np.random.default_rng(5).permutation(len(rows))
-    return train([rows[i][0] for i in order], [rows[i][1] for i in order])
+    known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "text", F.col("lang").cast("string").alias("lang"), F.shiftrightunsigned(F.xxhash64("doc_id", "source"), 1).alias("hash"), F.xxhash64("text", "doc_id", "source").alias("place"))
+    counts = dict(known.groupBy("lang").count().collect())
+    wanted = max(1, documents_limit // max(1, len(counts)))
+    limits = F.create_map(*[F.lit(x) for lang, rows in sorted(counts.items()) for x in (lang, highest_hash(rows, wanted))]) if counts else None
+    rows = known.where(F.col("hash") <= limits[F.col("lang")]).select(sampled_text(chars).alias("text"), "lang", "hash", "place").collect() if counts else []
+    chosen: dict[str, list[str]] = {}
+    for row in sorted(rows, key=lambda r: (r["hash"], r["place"], r["text"])):
+        if has_letter(row["text"]) and len(chosen.setdefault(row["lang"], [])) < wanted:
+            chosen[row["lang"]].append(row["text"])
+    found = sorted((text, lang) for lang, texts in chosen.items() for text in texts)
+    order = np.random.default_rng(5).permutation(len(found))
+    return train([found[i][0] for i in order], [found[i][1] for i in order])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

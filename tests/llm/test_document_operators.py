@@ -261,6 +261,12 @@ def test_benchmark_windows_are_found(spark, docs, nothing):
     assert decontamination.without_benchmark_passages(nothing, benchmark).count() == 0
 
 
+def test_columns_of_any_name_pass_decontamination(spark):
+    docs = spark.createDataFrame([(1, "a b", 3, "x", b"r", ["i"], 0.5)], "doc_id long, text string, n_words int, hits string, raw binary, item_ids array<string>, `a.b` double")
+    kept = decontamination.without_benchmark_passages(docs, spark.createDataFrame([("i", "c d")], "item_id string, text string"))
+    assert kept.columns == docs.columns and kept.collect() == docs.collect()
+
+
 def test_a_large_benchmark_takes_several_passes(spark, docs, monkeypatch):
     items = spark.createDataFrame([(str(i), t) for i, (_, t, *_) in enumerate(ROWS[:12])], "item_id string, text string")
     once = {r["doc_id"]: (r["item_ids"], r["hits"]) for r in decontamination.find_passages(docs, items, ["doc_id"]).collect()}
@@ -324,6 +330,27 @@ def test_languages_are_told_apart(spark, docs, nothing):
     assert language_id.predict_languages(docs, empty).where("lang_pred != 'und'").isEmpty()
 
 
+@pytest.mark.parametrize("text", ["½", "²", "Ⅷ", "12_3", "", None])
+def test_signs_that_are_no_letters_have_no_language(text):
+    model = language_id.train(["abc"] * 5, ["x"] * 5)
+    assert model.predict(text) == ("und", 0.0) and model.predict("é")[0] == "x"
+
+
+def test_training_rows_are_found_at_any_size():
+    share = language_id.highest_hash(50_000_000_000, 1_500) / 2**63
+    assert 1_500 < share * 50_000_000_000 < 2_000
+    assert language_id.highest_hash(10, 1_500) == language_id.highest_hash(0, 1_500) == 2**63 - 1
+
+
+def test_rare_languages_are_learned_and_long_texts_read_to_their_end(spark):
+    # Invented languages: a common one, a rare one, and one whose letters come late in long texts.
+    rows = [(i, "aeiou " * 20, "common") for i in range(3000)] + [(5000 + i, "krst " * 20, "rare") for i in range(3)]
+    rows += [(6000 + i, "1 " * 2000 + "zxvq " * 400, "late") for i in range(5)]
+    model = language_id.train_on(spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, lang string, source string"), F.lit(True), documents_limit=60)
+    assert model.languages == ["common", "late", "rare"]
+    assert [model.predict(t)[0] for t in ("krst krst", "aeiou", "zxvq zxvq")] == ["rare", "common", "late"]
+
+
 def language_id_held_out():
     return F.crc32(F.col("document.doc_id").cast("string").cast("binary")) % 4 == 2
 
