@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.llm import (bwt, decontamination, exact_dedup, language_id, line_dedup, mixing, near_duplicates, sharding,
+from orderflow.llm import (bwt, decontamination, exact_dedup, groups, language_id, line_dedup, mixing, near_duplicates, sharding,
                            substring_dedup, suffix_dedup, token_counts)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, score double"
@@ -221,6 +221,21 @@ def test_groups_that_share_an_id_each_keep_a_document(spark):
     assert Counter(tuple(r) for r in kept.collect()) == Counter(rows[::2])
 
 
+@pytest.mark.parametrize("edges_per_task", [0, 50_000])
+def test_connected_groups(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(groups, "EDGES_PER_TASK", edges_per_task)
+    rng = random.Random(9)
+    edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(300, 340)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(35)] + [(7, 7)]
+    lowest = {n: n for e in edges for n in e}
+    for _ in lowest:
+        for a, b in edges:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    alone = set(lowest) - {n for a, b in edges if a != b for n in (a, b)}
+    got = groups.connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(tuple(r) for r in got) == sorted((n, low) for n, low in lowest.items() if n not in alone)
+    assert groups.connected_groups(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
+
+
 @pytest.mark.parametrize("block, bucket", [(7, 10), (3, 2), (1000, 5)])
 def test_large_clusters_are_linked_block_by_block(spark, monkeypatch, block, bucket):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
