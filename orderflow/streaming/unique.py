@@ -18,7 +18,7 @@ from orderflow.operators.silver import standardise
 from orderflow.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from orderflow.sources.messages import Transport, read_message_stream
 from orderflow.streaming.batches import read_batches, write_batch
-from orderflow.streaming.medallion import run_to_end, start_with_partitions
+from orderflow.streaming.medallion import STATE_ON_DISK, run_to_end, start_with_partitions
 from orderflow.streaming.workspace import Layout
 
 TABLE = "silver_orders_unique"
@@ -48,7 +48,7 @@ def run_unique_orders(spark: SparkSession, transport: Transport, layout: Layout,
     orders = earliest_messages(enforce(standardise(bronze, carry=POSITION), rules))
     writer = (orders.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: write_batch(layout, TABLE, batch_id, {TABLE: rows}))
               .option("checkpointLocation", layout.checkpoint(TABLE)).queryName(f"{layout.env}_{TABLE}").trigger(availableNow=True))
-    return run_to_end(start_with_partitions(spark, writer, state_partitions))
+    return run_to_end(start_with_partitions(spark, writer, state_partitions, STATE_ON_DISK))
 
 
 def read_unique_orders(spark: SparkSession, layout: Layout) -> DataFrame:

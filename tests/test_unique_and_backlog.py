@@ -1,12 +1,15 @@
 """Streams into tables that hold every message or order once: other splits, late copies, restarts and crashes."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
 
 from helpers import T0, event, messages
 from orderflow.operators.facts import order_facts
+from orderflow.plans import landing
+from orderflow.plans import unique as unique_orders_plan
 from orderflow.plans.unique import land_till_backlog
 from orderflow.sources.messages import Transport
 from orderflow.sources.tables import read_table
@@ -115,3 +118,10 @@ def test_facts_choose_one_store_and_product(spark):
     got = {r.order_id: (r.sent_store_id, r.store_id, r.city, r.product_id, r.product_name, r.payment_method) for r in order_facts(orders, stores, products).collect()}
     assert got == {0: ("Pune_A", "Pune_A", "Pune", "P1", "One", "UPI"), 1: (" pune_a", "PUNE_a", "PUNE", "P1", "One", "Debit Card"),
                    2: ("X", "x ", "X", "P1", "One", "Wallet"), 3: ("?", None, None, "P1", "One", None), 4: (None, None, None, "P1", "One", "Cash")}
+
+
+def test_a_longer_topic_gets_more_state_partitions(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(landing, "MESSAGES_PER_PARTITION", read_table(spark, small_dir, "order_messages").count() // 23)
+    assert landing.order_state_partitions(spark, landing.topic_folder(small_dir)) == 23
+    state = f"{unique_orders_plan.landed_orders(spark, small_dir).checkpoint(unique.TABLE)}/state/0"
+    assert len([name for name in os.listdir(state.removeprefix("file:")) if name.isdigit()]) == 23
