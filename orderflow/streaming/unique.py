@@ -35,7 +35,9 @@ def earliest_messages(silver: DataFrame) -> DataFrame:
     without_id = F.when(F.col("order_id").isNull(), F.struct(*POSITION))
     message = F.struct("kafka_timestamp", *POSITION, "arrived", F.struct(*SILVER_COLUMNS).alias("order"))
     # The batch's own time tells rows of this batch from those kept in state.
-    kept = (silver.withColumn("arrived", F.current_timestamp()).groupBy("order_id", without_id.alias("position"))
+    # Rows go to their state first: combining them where they are read would sort whole files.
+    placed = silver.withColumns({"arrived": F.current_timestamp(), "position": without_id}).repartition("order_id", "position")
+    kept = (placed.groupBy("order_id", "position")
             .agg(F.min(message).alias("first"), F.min("arrived").alias("known_since")))
     new = kept.where(F.col("first.arrived") == F.current_timestamp())
     return new.select(*[F.col(f"first.{c}").alias(c) for c in POSITION], "first.order.*", (F.col("known_since") < F.current_timestamp()).alias("corrects"))

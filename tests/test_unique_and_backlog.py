@@ -125,3 +125,9 @@ def test_a_longer_topic_gets_more_state_partitions(spark, small_dir, monkeypatch
     assert landing.order_state_partitions(spark, landing.topic_folder(small_dir)) == 23
     state = f"{unique_orders_plan.landed_orders(spark, small_dir).checkpoint(unique.TABLE)}/state/0"
     assert len([name for name in os.listdir(state.removeprefix("file:")) if name.isdigit()]) == 23
+
+
+def test_orders_are_not_sorted_before_they_reach_their_state(spark):
+    silver = spark.createDataFrame([], unique.SCHEMA).drop("corrects")
+    plan = unique.earliest_messages(silver)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan and "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
