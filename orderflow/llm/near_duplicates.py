@@ -8,10 +8,10 @@ with one of them, the hub. Sets much like the hub are settled there: whatever is
 the hub to be found through it. The others are split again by the next token. Independent runs repeat the search
 until pairs at the threshold are found as often as asked, at the depth of the large buckets too.
 
-The sketches only say which sets may belong together. Links are exact: within each such cluster, sets are compared in
-blocks, then a few of every linked group with those of other blocks, and at last all sets outside the largest group
-with the whole cluster. So every link between groups is found, but a group of many near copies is never compared
-pair by pair.
+The sketches only say which sets may belong together. Links are exact. To count them all, every two blocks of such a
+cluster are compared. Where only the groups are asked for, each block is compared for itself, then a few sets of every
+linked group with those of other blocks, and at last all sets outside the largest group with the whole cluster. So every
+link between groups is found, but a group of many near copies is not compared pair by pair.
 """
 
 from __future__ import annotations
@@ -220,10 +220,11 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-LINKS = "cluster long, id long, label long, towards long, speaks boolean"
+LINKS = "cluster long, id long, label long, towards long, speaks boolean, n_links long"
 
 
-def _exact_links(threshold: float):
+def _exact_links(threshold: float, across: bool = False):
+    """Compare all sets of a cluster in the group. ``n_links`` counts linked documents: with ``across``, only those of another block."""
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for number, cluster in rows.drop_duplicates(["cluster", "id"]).sort_values("id").groupby("cluster", sort=False):
@@ -233,10 +234,12 @@ def _exact_links(threshold: float):
             linked = both >= threshold * (sizes[:, None] + sizes - both) - 1e-3
             np.fill_diagonal(linked, False)
             label, towards = spanning_links(linked)
+            counted = linked & (cluster["block"].to_numpy()[:, None] != cluster["block"].to_numpy()) if across else linked
             order = np.lexsort((-linked.sum(axis=1), label))
             place = np.empty(len(ids), np.int64)
             place[order] = np.arange(len(ids)) - np.searchsorted(label[order], label[order])
-            out.append(pd.DataFrame({"cluster": number, "id": ids, "label": ids[label], "towards": ids[towards], "speaks": place < SPEAKERS}))
+            out.append(pd.DataFrame({"cluster": number, "id": ids, "label": ids[label], "towards": ids[towards], "speaks": place < SPEAKERS,
+                                     "n_links": counted @ cluster["copies"].to_numpy()}))
         return pd.concat(out)
     return link
 
@@ -247,25 +250,49 @@ def _blocks(sets: DataFrame) -> DataFrame:
     return sets.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
 
 
+def _links_in_blocks(blocked: DataFrame, threshold: float) -> DataFrame:
+    """Every block compared for itself. Clusters of one block share tasks."""
+    tasks = max(1, blocked.count() // SETS_PER_TASK)
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(F.xxhash64("cluster", "block"))
+    return staged(blocked.groupBy(task.alias("task")).applyInPandas(_exact_links(threshold), LINKS), "links")
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.where("id != towards").select(F.col("id").alias("a"), F.col("towards").alias("b"))
+
+
+def counted_links(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` that connect all linked sets, and ``id, n_links``: to how many documents of other sets each set is linked.
+
+    ``members`` has ``cluster, id, copies, tokens``. Every two sets of a cluster are compared, two blocks in a task.
+    """
+    blocked = staged(_blocks(members), "cluster-blocks")
+    links = _links_in_blocks(blocked, threshold)
+    large = blocked.where("blocks > 1")
+    if not large.isEmpty():
+        facing = (large.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("other != block")
+                  .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}))
+        links = links.unionByName(staged(facing.groupBy("cluster", "first", "second").applyInPandas(_exact_links(threshold, across=True), LINKS), "links-across-blocks"))
+    return _edges(links), links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+
+
 def exact_links(members: DataFrame, threshold: float) -> DataFrame:
     """Links ``a, b`` between sets of at least the threshold that connect all sets connected by any such links.
 
-    ``members`` has ``cluster, id, tokens``. A cluster of one block is compared all against all. In a larger one the
+    ``members`` has ``cluster, id, copies, tokens``. A cluster of one block is compared all against all. In a larger one the
     blocks are compared each for itself, then the sets that speak for the groups found. Everything outside the
     cluster's largest group is compared with the whole cluster in the end.
     """
     compare, key = _exact_links(threshold), ["cluster", "id"]
     blocked = staged(_blocks(members), "cluster-blocks")
-    tasks = max(1, blocked.count() // SETS_PER_TASK)
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(F.xxhash64("cluster", "block"))
-    links = staged(blocked.groupBy(task.alias("task")).applyInPandas(compare, LINKS), "links")
-    found = links.where("id != towards").select(F.col("id").alias("a"), F.col("towards").alias("b"))
+    links = _links_in_blocks(blocked, threshold)
+    found = _edges(links)
     large = blocked.where("blocks > 1")
     if large.isEmpty():
         return found
     speakers = _blocks(large.drop("block", "blocks").join(links.where("speaks").select(*key), key))
     spoken = staged(speakers.groupBy("cluster", "block").applyInPandas(compare, LINKS), "links-of-speakers")
-    found = found.unionByName(spoken.where("id != towards").select(F.col("id").alias("a"), F.col("towards").alias("b")))
+    found = found.unionByName(_edges(spoken))
     groups = connected_groups(found).withColumnRenamed("node", "id")
     grouped = large.select(*key).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     largest = grouped.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("size")).groupBy("cluster").agg(F.max_by("group", F.struct("size", "group")).alias("group"))
@@ -276,45 +303,54 @@ def exact_links(members: DataFrame, threshold: float) -> DataFrame:
     asked = asking.select("cluster", F.col("blocks").alias("asking")).distinct()
     # Every block of those outside meets every block of the cluster.
     everywhere = asking.join(large.select("cluster", F.col("blocks").alias("all")).distinct(), "cluster").select(
-        *key, "tokens", F.col("block").alias("part"), F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("block"))
-    others = large.join(asked, "cluster").select(*key, "tokens", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)).alias("part"), "block")
+        *key, "copies", "tokens", F.col("block").alias("part"), F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("block"))
+    others = large.join(asked, "cluster").select(*key, "copies", "tokens", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)).alias("part"), "block")
     last = staged(everywhere.unionByName(others).groupBy("cluster", "part", "block").applyInPandas(compare, LINKS), "links-outside-largest-groups")
-    return found.unionByName(last.where("id != towards").select(F.col("id").alias("a"), F.col("towards").alias("b")))
+    return found.unionByName(_edges(last))
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """``doc, text_hash, group, class_id, copy_of, linked_to`` for every row of ``docs``.
+def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, count_links: bool = True) -> DataFrame:
+    """``doc, text_hash, group, class_id, copy_of, n_links, linked_to`` for every row of ``docs``.
 
     Documents whose shingles have a Jaccard similarity of ``threshold`` or more are linked, and ``group`` tells the
     groups connected by such links apart. ``class_id`` is the smallest document id in one; where ids repeat, groups
-    may share it. Documents with the same shingles share ``copy_of``, the smallest id among them. ``linked_to`` lists,
-    by those ids, other texts that this one is linked to: enough of its links to connect the group. Texts without
-    words are linked to none and have no group. A NULL id ranks below all others and gives its class a NULL id.
+    may share it. Documents with the same shingles share ``copy_of``, the smallest id among them. ``n_links`` counts all
+    other documents that this one is linked to, copies included; without ``count_links``, which takes less work in groups
+    of very many near copies, it is NULL. ``linked_to`` names, by ``copy_of``, some of the linked texts: enough to connect
+    the group. Texts without words are linked to none and have no group. A NULL id ranks below all others and gives its
+    class a NULL id.
     """
     texts = keyed_texts(docs)
     sketched = staged(texts.mapInArrow(_sketches, "doc long, text_hash int, digest long, digest2 long, sketch binary"), "sketches")
     same = staged(sketched.where("sketch is not null").groupBy("digest", "digest2").agg(
-        F.min("doc").alias("doc"), F.min_by("text_hash", "doc").alias("text_hash"), F.first("sketch").alias("sketch"))
+        F.min("doc").alias("doc"), F.min_by("text_hash", "doc").alias("text_hash"), F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("copies"))
         .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
     clusters = staged(connected_groups(candidate_edges(same.select("id", "sketch"), threshold, recall)), "clusters")
-    chosen = clusters.join(same.select("id", "doc", "text_hash"), clusters["node"] == same["id"]).select("doc", "text_hash", F.col("group").alias("cluster"), "id")
-    members = (texts.join(chosen, ["doc", "text_hash"]).select("cluster", "id", "raw").mapInArrow(_shingled, "cluster long, id long, tokens binary")
+    chosen = clusters.join(same.select("id", "doc", "text_hash", "copies"), clusters["node"] == same["id"]).select(
+        "doc", "text_hash", F.col("group").alias("cluster"), "id", "copies")
+    members = (texts.join(chosen, ["doc", "text_hash"]).select("cluster", "id", "copies", "raw").mapInArrow(_shingled, "cluster long, id long, copies long, tokens binary")
                .dropDuplicates(["cluster", "id"]))
-    links = staged(exact_links(members, threshold).distinct(), "exact-links")
+    links, counts = counted_links(members, threshold) if count_links else (exact_links(members, threshold), None)
+    links = staged(links.distinct(), "exact-links")
     partners = (links.join(same.select(F.col("id").alias("b"), F.col("doc").alias("partner")), "b").groupBy(F.col("a").alias("id"))
                 .agg(F.array_sort(F.collect_set("partner")).alias("linked_to")))
-    named = (same.select("id", "digest", "digest2", "doc").join(connected_groups(links).withColumnRenamed("node", "id"), "id", "left")
+    named = (same.select("id", "digest", "digest2", "doc", "copies").join(connected_groups(links).withColumnRenamed("node", "id"), "id", "left")
              .withColumn("group", F.coalesce("group", "id")).join(partners, "id", "left"))
+    if counts is None:
+        named = named.withColumn("n_links", F.lit(None).cast("long"))
+    else:
+        named = named.join(counts, "id", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
     lowest = named.groupBy("group").agg(F.min("doc").alias("class_id"))
-    named = staged(named.join(lowest, "group").select("digest", "digest2", "group", "class_id", F.col("doc").alias("copy_of"), "linked_to"), "classes")
+    named = staged(named.join(lowest, "group").select("digest", "digest2", "group", "class_id", F.col("doc").alias("copy_of"), "n_links", "linked_to"), "classes")
     return (sketched.drop("sketch").join(named, ["digest", "digest2"], "left")
             .select("doc", "text_hash", "group", F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("copy_of", "doc").alias("copy_of"),
+                    F.coalesce("n_links", F.lit(0 if count_links else None)).cast("long").alias("n_links"),
                     F.coalesce("linked_to", F.array().cast("array<long>")).alias("linked_to")))
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: of every group the document with the smallest id stays."""
-    classes = near_duplicate_classes(docs)
+    classes = near_duplicate_classes(docs, count_links=False)
     kept = classes.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(F.struct("doc", "text_hash")).alias("kept")).select("kept.*")
     alone = classes.where(F.col("group").isNull()).select("doc", "text_hash")
     rows = keyed_texts(docs, F.struct(*docs.columns).alias("document")).drop("raw")
@@ -322,7 +358,7 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its class of near duplicates, the text it copies, and other texts it is linked to."""
+    """Every document with its class of near duplicates, the text it copies, the number of its links, and texts that link it to its class."""
     found = near_duplicate_classes(documents(spark, data_dir))
     known = [F.nullif(c, F.lit(NO_ID)).alias(name) for c, name in (("doc", "doc_id"), ("class_id", "class_id"), ("copy_of", "copy_of"))]
-    return found.select(*known, F.transform("linked_to", lambda d: F.nullif(d, F.lit(NO_ID))).alias("linked_to"))
+    return found.select(*known, "n_links", F.transform("linked_to", lambda d: F.nullif(d, F.lit(NO_ID))).alias("linked_to"))

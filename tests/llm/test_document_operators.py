@@ -251,6 +251,19 @@ def test_large_clusters_are_linked_block_by_block(spark, monkeypatch, block, buc
     check_links(found, [(d, {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)}) for d, t in rows])
 
 
+@pytest.mark.parametrize("block", [7, 1000])
+def test_every_link_is_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+    # Invented near copies, some of them twice, a chain in which only neighbours are similar, and texts without words.
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[:i] + ["new"] + words[i + 1:]) for i in range(30)]
+    texts += [*texts[:4], texts[0], *(" ".join(words[15 * i:] + [f"x{j}" for j in range(15 * i)]) for i in range(12)), "alone", "", None]
+    sets = [{tuple((t or "").split()[i:i + 5]) for i in range(max(1, len((t or "").split()) - 4))} - {()} for t in texts]
+    expected = {i: sum(j != i and len(a & b) >= 0.8 * len(a | b) > 0 for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc"]: r["n_links"] for r in found} == expected
+
+
 def test_pairs_in_large_buckets_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BUCKET_SETS", 1)
     rng, pairs = np.random.default_rng(11), 3000
